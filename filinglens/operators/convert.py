@@ -67,15 +67,18 @@ def listed_rows(raw: DataFrame, skip_header: bool = True) -> DataFrame:
     return raw.where(F.col("row_idx") > 0) if skip_header else raw
 
 
-def classify_rows(raw: DataFrame, corrected: bool = False) -> DataFrame:
-    """Every listed row with its typed columns and ``reject_reason`` (null when accepted).
+def classify_rows(raw: DataFrame, corrected: bool = False, keep_header: bool = False,
+                  keep_raw: bool = False) -> DataFrame:
+    """Listed rows with their typed columns and ``reject_reason`` (null when accepted).
 
-    The corrected form skips no row by position: a header row is dropped
-    because its cells fail conversion.
+    Row 0 of each page is skipped by position unless ``corrected`` (a header
+    row then fails conversion instead) or ``keep_header``. ``keep_raw`` also
+    carries the raw ``cells`` and ``href``.
     """
     typed = [expr.alias(name) for name, expr in typed_columns(corrected).items()]
-    return (listed_rows(raw, skip_header=not corrected)
-            .select(*ROW_KEYS, *typed)
+    extra = ["cells", "href"] if keep_raw else []
+    rows = raw if keep_header else listed_rows(raw, skip_header=not corrected)
+    return (rows.select(*ROW_KEYS, *extra, *typed)
             .withColumn("reject_reason", _reject_reason()))
 
 

@@ -128,6 +128,11 @@ def load_batch(spark: SparkSession, batch: DataFrame, history_path: str,
     return LoadOutcome(as_of, STORED, checks["rows"], report_day_of(as_of))
 
 
+def append_transactions(typed: DataFrame, history_path: str) -> None:
+    """Append typed trade rows to the history with fresh ids, without deduplication."""
+    write_history(with_ids(typed.select(*schema.TRADE_COLUMNS)), history_path, mode="append")
+
+
 def load_day_batch(spark: SparkSession, pages: DataFrame, history_path: str,
                    marker_path: str, as_of) -> LoadOutcome:
     """Append the run date's ingested batch to the history, or refuse it whole."""
@@ -138,7 +143,7 @@ def load_day_batch(spark: SparkSession, pages: DataFrame, history_path: str,
 def write_digest(digest: DataFrame, path: str) -> None:
     """Write digest rows partitioned by report day, replacing the days present."""
     (digest.select(*schema.DIGEST.fieldNames())
-     .coalesce(1)
+     .hint("rebalance", "report_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_day").parquet(path))
 

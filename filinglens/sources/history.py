@@ -51,13 +51,17 @@ def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.STORED_TRADES).parquet(path)
 
 
-def with_ids(trades: DataFrame) -> DataFrame:
-    """Stored form of typed trades: a random UUID v4 id and the UTC filing day."""
+def with_ids(trades: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Stored form of typed trades: a random UUID v4 id and the UTC filing day.
+
+    ``keep`` names extra columns (such as source-row lineage) to carry along.
+    """
     return trades.select(F.expr("uuid()").alias("id"), *schema.TRADE_COLUMNS,
-                         F.to_date("notification_date").alias("notification_day"))
+                         F.to_date("notification_date").alias("notification_day"), *keep)
 
 
-def write_history(trades: DataFrame, path: str, mode: str = "append") -> None:
+def write_history(trades: DataFrame, path: str, mode: str = "append",
+                  extra_columns: list[str] = ()) -> None:
     """Write stored rows partitioned by filing day.
 
     ``mode='overwrite'`` replaces only the day partitions present in
@@ -65,7 +69,7 @@ def write_history(trades: DataFrame, path: str, mode: str = "append") -> None:
     each day is written by as few tasks as its size needs: adaptive
     execution splits a heavy day and merges light ones.
     """
-    (trades.select(*schema.STORED_COLUMNS)
+    (trades.select(*schema.STORED_COLUMNS, *extra_columns)
      .hint("rebalance", "notification_day")
      .write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
@@ -97,3 +101,9 @@ def marker_day(spark: SparkSession, path: str | None, as_of) -> dt.date:
         day = as_date(as_of) - dt.timedelta(days=NEW_INSTALL_LAG_DAYS)
     return day
 
+
+
+def write_load_marker(spark: SparkSession, path: str, day: dt.date) -> None:
+    """Replace the one-row marker with (1, day)."""
+    (spark.createDataFrame([(1, day)], schema.LOAD_MARKER)
+     .coalesce(1).write.mode("overwrite").parquet(path))
