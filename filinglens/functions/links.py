@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bytes that stay literal in a query value: A-Z, a-z, 0-9 and - . _ ~
-_UNRESERVED = r"^[A-Za-z0-9._~-]*$"
+_UNRESERVED = r"^[A-Za-z0-9._~-]*\z"
 
 
 def _byte_is_unreserved(hex_byte: Column) -> Column:

@@ -22,14 +22,15 @@ def _month_numbers() -> Column:
 
 
 # 'Jun 24 '24': month, day of one or two digits, apostrophe and two-digit year.
-TRADE_DATE_PATTERN = r"^([A-Za-z]{3}) +([0-9]{1,2}) +'([0-9]{2})$"
+TRADE_DATE_PATTERN = r"^([A-Za-z]{3}) +([0-9]{1,2}) +'([0-9]{2})\z"
 # 'Nov 23 09:17 PM': month, day, 12-hour clock, upper-case AM or PM; no year.
-FILING_TIME_PATTERN = r"^([A-Za-z]{3}) +([0-9]{1,2}) +([0-9]{1,2}):([0-9]{2}) +(AM|PM)$"
+FILING_TIME_PATTERN = r"^([A-Za-z]{3}) +([0-9]{1,2}) +([0-9]{1,2}):([0-9]{2}) +(AM|PM)\z"
 # A plain decimal number with optional sign and exponent; no grouping commas,
 # currency signs, 'NaN', 'inf', hexadecimal forms or Java's 'd'/'f' suffixes.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A signed integer once grouping commas are gone.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A signed integer once grouping commas are gone. (Patterns end in \z, not $,
+# which in Java also matches before a final line break.)
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Two-digit years from 69 on belong to the last century.
 _CENTURY_PIVOT = 69

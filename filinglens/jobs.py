@@ -172,6 +172,10 @@ def guard_already_loaded(spark, data_dir):
     return load.guard_already_loaded(feed_pages(spark, data_dir), marker)
 
 
+# The marker read on the latest complete run date, as plain SQL for the tests.
+READ_LOAD_MARKER_SQL = history.read_load_marker_sql(page_source.LATEST_RUN_DATE_SQL)
+
+
 def read_load_marker(spark, data_dir):
     return history.read_load_marker(spark, marker_path(data_dir),
                                     latest_run_date(spark, data_dir))

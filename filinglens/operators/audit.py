@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from filinglens import schema
 from filinglens.operators.convert import (
+    SCRAPED_TYPED_SQL,
     classify_rows,
     in_day_window,
     reject_rows,
@@ -85,3 +86,43 @@ def lost_late_filings(listed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.max("taken").alias("taken"))
     return filings.where(F.col("taken") == 0).drop("taken")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in plain SQL over the tables, used by the tests.
+_CONTENT = ", ".join(schema.CONTENT_COLUMNS)
+
+DUPLICATE_LOAD_AUDIT_SQL = f"""
+SELECT notification_day, CAST(sum(copies) AS BIGINT) AS stored_rows, count(*) AS distinct_rows,
+       CAST(sum(copies) AS BIGINT) - count(*) AS extra_copies
+FROM (SELECT {_CONTENT}, count(*) AS copies FROM insider_trades GROUP BY ALL) c
+GROUP BY notification_day
+"""
+
+DEDUPE_TRANSACTIONS_SQL = f"""
+SELECT min(id) AS id, {", ".join(c for c in schema.CONTENT_COLUMNS)}
+FROM insider_trades GROUP BY ALL
+"""
+
+MISSING_REPORT_DAYS_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(min(notification_day), max(notification_day),
+                                                 INTERVAL 1 DAY)) AS DATE) AS report_day
+              FROM insider_trades)
+SELECT report_day, dayname(report_day) AS weekday FROM days
+WHERE report_day NOT IN (SELECT DISTINCT notification_day FROM insider_trades)
+"""
+
+REJECT_SUMMARY_SQL = SCRAPED_TYPED_SQL.replace("@BODY@", """
+SELECT as_of, feed, reject_reason, count(*) AS rejected FROM w
+WHERE row_idx > 0 AND reject_reason IS NOT NULL GROUP BY ALL
+""")
+
+INGEST_RECONCILIATION_SQL = SCRAPED_TYPED_SQL.replace("@BODY@", """
+SELECT page_id, max(feed) AS feed, max(as_of) AS as_of, count(*) AS listed_rows,
+       count(*) FILTER (WHERE row_idx = 0) AS skipped,
+       count(*) FILTER (WHERE row_idx > 0 AND reject_reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE row_idx > 0 AND reject_reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE in_window) AS in_window,
+       count(*) FILTER (WHERE too_long) AS too_long
+FROM w GROUP BY page_id
+""")

@@ -137,3 +137,107 @@ def violation_flag() -> Column:
     for name, limit in schema.TEXT_LIMITS.items():
         broken = broken | F.coalesce(F.length(name) > limit, F.lit(False))
     return broken
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same conversions stated in plain SQL over scraped_rows, used by the
+# tests to check the DataFrame plans. @BODY@ is replaced by each statement.
+_WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_TRADE_DATE_RE = r"^([A-Za-z]{3}) +([0-9]{1,2}) +''([0-9]{2})$"
+_FILING_RE = r"^([A-Za-z]{3}) +([0-9]{1,2}) +([0-9]{1,2}):([0-9]{2}) +(AM|PM)$"
+_DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_MONTHS_SQL = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+
+
+def _cell_sql(position: int) -> str:
+    return (f"regexp_replace(coalesce(cells[{position}], ''), "
+            f"'^{_WS}+|{_WS}+$', '', 'g')")
+
+
+def _int_sql(text: str) -> str:
+    digits = f"replace({text}, ',', '')"
+    return f"CASE WHEN regexp_matches({digits}, '^[+-]?[0-9]+$') THEN TRY_CAST({digits} AS BIGINT) END"
+
+
+SCRAPED_TYPED_SQL = f"""
+WITH c AS (
+  SELECT page_id, row_idx, feed, as_of, href,
+         {', '.join(f'{_cell_sql(i)} AS c{i}' for i in range(1, 11))}
+  FROM scraped_rows),
+t AS (
+  SELECT page_id, row_idx, feed, as_of,
+    c1 AS ticker, c2 AS owner, c3 AS relationship,
+    CASE WHEN regexp_matches(c4, '{_TRADE_DATE_RE}') THEN timezone('UTC', CAST(TRY(make_date(
+      CAST(regexp_extract(c4, '{_TRADE_DATE_RE}', 3) AS INT)
+        + CASE WHEN CAST(regexp_extract(c4, '{_TRADE_DATE_RE}', 3) AS INT) >= 69 THEN 1900 ELSE 2000 END,
+      list_position({_MONTHS_SQL}, lower(regexp_extract(c4, '{_TRADE_DATE_RE}', 1))),
+      CAST(regexp_extract(c4, '{_TRADE_DATE_RE}', 2) AS INT))) AS TIMESTAMP)) END AS transaction_date,
+    CASE WHEN c5 IN ('Buy', 'Sale') THEN c5 ELSE '' END AS transaction_type,
+    CASE WHEN regexp_matches(c6, '{_DECIMAL_RE}') AND isfinite(TRY_CAST(c6 AS DOUBLE))
+         THEN TRY_CAST(c6 AS DOUBLE) END AS cost,
+    {_int_sql('c7')} AS shares,
+    {_int_sql('c8')} AS value,
+    {_int_sql('c9')} AS shares_total,
+    CASE WHEN regexp_matches(c10, '{_FILING_RE}')
+          AND CAST(regexp_extract(c10, '{_FILING_RE}', 3) AS INT) <= 12
+          AND CAST(regexp_extract(c10, '{_FILING_RE}', 4) AS INT) <= 59
+         THEN timezone('UTC', TRY(make_timestamp(
+           year(as_of),
+           list_position({_MONTHS_SQL}, lower(regexp_extract(c10, '{_FILING_RE}', 1))),
+           CAST(regexp_extract(c10, '{_FILING_RE}', 2) AS INT),
+           CAST(regexp_extract(c10, '{_FILING_RE}', 3) AS INT) % 12
+             + CASE WHEN regexp_extract(c10, '{_FILING_RE}', 5) = 'PM' THEN 12 ELSE 0 END,
+           CAST(regexp_extract(c10, '{_FILING_RE}', 4) AS INT), 0))) END AS notification_date,
+    coalesce(href, '') AS url
+  FROM c),
+k AS (
+  SELECT *, CASE WHEN transaction_date IS NULL THEN 'date'
+                 WHEN notification_date IS NULL THEN 'secDate'
+                 WHEN cost IS NULL THEN 'cost'
+                 WHEN shares IS NULL THEN 'shares'
+                 WHEN value IS NULL THEN 'value'
+                 WHEN shares_total IS NULL THEN 'sharesTotal' END AS reject_reason
+  FROM t),
+w AS (
+  SELECT *, reject_reason IS NULL AND row_idx > 0
+            AND notification_date > timezone('UTC', CAST(as_of - 1 AS TIMESTAMP))
+            AND notification_date < timezone('UTC', CAST(as_of AS TIMESTAMP)) AS in_window,
+         reject_reason IS NULL AND row_idx > 0 AND (
+            length(ticker) > 20 OR length(owner) > 2000 OR length(relationship) > 2000
+            OR length(transaction_type) > 2000 OR length(url) > 2000) AS too_long
+  FROM k)
+@BODY@
+"""
+
+_TRADE_SELECT = ("page_id, row_idx, feed, as_of, ticker, owner, relationship, transaction_date, "
+                 "transaction_type, cost, shares, value, shares_total, notification_date, url")
+
+PARSE_TRADE_DATE_SQL = SCRAPED_TYPED_SQL.replace(
+    "@BODY@", "SELECT page_id, row_idx, transaction_date AS trade_date FROM w")
+PARSE_FILING_TIME_SQL = SCRAPED_TYPED_SQL.replace(
+    "@BODY@", "SELECT page_id, row_idx, notification_date AS filed_at FROM w")
+PARSE_COST_SQL = SCRAPED_TYPED_SQL.replace("@BODY@", "SELECT page_id, row_idx, cost FROM w")
+PARSE_GROUPED_INTS_SQL = SCRAPED_TYPED_SQL.replace(
+    "@BODY@", "SELECT page_id, row_idx, shares, value, shares_total FROM w")
+NORMALIZE_SIDE_SQL = SCRAPED_TYPED_SQL.replace(
+    "@BODY@", "SELECT page_id, row_idx, transaction_type FROM w")
+CONVERT_SCRAPED_ROWS_SQL = SCRAPED_TYPED_SQL.replace(
+    "@BODY@", f"SELECT {_TRADE_SELECT} FROM w WHERE row_idx > 0 AND reject_reason IS NULL")
+REJECT_MALFORMED_ROWS_SQL = SCRAPED_TYPED_SQL.replace(
+    "@BODY@", "SELECT page_id, row_idx, feed, as_of, reject_reason FROM w "
+              "WHERE row_idx > 0 AND reject_reason IS NOT NULL")
+FILTER_LAST_DAY_SQL = SCRAPED_TYPED_SQL.replace(
+    "@BODY@", f"SELECT {_TRADE_SELECT} FROM w WHERE in_window")
+CHECK_CONSTRAINTS_SQL = SCRAPED_TYPED_SQL.replace("@BODY@", """
+SELECT page_id, row_idx, as_of, column_name, problem FROM (
+  SELECT page_id, row_idx, as_of, 'ticker' AS column_name, 'too_long' AS problem
+    FROM w WHERE row_idx > 0 AND reject_reason IS NULL AND length(ticker) > 20
+  UNION ALL SELECT page_id, row_idx, as_of, 'owner', 'too_long'
+    FROM w WHERE row_idx > 0 AND reject_reason IS NULL AND length(owner) > 2000
+  UNION ALL SELECT page_id, row_idx, as_of, 'relationship', 'too_long'
+    FROM w WHERE row_idx > 0 AND reject_reason IS NULL AND length(relationship) > 2000
+  UNION ALL SELECT page_id, row_idx, as_of, 'transaction_type', 'too_long'
+    FROM w WHERE row_idx > 0 AND reject_reason IS NULL AND length(transaction_type) > 2000
+  UNION ALL SELECT page_id, row_idx, as_of, 'url', 'too_long'
+    FROM w WHERE row_idx > 0 AND reject_reason IS NULL AND length(url) > 2000) v
+""")

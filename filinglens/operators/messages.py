@@ -188,3 +188,129 @@ def screener_links(trades: DataFrame, base: str = DEFAULT_BASE,
             .select("report_day", "side",
                     screener_link(F.coalesce("tickers", F.array().cast("array<string>")),
                                   base, label).alias("link")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same texts stated in plain SQL over insider_trades (and load_marker for
+# the single-day forms), used by the tests to check the DataFrame plans.
+# @ROWS@ stands for the trade rows and @DAYS@ for the report days covered.
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_QUOTE_LINK_SQL = (
+    f"'<a href=''' || {_sql_text(DEFAULT_BASE)} || '/quote.ashx?t=' || url_encode(ticker) "
+    "|| '''>' || replace(replace(replace(replace(replace(ticker, '&', '&amp;'), '<', '&lt;'), "
+    "'>', '&gt;'), '\"', '&quot;'), '''', '&#39;') || '</a>'")
+
+
+def _screener_sql(tickers: str) -> str:
+    return (f"'<a href=''' || {_sql_text(DEFAULT_BASE)} || '/screener.ashx?v=340&t=' || "
+            f"{tickers} || '&o=ticker''>' || {_sql_text(DEFAULT_LABEL)} || '</a>'")
+
+
+_MESSAGES_SQL = f"""
+WITH r AS (@ROWS@),
+days AS (@DAYS@),
+tc AS (SELECT notification_day AS report_day, transaction_type, count(*) AS n,
+              sum(value) AS v FROM r GROUP BY ALL),
+summary AS (
+  SELECT report_day, {_sql_text(SUMMARY_HEADING)} || chr(10) || string_agg(
+           transaction_type || ': ' || CAST(n AS VARCHAR) || ' (' || CAST(v AS VARCHAR) || ')',
+           chr(10) ORDER BY transaction_type) AS text
+  FROM tc GROUP BY report_day),
+net AS (SELECT notification_day AS report_day, ticker,
+               sum(CASE WHEN transaction_type = 'Buy' THEN value ELSE -value END) AS total_value
+        FROM r WHERE transaction_type IN ('Buy', 'Sale') GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY report_day ORDER BY total_value DESC, ticker) AS b_rank,
+         row_number() OVER (PARTITION BY report_day ORDER BY total_value ASC, ticker) AS s_rank
+  FROM net),
+lists AS (
+  SELECT report_day, transaction_type AS side, string_agg(url_encode(ticker), ',' ORDER BY ticker) AS t
+  FROM (SELECT DISTINCT notification_day AS report_day, transaction_type, ticker FROM r
+        WHERE transaction_type IN ('Buy', 'Sale')) x GROUP BY ALL),
+buy AS (
+  SELECT b.report_day, {_sql_text(TOP_BUY_HEADING)} || chr(10) || b.body || chr(10) ||
+         {_screener_sql("coalesce(l.t, '')")} AS text
+  FROM (SELECT report_day, string_agg({_QUOTE_LINK_SQL} || ': ' || CAST(total_value AS VARCHAR),
+                                      chr(10) ORDER BY b_rank) AS body
+        FROM ranked WHERE b_rank <= 20 GROUP BY report_day) b
+  LEFT JOIN (SELECT * FROM lists WHERE side = 'Buy') l USING (report_day)),
+sell AS (
+  SELECT b.report_day, {_sql_text(TOP_SELL_HEADING)} || chr(10) || b.body || chr(10) ||
+         {_screener_sql("coalesce(l.t, '')")} AS text
+  FROM (SELECT report_day, string_agg({_QUOTE_LINK_SQL} || ': ' || CAST(total_value AS VARCHAR),
+                                      chr(10) ORDER BY s_rank) AS body
+        FROM ranked WHERE s_rank <= 20 GROUP BY report_day) b
+  LEFT JOIN (SELECT * FROM lists WHERE side = 'Sale') l USING (report_day)),
+per_day AS (
+  SELECT d.report_day, s.text AS s_text, b.text AS b_text, x.text AS t_text
+  FROM days d LEFT JOIN summary s USING (report_day) LEFT JOIN buy b USING (report_day)
+  LEFT JOIN sell x USING (report_day))
+"""
+
+_ONE_DAY = {
+    "@ROWS@": "SELECT * FROM insider_trades WHERE notification_day = "
+              "(SELECT coalesce((SELECT max(updated_at) FROM load_marker WHERE id = 1), "
+              "(SELECT max(notification_day) FROM insider_trades)))",
+    "@DAYS@": "SELECT coalesce((SELECT max(updated_at) FROM load_marker WHERE id = 1), "
+              "(SELECT max(notification_day) FROM insider_trades)) AS report_day",
+}
+_ALL_DAYS = {
+    "@ROWS@": "SELECT * FROM insider_trades",
+    "@DAYS@": "SELECT CAST(unnest(generate_series(min(notification_day), max(notification_day), "
+              "INTERVAL 1 DAY)) AS DATE) AS report_day FROM insider_trades",
+}
+
+
+def _fill(template: str, parts: dict) -> str:
+    for key, value in parts.items():
+        template = template.replace(key, value)
+    return template
+
+
+_DIGEST_ROWS_SQL = f"""
+SELECT report_day, CAST(1 AS INT) AS seq, 'summary' AS kind, s_text AS text,
+       CASE WHEN s_text IS NULL THEN {_sql_text(EMPTY_SUMMARY)} END AS error FROM per_day
+UNION ALL
+SELECT report_day, CAST(2 AS INT), 'top_buy', b_text,
+       CASE WHEN b_text IS NULL THEN {_sql_text(EMPTY_TOP_BUY)} END FROM per_day
+WHERE s_text IS NOT NULL
+UNION ALL
+SELECT report_day, CAST(3 AS INT), 'top_sell', t_text,
+       CASE WHEN t_text IS NULL THEN {_sql_text(EMPTY_TOP_SELL)} END FROM per_day
+WHERE s_text IS NOT NULL AND b_text IS NOT NULL
+"""
+
+DAILY_DIGEST_SQL = _fill(_MESSAGES_SQL, _ONE_DAY) + _DIGEST_ROWS_SQL
+DIGEST_HISTORY_SQL = _fill(_MESSAGES_SQL, _ALL_DAYS) + _DIGEST_ROWS_SQL
+
+SUMMARY_MESSAGE_SQL = _fill(_MESSAGES_SQL, _ONE_DAY) + f"""
+SELECT report_day, s_text AS text,
+       CASE WHEN s_text IS NULL THEN {_sql_text(EMPTY_SUMMARY)} END AS error FROM per_day
+"""
+
+TOP_BUY_MESSAGE_SQL = _fill(_MESSAGES_SQL, _ONE_DAY) + f"""
+SELECT report_day, b_text AS text,
+       CASE WHEN b_text IS NULL THEN {_sql_text(EMPTY_TOP_BUY)} END AS error FROM per_day
+"""
+
+TOP_SELL_MESSAGE_SQL = _fill(_MESSAGES_SQL, _ONE_DAY) + f"""
+SELECT report_day, t_text AS text,
+       CASE WHEN t_text IS NULL THEN {_sql_text(EMPTY_TOP_SELL)} END AS error FROM per_day
+"""
+
+TICKER_LINK_SQL = f"""
+SELECT ticker, {_QUOTE_LINK_SQL} AS link FROM (SELECT DISTINCT ticker FROM insider_trades) t
+"""
+
+SCREENER_LINK_SQL = f"""
+WITH grid AS (SELECT DISTINCT notification_day AS report_day, unnest(['Buy', 'Sale']) AS side
+              FROM insider_trades),
+lists AS (SELECT report_day, side, string_agg(url_encode(ticker), ',' ORDER BY ticker) AS t
+          FROM (SELECT DISTINCT notification_day AS report_day, transaction_type AS side, ticker
+                FROM insider_trades WHERE transaction_type IN ('Buy', 'Sale')) x GROUP BY ALL)
+SELECT g.report_day, g.side, {_screener_sql("coalesce(l.t, '')")} AS link
+FROM grid g LEFT JOIN lists l USING (report_day, side)
+"""

@@ -169,3 +169,116 @@ def approx_side_ticker_counts(trades: DataFrame, relative_error: float = 0.01) -
     return (_by_day(_sides(trades))
             .groupBy("report_day", F.col("transaction_type").alias("side"))
             .agg(F.approx_count_distinct("ticker", relative_error).alias("tickers")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in plain SQL over the tables (insider_trades,
+# load_marker), used by the tests to check the DataFrame plans. Single-day
+# statements report the day the load marker names (the last loaded day; the
+# last stored filing day without a marker), as the table-level jobs do.
+REPORT_DAY_SQL = """(SELECT coalesce((SELECT max(updated_at) FROM load_marker WHERE id = 1),
+                        (SELECT max(notification_day) FROM insider_trades)))"""
+
+DAY_ROWS_SQL = f"SELECT * FROM insider_trades WHERE notification_day = {REPORT_DAY_SQL}"
+
+TRANSACTION_TYPE_COUNT_SQL = f"""
+SELECT transaction_type, count(*) AS transaction_count, CAST(sum(value) AS BIGINT) AS total_value
+FROM ({DAY_ROWS_SQL}) d
+GROUP BY transaction_type
+"""
+
+RELATIONSHIP_COUNT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_value DESC, relationship, transaction_type) AS INT)
+         AS rank, relationship, transaction_type, transaction_count, total_value
+FROM (SELECT relationship, transaction_type, count(*) AS transaction_count,
+             CAST(sum(value) AS BIGINT) AS total_value
+      FROM ({DAY_ROWS_SQL}) d GROUP BY relationship, transaction_type) g
+"""
+
+# Net buying as a full outer join of the per-side sums, the literal form of
+# the rule (the DataFrame plan uses one conditional aggregate instead).
+NET_VALUE_BY_TICKER_SQL = f"""
+WITH d AS ({DAY_ROWS_SQL}),
+sale AS (SELECT ticker, sum(value) AS v FROM d WHERE transaction_type = 'Sale' GROUP BY ticker),
+buy AS (SELECT ticker, sum(value) AS v FROM d WHERE transaction_type = 'Buy' GROUP BY ticker)
+SELECT coalesce(sale.ticker, buy.ticker) AS ticker,
+       CAST(coalesce(buy.v, 0) - coalesce(sale.v, 0) AS BIGINT) AS total_value
+FROM sale FULL OUTER JOIN buy ON sale.ticker = buy.ticker
+"""
+
+TOP_BUY_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_value DESC, ticker) AS INT) AS rank,
+         ticker, total_value
+  FROM ({NET_VALUE_BY_TICKER_SQL}) n) r
+WHERE rank <= 20
+"""
+
+TOP_SELL_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_value ASC, ticker) AS INT) AS rank,
+         ticker, total_value
+  FROM ({NET_VALUE_BY_TICKER_SQL}) n) r
+WHERE rank <= 20
+"""
+
+BUY_TICKERS_SQL = f"SELECT DISTINCT ticker FROM ({DAY_ROWS_SQL}) d WHERE transaction_type = 'Buy'"
+SALE_TICKERS_SQL = f"SELECT DISTINCT ticker FROM ({DAY_ROWS_SQL}) d WHERE transaction_type = 'Sale'"
+
+TRANSACTION_TYPE_COUNT_HISTORY_SQL = """
+SELECT notification_day AS report_day, transaction_type, count(*) AS transaction_count,
+       CAST(sum(value) AS BIGINT) AS total_value
+FROM insider_trades GROUP BY notification_day, transaction_type
+"""
+
+RELATIONSHIP_COUNT_HISTORY_SQL = """
+SELECT report_day,
+       CAST(row_number() OVER (PARTITION BY report_day
+                               ORDER BY total_value DESC, relationship, transaction_type) AS INT)
+         AS rank,
+       relationship, transaction_type, transaction_count, total_value
+FROM (SELECT notification_day AS report_day, relationship, transaction_type,
+             count(*) AS transaction_count, CAST(sum(value) AS BIGINT) AS total_value
+      FROM insider_trades GROUP BY notification_day, relationship, transaction_type) g
+"""
+
+SIDE_VALUE_BY_TICKER_SQL = """
+SELECT notification_day AS report_day, ticker, transaction_type AS side, count(*) AS trades,
+       CAST(sum(value) AS BIGINT) AS total_value
+FROM insider_trades WHERE transaction_type IN ('Buy', 'Sale')
+GROUP BY notification_day, ticker, transaction_type
+"""
+
+NET_VALUE_BY_TICKER_HISTORY_SQL = """
+WITH sale AS (SELECT notification_day AS report_day, ticker, sum(value) AS v FROM insider_trades
+              WHERE transaction_type = 'Sale' GROUP BY ALL),
+buy AS (SELECT notification_day AS report_day, ticker, sum(value) AS v FROM insider_trades
+        WHERE transaction_type = 'Buy' GROUP BY ALL)
+SELECT coalesce(sale.report_day, buy.report_day) AS report_day,
+       coalesce(sale.ticker, buy.ticker) AS ticker,
+       CAST(coalesce(buy.v, 0) - coalesce(sale.v, 0) AS BIGINT) AS total_value
+FROM sale FULL OUTER JOIN buy ON sale.report_day = buy.report_day AND sale.ticker = buy.ticker
+"""
+
+TOP_BUY_HISTORY_SQL = f"""
+SELECT * FROM (
+  SELECT report_day,
+         CAST(row_number() OVER (PARTITION BY report_day ORDER BY total_value DESC, ticker) AS INT)
+           AS rank, ticker, total_value
+  FROM ({NET_VALUE_BY_TICKER_HISTORY_SQL}) n) r
+WHERE rank <= 20
+"""
+
+TOP_SELL_HISTORY_SQL = f"""
+SELECT * FROM (
+  SELECT report_day,
+         CAST(row_number() OVER (PARTITION BY report_day ORDER BY total_value ASC, ticker) AS INT)
+           AS rank, ticker, total_value
+  FROM ({NET_VALUE_BY_TICKER_HISTORY_SQL}) n) r
+WHERE rank <= 20
+"""
+
+SIDE_TICKERS_HISTORY_SQL = """
+SELECT DISTINCT notification_day AS report_day, transaction_type AS side, ticker
+FROM insider_trades WHERE transaction_type IN ('Buy', 'Sale')
+"""

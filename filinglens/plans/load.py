@@ -149,7 +149,8 @@ def write_digest(digest: DataFrame, path: str) -> None:
 
 
 def read_digest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schema.DIGEST).parquet(path)
+    """Digest rows as written, in their declared column order."""
+    return spark.read.schema(schema.DIGEST).parquet(path).select(*schema.DIGEST.fieldNames())
 
 
 @dataclass

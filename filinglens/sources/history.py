@@ -107,3 +107,14 @@ def write_load_marker(spark: SparkSession, path: str, day: dt.date) -> None:
     """Replace the one-row marker with (1, day)."""
     (spark.createDataFrame([(1, day)], schema.LOAD_MARKER)
      .coalesce(1).write.mode("overwrite").parquet(path))
+
+
+# ---------------------------------------------------------------- reference SQL
+# Plain-SQL statements of the same reads, used by the tests.
+SCAN_TRANSACTIONS_SQL = f"SELECT {', '.join(schema.STORED_COLUMNS)} FROM insider_trades"
+
+
+def read_load_marker_sql(run_date_sql: str) -> str:
+    """The marker read for the run date given by ``run_date_sql``."""
+    return (f"SELECT coalesce((SELECT max(updated_at) FROM load_marker WHERE id = 1), "
+            f"CAST({run_date_sql} - INTERVAL {NEW_INSTALL_LAG_DAYS} DAY AS DATE)) AS updated_at")

@@ -95,3 +95,34 @@ def feed_completeness(pages: DataFrame) -> DataFrame:
         count_if(F.col("feed").isNull()).alias("other_pages"),
         count_if(~landed).alias("failed_pages"))
     return counts.withColumn("complete", (F.col("buy_pages") > 0) & (F.col("sale_pages") > 0))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in plain SQL over feed_pages, used by the tests.
+FEED_SQL = ("CASE regexp_extract(regexp_extract(url, '\\?([^#]*)', 1), '(^|&)tc=([^&]*)', 2) "
+            "WHEN '1' THEN 'buy' WHEN '2' THEN 'sale' END")
+RUN_DATE_SQL = "CAST(fetched_at AT TIME ZONE 'UTC' AS DATE)"
+
+SCAN_FEED_PAGES_SQL = f"""
+WITH p AS (SELECT page_id, url, fetched_at, {RUN_DATE_SQL} AS as_of, {FEED_SQL} AS feed
+           FROM feed_pages WHERE html IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY as_of, feed
+                                   ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM p WHERE feed IS NOT NULL)
+SELECT as_of, feed, page_id, url, fetched_at FROM r WHERE rn = 1
+"""
+
+FEED_COMPLETENESS_SQL = f"""
+SELECT as_of, buy_pages, sale_pages, other_pages, failed_pages,
+       buy_pages > 0 AND sale_pages > 0 AS complete
+FROM (SELECT {RUN_DATE_SQL} AS as_of,
+             count(*) FILTER (WHERE html IS NOT NULL AND {FEED_SQL} = 'buy') AS buy_pages,
+             count(*) FILTER (WHERE html IS NOT NULL AND {FEED_SQL} = 'sale') AS sale_pages,
+             count(*) FILTER (WHERE {FEED_SQL} IS NULL) AS other_pages,
+             count(*) FILTER (WHERE html IS NULL) AS failed_pages
+      FROM feed_pages GROUP BY ALL) c
+"""
+
+# The latest run date whose buy and sale pages both landed.
+LATEST_RUN_DATE_SQL = f"""(SELECT max(as_of) FROM (
+  SELECT as_of FROM ({SCAN_FEED_PAGES_SQL}) s GROUP BY as_of HAVING count(DISTINCT feed) = 2) c)"""
