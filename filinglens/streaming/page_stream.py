@@ -85,7 +85,7 @@ def read_store(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The trades the stream has stored, with their run date."""
     if not path_exists(spark, paths.store):
         return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.parquet(paths.store).select(*STORE_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(paths.store).select(*STORE_COLUMNS)
 
 
 def run_page_stream(spark: SparkSession, source: str, paths: StreamPaths,
