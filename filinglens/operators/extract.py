@@ -22,10 +22,23 @@ cloudpickle.register_pickle_by_value(html_rows)
 RAW_ROWS_DDL = ("page_id bigint, feed string, as_of date, row_idx int, "
                 "cells array<string>, href string")
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Give the parser at least one task per core.
+
+    A large archive is scanned in many splits and passes through unchanged.
+    A handful of big pages (one file, one row group) would otherwise be
+    parsed by a single task, so they are dealt out round-robin first.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target)
+    return pages
+
+
 def extract_rows(pages: DataFrame) -> DataFrame:
     """Raw listing rows of pages that already carry ``feed`` and ``as_of``."""
-    return (pages.select("page_id", "feed", F.col("as_of").cast("date").alias("as_of"), "html")
-            .mapInArrow(html_rows.rows_of_pages, RAW_ROWS_DDL))
+    pages = pages.select("page_id", "feed", F.col("as_of").cast("date").alias("as_of"), "html")
+    return spread_pages(pages).mapInArrow(html_rows.rows_of_pages, RAW_ROWS_DDL)
 
 
 def extract_table_rows(pages: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from filinglens.functions.links import screener_link, ticker_link
 from filinglens.operators import reports
+from filinglens.session import checkpoint_root
 
 # Message texts of the report format.
 SUMMARY_HEADING = "<b>Transaction count and total_value (in $):</b>"
@@ -76,11 +77,6 @@ def ranking_texts(top: DataFrame, tickers: DataFrame, heading: str,
                                 F.coalesce("link", no_tickers)).alias("text")))
 
 
-def _side_tickers(trades: DataFrame, side: str) -> DataFrame:
-    return (reports.side_tickers(trades).where(F.col("side") == side)
-            .select("report_day", "ticker"))
-
-
 def with_error(days: DataFrame, texts: DataFrame, error: str) -> DataFrame:
     """One row per day: the text, or a null text and ``error`` for a day without one."""
     return (days.join(texts, "report_day", "left")
@@ -94,18 +90,27 @@ def summary_messages(trades: DataFrame, days: DataFrame) -> DataFrame:
                       EMPTY_SUMMARY)
 
 
+def _ranking_messages(ticker_days: DataFrame, days: DataFrame, highest: bool, base: str,
+                      label: str) -> DataFrame:
+    side, heading, error = ((reports.BUY, TOP_BUY_HEADING, EMPTY_TOP_BUY) if highest
+                            else (reports.SALE, TOP_SELL_HEADING, EMPTY_TOP_SELL))
+    top = reports.top_net(reports.net_values_of(ticker_days), highest=highest)
+    texts = ranking_texts(top, reports.side_tickers_of(ticker_days, side), heading, base, label)
+    return with_error(days, texts, error)
+
+
+def _ticker_days(trades: DataFrame) -> DataFrame:
+    return reports.ticker_days_of(reports.day_ticker_totals(trades))
+
+
 def top_buy_messages(trades: DataFrame, days: DataFrame, base: str = DEFAULT_BASE,
                      label: str = DEFAULT_LABEL) -> DataFrame:
-    texts = ranking_texts(reports.top_buys(trades), _side_tickers(trades, reports.BUY),
-                          TOP_BUY_HEADING, base, label)
-    return with_error(days, texts, EMPTY_TOP_BUY)
+    return _ranking_messages(_ticker_days(trades), days, True, base, label)
 
 
 def top_sell_messages(trades: DataFrame, days: DataFrame, base: str = DEFAULT_BASE,
                       label: str = DEFAULT_LABEL) -> DataFrame:
-    texts = ranking_texts(reports.top_sells(trades), _side_tickers(trades, reports.SALE),
-                          TOP_SELL_HEADING, base, label)
-    return with_error(days, texts, EMPTY_TOP_SELL)
+    return _ranking_messages(_ticker_days(trades), days, False, base, label)
 
 
 def digest_for_days(trades: DataFrame, days: DataFrame, base: str = DEFAULT_BASE,
@@ -113,14 +118,25 @@ def digest_for_days(trades: DataFrame, days: DataFrame, base: str = DEFAULT_BASE
     """The three messages of every day in ``days``, stopping a day at its first error.
 
     Rows: report_day, seq (1 summary, 2 top_buy, 3 top_sell), kind, text, error.
+    All three messages derive from one aggregate of the trades by day, ticker
+    and type. It is checkpointed (computed once, eagerly, into the shared
+    checkpoint folder), so the trades are scanned once instead of once per
+    message branch, and the lineage below the messages is cut.
     """
+    checkpoint_root(trades.sparkSession)
+    totals = reports.day_ticker_totals(trades).checkpoint(eager=True)
+    ticker_days = reports.ticker_days_of(totals)
+
     def part(df: DataFrame, tag: str) -> DataFrame:
         return df.select("report_day", F.col("text").alias(f"{tag}_text"),
                          F.col("error").alias(f"{tag}_error"))
 
-    per_day = (part(summary_messages(trades, days), "s")
-               .join(part(top_buy_messages(trades, days, base, label), "b"), "report_day")
-               .join(part(top_sell_messages(trades, days, base, label), "t"), "report_day"))
+    summary = with_error(days, summary_texts(reports.type_counts_of(totals)), EMPTY_SUMMARY)
+    per_day = (part(summary, "s")
+               .join(part(_ranking_messages(ticker_days, days, True, base, label), "b"),
+                     "report_day")
+               .join(part(_ranking_messages(ticker_days, days, False, base, label), "t"),
+                     "report_day"))
 
     def message(seq: int, kind: str, tag: str) -> Column:
         return F.struct(F.lit(seq).alias("seq"), F.lit(kind).alias("kind"),

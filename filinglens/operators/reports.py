@@ -138,6 +138,53 @@ def top_sell(trades: DataFrame, as_of, k: int = TOP_K) -> DataFrame:
     return top_sells(day_rows(trades, as_of), k).drop("report_day").orderBy("rank")
 
 
+# ---------------------------------------------------------------- shared totals
+def day_ticker_totals(trades: DataFrame) -> DataFrame:
+    """Rows and summed value per day, ticker and type: one aggregate all reports derive from.
+
+    The type counts, the nets and the side tickers of a day are all sums or
+    keys of this table, so a digest scans and shuffles the trades once.
+    """
+    return (_by_day(trades)
+            .groupBy("report_day", "ticker", "transaction_type")
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("value").alias("total_value")))
+
+
+def type_counts_of(totals: DataFrame) -> DataFrame:
+    """transaction_type_counts from day-ticker totals."""
+    return (totals.groupBy("report_day", "transaction_type")
+            .agg(F.sum("rows").alias("transaction_count"),
+                 F.sum("total_value").alias("total_value")))
+
+
+def ticker_days_of(totals: DataFrame) -> DataFrame:
+    """Per day and ticker: net buying and whether it had a buy and a sale.
+
+    Derived from day-ticker totals without filtering them, so the plan below
+    stays identical across the report branches and Spark reuses its shuffle.
+    Only tickers with a buy or a sale carry a net (a side with no rows counts 0).
+    """
+    side_value = (F.when(F.col("transaction_type") == BUY, F.col("total_value"))
+                  .when(F.col("transaction_type") == SALE, -F.col("total_value"))
+                  .otherwise(F.lit(0)))
+    return (totals.groupBy("report_day", "ticker")
+            .agg(F.sum(side_value).alias("total_value"),
+                 F.max(F.col("transaction_type") == BUY).alias("has_buy"),
+                 F.max(F.col("transaction_type") == SALE).alias("has_sale")))
+
+
+def net_values_of(ticker_days: DataFrame) -> DataFrame:
+    """net_values from per-day ticker figures."""
+    return (ticker_days.where(F.col("has_buy") | F.col("has_sale"))
+            .select("report_day", "ticker", "total_value"))
+
+
+def side_tickers_of(ticker_days: DataFrame, side: str) -> DataFrame:
+    """Distinct (report_day, ticker) of one side from per-day ticker figures."""
+    flag = "has_buy" if side == BUY else "has_sale"
+    return ticker_days.where(F.col(flag)).select("report_day", "ticker")
+
+
 # ---------------------------------------------------------------- tickers
 def side_tickers(trades: DataFrame) -> DataFrame:
     """Distinct (day, side, ticker) for buys and sales."""

@@ -141,9 +141,14 @@ def load_day_batch(spark: SparkSession, pages: DataFrame, history_path: str,
 
 
 def write_digest(digest: DataFrame, path: str) -> None:
-    """Write digest rows partitioned by report day, replacing the days present."""
+    """Write digest rows partitioned by report day, replacing the days present.
+
+    A digest has three short rows per day; hashing the days over one task
+    per core writes one file per day, in parallel.
+    """
+    tasks = digest.sparkSession.sparkContext.defaultParallelism
     (digest.select(*schema.DIGEST.fieldNames())
-     .hint("rebalance", "report_day")
+     .repartition(tasks, "report_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_day").parquet(path))
 
