@@ -37,6 +37,7 @@ _CENTURY_PIVOT = 69
 
 
 def _group(text: Column, pattern: str, index: int) -> Column:
+    # '' when the text does not match, so the parts below turn null.
     return F.regexp_extract(text, pattern, index)
 
 
@@ -44,40 +45,53 @@ def _month(text: Column, pattern: str) -> Column:
     return F.try_element_at(_month_numbers(), F.lower(_group(text, pattern, 1)))
 
 
+def _number(part: Column) -> Column:
+    return part.try_cast("int")
+
+
+# The parsers below avoid CASE branches around their parts: every part is
+# evaluated unconditionally, so Spark computes each repeated part (the
+# trimmed cell, a regex group) once per row.
+
 def parse_trade_date(text: Column) -> Column:
     """'Jun 24 '24' -> 2024-06-24 00:00 UTC; null when malformed or not a real day."""
     pattern = TRADE_DATE_PATTERN
-    day = _group(text, pattern, 2).cast("int")
-    short_year = _group(text, pattern, 3).cast("int")
-    year = F.when(short_year >= _CENTURY_PIVOT, short_year + 1900).otherwise(short_year + 2000)
-    stamp = F.try_make_timestamp(year, _month(text, pattern), day,
-                                 F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    return F.when(text.rlike(pattern), stamp)
+    short_year = _number(_group(text, pattern, 3))
+    year = short_year + F.when(short_year >= _CENTURY_PIVOT, 1900).otherwise(2000)
+    return F.try_make_timestamp(year, _month(text, pattern), _number(_group(text, pattern, 2)),
+                                F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
+# Hour of the day for a 12-hour clock reading of 0 to 12 (index = reading + 1):
+# 12 AM and 0 AM are midnight; a PM reading adds 12, so 12 PM is noon.
+_CLOCK_HOURS = list(range(12)) + [0]
 
 
 def parse_filing_time(text: Column, as_of: Column, roll_back_future: bool = False) -> Column:
     """'Nov 23 09:17 PM' read in the year of ``as_of``, as a UTC timestamp.
 
-    12 AM is midnight and 12 PM noon; hour 0 reads like 12. With
-    ``roll_back_future`` a time that would fall after the run date is put in
-    the previous year (December filings listed in January).
+    With ``roll_back_future`` a time that would fall after the run date is put
+    in the previous year (December filings listed in January).
     """
     pattern = FILING_TIME_PATTERN
-    day = _group(text, pattern, 2).cast("int")
-    hour12 = _group(text, pattern, 3).cast("int")
-    minute = _group(text, pattern, 4).cast("int")
-    hour = hour12 % 12 + F.when(_group(text, pattern, 5) == "PM", 12).otherwise(0)
+    day = _number(_group(text, pattern, 2))
+    reading = _number(_group(text, pattern, 3))
+    minute = _number(_group(text, pattern, 4))
+    clock = F.array(*[F.lit(h) for h in _CLOCK_HOURS])
+    # null for a reading above 12, or when the text did not match
+    hour = (F.try_element_at(clock, reading + 1)
+            + F.when(_group(text, pattern, 5) == "PM", 12).otherwise(0))
     month = _month(text, pattern)
 
     def at_year(year: Column) -> Column:
+        # an impossible day or a minute above 59 also gives null
         return F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
 
     stamp = at_year(F.year(as_of))
     if roll_back_future:
         after_run_date = stamp >= utc_midnight(F.date_add(as_of, 1))
         stamp = F.when(after_run_date, at_year(F.year(as_of) - 1)).otherwise(stamp)
-    accepted = text.rlike(pattern) & (hour12 <= 12) & (minute <= 59)
-    return F.when(accepted, stamp)
+    return stamp
 
 
 def parse_cost(text: Column, strip_commas: bool = False) -> Column:

@@ -82,10 +82,21 @@ def classify_rows(raw: DataFrame, corrected: bool = False, keep_header: bool = F
             .withColumn("reject_reason", _reject_reason()))
 
 
+def accepted_rows(classified: DataFrame) -> DataFrame:
+    """The rows of ``classify_rows`` without a reject reason (all columns but the reason).
+
+    The rows pass through a generator instead of a filter: Spark would push
+    a filter on the reason below the projection and parse every cell twice,
+    once for the test and once for the values.
+    """
+    columns = [c for c in classified.columns if c != "reject_reason"]
+    accepted = F.when(F.col("reject_reason").isNull(), F.struct(*columns))
+    return classified.select(F.inline(F.filter(F.array(accepted), lambda r: r.isNotNull())))
+
+
 def convert_rows(raw: DataFrame, corrected: bool = False) -> DataFrame:
     """Accepted rows: keys plus the eleven typed trade columns."""
-    return (classify_rows(raw, corrected).where(F.col("reject_reason").isNull())
-            .select(*ROW_KEYS, *schema.TRADE_COLUMNS))
+    return accepted_rows(classify_rows(raw, corrected))
 
 
 def reject_rows(raw: DataFrame) -> DataFrame:

@@ -20,15 +20,12 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 
+from filinglens.functions.cells import WHITE_SPACE
+
 LISTING_CLASS = "styled-table-new"
 CELLS_PER_ROW = 10
 LINK_CELL = 10
 
-# The Unicode White_Space characters, trimmed from both ends of a cell text.
-WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
-               + "".join(chr(c) for c in range(0x2000, 0x200B))
-               + "\u2028\u2029\u202f\u205f\u3000")
-
 # Elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input",
                            "link", "meta", "param", "source", "track", "wbr"})

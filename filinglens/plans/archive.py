@@ -17,7 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglens import schema
-from filinglens.operators.convert import classify_rows, in_day_window, violation_flag
+from filinglens.operators.convert import (
+    accepted_rows,
+    classify_rows,
+    in_day_window,
+    violation_flag,
+)
 from filinglens.session import ensure_utc
 from filinglens.sizing import broadcast_if_small
 from filinglens.sources.history import with_ids, write_history
@@ -54,7 +59,7 @@ def load_scraped_archive(spark: SparkSession, raw: DataFrame, history_path: str,
     quarantine rejected rows and refused batches (partitioned by run date)."""
     ensure_utc(spark)
     classified = classify_rows(raw, keep_raw=True).checkpoint(eager=True)
-    accepted = classified.where(F.col("reject_reason").isNull())
+    accepted = accepted_rows(classified)
     window_rows = accepted.where(in_day_window())
     decisions = broadcast_if_small(batch_decisions(raw, window_rows))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens import schema
-from filinglens.operators.convert import classify_rows, filter_last_day
+from filinglens.operators.convert import accepted_rows, classify_rows, filter_last_day
 from filinglens.operators.extract import extract_rows
 from filinglens.sizing import broadcast_if_small
 from filinglens.sources.pages import (
@@ -42,7 +42,7 @@ class Ingested:
 
     @property
     def accepted(self) -> DataFrame:
-        return self.classified.where(F.col("reject_reason").isNull()).drop("reject_reason")
+        return accepted_rows(self.classified)
 
     @property
     def rejects(self) -> DataFrame:
