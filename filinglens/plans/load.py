@@ -183,33 +183,34 @@ def daily_run(spark: SparkSession, pages: DataFrame, history_path: str, marker_p
 
 def backfill_statuses(run_dates: DataFrame, batch: DataFrame,
                       marker: dt.date | None) -> DataFrame:
-    """Per run date: rows, violating rows and the status the daily job would reach.
+    """Per run date: batch rows, rows breaking a column limit, and the daily job's status.
 
     ``batch`` holds every complete date's in-window rows (as_of + trade
     columns). See the module docstring for why no sequential loop is needed.
     """
     stats = batch.groupBy("as_of").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(violation_flag(), 1).otherwise(0)).alias("violating"))
+        F.count(F.lit(1)).alias("batch_rows"),
+        F.sum(F.when(violation_flag(), 1).otherwise(0)).cast("bigint").alias("violating_rows"))
     per_date = (run_dates.join(stats, "as_of", "left")
-                .select("as_of", F.coalesce("rows", F.lit(0)).alias("rows"),
-                        F.coalesce("violating", F.lit(0)).alias("violating")))
-    storable = (F.col("rows") > 0) & (F.col("violating") == 0)
+                .select("as_of", F.coalesce("batch_rows", F.lit(0)).alias("batch_rows"),
+                        F.coalesce("violating_rows", F.lit(0).cast("bigint"))
+                        .alias("violating_rows")))
+    storable = (F.col("batch_rows") > 0) & (F.col("violating_rows") == 0)
     first_storable = per_date.where(storable).agg(F.min("as_of")).first()[0]
     no_earlier = (F.lit(True) if first_storable is None
                   else F.col("as_of") <= F.lit(first_storable))
     hits_marker = (F.date_sub("as_of", 1) == _marker_or_default(marker, F.col("as_of")))
     return per_date.withColumn(
         "status",
-        F.when(F.col("rows") == 0, F.lit(EMPTY))
-        .when(F.col("violating") > 0, F.lit(REFUSED_CONSTRAINT))
+        F.when(F.col("batch_rows") == 0, F.lit(EMPTY))
+        .when(F.col("violating_rows") > 0, F.lit(REFUSED_CONSTRAINT))
         .when(hits_marker & no_earlier, F.lit(REFUSED_LOADED))
         .otherwise(F.lit(STORED)))
 
 
 @dataclass
 class BackfillResult:
-    statuses: DataFrame  # as_of, rows, violating, status
+    statuses: DataFrame  # as_of, batch_rows, violating_rows, status
     digest: DataFrame  # digest rows of every date that was not refused
     marker: dt.date | None
 
