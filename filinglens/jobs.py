@@ -72,12 +72,19 @@ def report_as_of(spark: SparkSession, data_dir: str) -> dt.date:
 
 
 def latest_run_date(spark: SparkSession, data_dir: str) -> dt.date:
-    """The latest run date whose buy and sale pages both landed (else the latest fetch date)."""
-    pages = feed_pages(spark, data_dir)
-    chosen = page_source.scan_feed_pages(pages)
-    day = page_source.complete_run_dates(chosen).agg(F.max("as_of")).first()[0]
+    """The latest fetch date with a buy page and a sale page (else the latest fetch date).
+
+    Reads the url and fetched_at columns only; whether those pages landed
+    with content is the ingest's own concern.
+    """
+    pages = feed_pages(spark, data_dir).select("url", "fetched_at")
+    dated = pages.select(F.to_date("fetched_at").alias("as_of"),
+                         page_source.feed_of(F.col("url")).alias("feed"))
+    day = (dated.where(F.col("feed").isNotNull()).groupBy("as_of")
+           .agg(F.count_distinct("feed").alias("feeds")).where(F.col("feeds") == 2)
+           .agg(F.max("as_of")).first()[0])
     if day is None:
-        day = pages.agg(F.max(F.to_date("fetched_at"))).first()[0]
+        day = dated.agg(F.max("as_of")).first()[0]
     return day
 
 

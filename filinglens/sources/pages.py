@@ -126,6 +126,7 @@ FROM (SELECT {RUN_DATE_SQL} AS as_of,
       FROM feed_pages GROUP BY ALL) c
 """
 
-# The latest run date whose buy and sale pages both landed.
+# The latest fetch date having a buy page and a sale page.
 LATEST_RUN_DATE_SQL = f"""(SELECT max(as_of) FROM (
-  SELECT as_of FROM ({SCAN_FEED_PAGES_SQL}) s GROUP BY as_of HAVING count(DISTINCT feed) = 2) c)"""
+  SELECT {RUN_DATE_SQL} AS as_of FROM feed_pages WHERE {FEED_SQL} IS NOT NULL
+  GROUP BY 1 HAVING count(DISTINCT {FEED_SQL}) = 2) c)"""
