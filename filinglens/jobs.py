@@ -132,6 +132,19 @@ def filter_last_day(spark, data_dir):
     return convert.filter_last_day(convert.convert_rows(scraped(spark, data_dir)))
 
 
+def skip_header_row(spark, data_dir):
+    return convert.skip_header_row(scraped(spark, data_dir))
+
+
+def project_transactions(spark, data_dir):
+    return convert.project_transactions(scraped(spark, data_dir))
+
+
+def assign_row_id(spark, data_dir):
+    window_rows = convert.filter_last_day(convert.convert_rows(scraped(spark, data_dir)))
+    return history.assign_row_id(window_rows)
+
+
 def check_constraints(spark, data_dir):
     return convert.constraint_violations(convert.convert_rows(scraped(spark, data_dir)))
 
@@ -194,6 +207,10 @@ def advance_load_marker(spark, data_dir):
     return load.advance_load_marker(feed_pages(spark, data_dir), marker, as_of)
 
 
+def union_feeds(spark, data_dir):
+    return ingest_plan.feed_rows(feed_pages(spark, data_dir))
+
+
 def lost_late_filings(spark, data_dir):
     listed = ingest_plan.ingest(feed_pages(spark, data_dir)).accepted
     return audit.lost_late_filings(listed)
@@ -232,6 +249,15 @@ def top_sell(spark, data_dir):
     return reports.top_sell(trades(spark, data_dir), report_as_of(spark, data_dir))
 
 
+def filter_report_day(spark, data_dir):
+    return reports.filter_report_day(trades(spark, data_dir), report_as_of(spark, data_dir))
+
+
+def filter_side(spark, data_dir):
+    day = reports.filter_report_day(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return reports.filter_side(day, reports.BUY).unionByName(reports.filter_side(day, reports.SALE))
+
+
 def buy_tickers(spark, data_dir):
     return reports.buy_tickers(trades(spark, data_dir), report_as_of(spark, data_dir))
 

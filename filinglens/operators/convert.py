@@ -62,9 +62,21 @@ def _reject_reason() -> Column:
     return reason
 
 
+def skip_header_row(raw: DataFrame) -> DataFrame:
+    """Drop each page's first matched row, whatever it holds."""
+    return raw.where(F.col("row_idx") > 0)
+
+
 def listed_rows(raw: DataFrame, skip_header: bool = True) -> DataFrame:
     """Raw rows that take part in conversion: all but each page's row 0, by position."""
-    return raw.where(F.col("row_idx") > 0) if skip_header else raw
+    return skip_header_row(raw) if skip_header else raw
+
+
+def project_transactions(raw: DataFrame, corrected: bool = False) -> DataFrame:
+    """Row keys and the eleven typed columns of every listed row, unvalidated
+    (a column is null where its conversion fails)."""
+    typed = [expr.alias(name) for name, expr in typed_columns(corrected).items()]
+    return listed_rows(raw, skip_header=not corrected).select(*ROW_KEYS, *typed)
 
 
 def classify_rows(raw: DataFrame, corrected: bool = False, keep_header: bool = False,
@@ -232,6 +244,9 @@ PARSE_GROUPED_INTS_SQL = SCRAPED_TYPED_SQL.replace(
     "@BODY@", "SELECT page_id, row_idx, shares, value, shares_total FROM w")
 NORMALIZE_SIDE_SQL = SCRAPED_TYPED_SQL.replace(
     "@BODY@", "SELECT page_id, row_idx, transaction_type FROM w")
+SKIP_HEADER_ROW_SQL = "SELECT * FROM scraped_rows WHERE row_idx > 0"
+PROJECT_TRANSACTIONS_SQL = SCRAPED_TYPED_SQL.replace(
+    "@BODY@", f"SELECT {_TRADE_SELECT} FROM w WHERE row_idx > 0")
 CONVERT_SCRAPED_ROWS_SQL = SCRAPED_TYPED_SQL.replace(
     "@BODY@", f"SELECT {_TRADE_SELECT} FROM w WHERE row_idx > 0 AND reject_reason IS NULL")
 REJECT_MALFORMED_ROWS_SQL = SCRAPED_TYPED_SQL.replace(

@@ -32,6 +32,16 @@ def day_rows(trades: DataFrame, as_of) -> DataFrame:
     return trades.where(F.col("notification_day") == F.lit(report_day_of(as_of)))
 
 
+def filter_report_day(trades: DataFrame, as_of) -> DataFrame:
+    """The stored rows the reports of ``as_of`` cover (same as ``day_rows``)."""
+    return day_rows(trades, as_of)
+
+
+def filter_side(trades: DataFrame, side: str) -> DataFrame:
+    """Rows whose type is exactly ``side`` ('Buy' or 'Sale')."""
+    return trades.where(F.col("transaction_type") == side)
+
+
 def _by_day(trades: DataFrame) -> DataFrame:
     return trades.withColumnRenamed("notification_day", "report_day")
 
@@ -228,6 +238,9 @@ REPORT_DAY_SQL = """(SELECT coalesce((SELECT max(updated_at) FROM load_marker WH
 
 DAY_ROWS_SQL = f"SELECT * FROM insider_trades WHERE notification_day = {REPORT_DAY_SQL}"
 
+FILTER_REPORT_DAY_SQL = DAY_ROWS_SQL
+FILTER_SIDE_SQL = f"SELECT * FROM ({DAY_ROWS_SQL}) d WHERE transaction_type IN ('Buy', 'Sale')"
+
 TRANSACTION_TYPE_COUNT_SQL = f"""
 SELECT transaction_type, count(*) AS transaction_count, CAST(sum(value) AS BIGINT) AS total_value
 FROM ({DAY_ROWS_SQL}) d

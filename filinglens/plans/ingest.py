@@ -87,6 +87,23 @@ def ingest(pages: DataFrame, as_of=None, corrected: bool = False) -> Ingested:
     return Ingested(classify_rows(raw, corrected), keys, corrected)
 
 
+def union_feeds(buys: DataFrame, sales: DataFrame) -> DataFrame:
+    """Concatenate the rows of the buy feed and of the sale feed, keeping duplicates.
+
+    A row's type comes from its own cell, never from the feed it came from.
+    """
+    return buys.unionByName(sales)
+
+
+def feed_rows(pages: DataFrame, as_of=None) -> DataFrame:
+    """Raw rows of the chosen buy pages, then of the chosen sale pages, of complete run dates."""
+    if as_of is not None:
+        pages = fetched_on(pages, as_of)
+    keys = snapshot_keys(pages)
+    raw = extract_rows(chosen_page_html(pages, keys))
+    return union_feeds(raw.where(F.col("feed") == "buy"), raw.where(F.col("feed") == "sale"))
+
+
 def ingest_last_day(pages: DataFrame, as_of, corrected: bool = False) -> DataFrame:
     """The eleven trade columns of the run date's batch."""
     return ingest(pages, as_of, corrected).trades

@@ -60,6 +60,11 @@ def with_ids(trades: DataFrame, keep: list[str] = ()) -> DataFrame:
                          F.to_date("notification_date").alias("notification_day"), *keep)
 
 
+def assign_row_id(trades: DataFrame) -> DataFrame:
+    """Give each typed trade a fresh random UUID v4 id and its UTC filing day."""
+    return with_ids(trades)
+
+
 def write_history(trades: DataFrame, path: str, mode: str = "append",
                   extra_columns: list[str] = ()) -> None:
     """Write stored rows partitioned by filing day.

@@ -55,6 +55,10 @@ CASES = {
     "feed_completeness": (jobs.feed_completeness, pages.FEED_COMPLETENESS_SQL),
     "scan_transactions": (jobs.scan_transactions, history.SCAN_TRANSACTIONS_SQL),
     "read_load_marker": (jobs.read_load_marker, jobs.READ_LOAD_MARKER_SQL),
+    "skip_header_row": (jobs.skip_header_row, convert.SKIP_HEADER_ROW_SQL),
+    "project_transactions": (jobs.project_transactions, convert.PROJECT_TRANSACTIONS_SQL),
+    "filter_report_day": (jobs.filter_report_day, reports.FILTER_REPORT_DAY_SQL),
+    "filter_side": (jobs.filter_side, reports.FILTER_SIDE_SQL),
 }
 
 
