@@ -53,6 +53,7 @@ def process_batch(paths: StreamPaths, base: str, label: str, pages: DataFrame,
                           F.to_date("fetched_at").alias("as_of"))
     (landed.write.mode("overwrite").partitionBy("as_of")
      .parquet(f"{paths.landing}/batch_id={batch_id}"))
+    # The run dates a batch touches: a few per batch, one per landed day at most.
     touched = [r["as_of"] for r in
                spark.read.parquet(f"{paths.landing}/batch_id={batch_id}")
                .select("as_of").distinct().collect()]
