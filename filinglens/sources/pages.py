@@ -72,14 +72,16 @@ def chosen_page_html(pages: DataFrame, keys: DataFrame) -> DataFrame:
 
     ``keys`` (page_id, as_of, feed) has at most two rows per run date and
     comes size-checked and marked for broadcast, so the pages table is
-    filtered where it is scanned; only chosen pages reach the shuffle that
-    drops redelivered copies. That shuffle deals the pages over one task
-    per core, so the parser runs in parallel however few pages there are.
+    filtered where it is scanned. Redelivered copies of a page collapse in
+    each task before the shuffle (a page delivered a million times still
+    crosses the network about once per task), and the distinct pages are then
+    dealt out over one task per core so the parser runs in parallel however
+    few pages there are.
     """
     tasks = pages.sparkSession.sparkContext.defaultParallelism
     return (pages.drop("feed", "as_of").join(keys, "page_id")
-            .repartition(tasks, "page_id")
             .dropDuplicates(["page_id"])
+            .repartition(tasks)
             .select("page_id", "feed", "as_of", "url", "html", "fetched_at"))
 
 
