@@ -162,3 +162,18 @@ def test_page_stream_restarts_and_matches_day_by_day_ingest(spark):
     assert sorted(tuple(r) for r in got) == sorted(expected)
     assert not [r for r in got if r.as_of == dt.date(2024, 6, 24)]
     assert len(glob.glob(os.path.join(paths.checkpoint.replace("file:", ""), "offsets", "*"))) >= 2
+
+
+def test_rerun_after_a_crash_between_data_and_marker_writes(spark):
+    pages = pages_frame(spark, pages_for([AS_OF]))
+    history_path, marker_path = store_with(spark, initial_history(spark), dt.date(2024, 6, 1))
+    # the crashed run wrote its batch but never moved the marker
+    batch = ingest_last_day(pages, AS_OF)
+    history.write_history(history.with_ids(batch), history_path, mode="overwrite")
+    assert history.stored_marker(spark, marker_path) == dt.date(2024, 6, 1)
+    result = load.daily_run(spark, pages, history_path, marker_path,
+                            scratch_path(spark, "test-digest"), AS_OF)
+    assert result.outcome.status == load.STORED
+    day_rows = [r for r in stored_content(spark, history_path) if r[-1] == REPORT_DAY]
+    assert len(day_rows) == batch.count()
+    assert history.stored_marker(spark, marker_path) == REPORT_DAY
