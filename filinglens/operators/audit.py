@@ -88,7 +88,7 @@ def lost_late_filings(listed: DataFrame) -> DataFrame:
     return filings.where(F.col("taken") == 0).drop("taken")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same results stated in plain SQL over the tables, used by the tests.
 _CONTENT = ", ".join(schema.CONTENT_COLUMNS)
 

@@ -162,7 +162,7 @@ def violation_flag() -> Column:
     return broken
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same conversions stated in plain SQL over scraped_rows, used by the
 # tests to check the DataFrame plans. @BODY@ is replaced by each statement.
 _WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

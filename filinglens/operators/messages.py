@@ -206,7 +206,7 @@ def screener_links(trades: DataFrame, base: str = DEFAULT_BASE,
                                   base, label).alias("link")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same texts stated in plain SQL over insider_trades (and load_marker for
 # the single-day forms), used by the tests to check the DataFrame plans.
 # @ROWS@ stands for the trade rows and @DAYS@ for the report days covered.

@@ -228,7 +228,7 @@ def approx_side_ticker_counts(trades: DataFrame, relative_error: float = 0.01) -
             .agg(F.approx_count_distinct("ticker", relative_error).alias("tickers")))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same results stated in plain SQL over the tables (insider_trades,
 # load_marker), used by the tests to check the DataFrame plans. Single-day
 # statements report the day the load marker names (the last loaded day; the

@@ -114,7 +114,7 @@ def write_load_marker(spark: SparkSession, path: str, day: dt.date) -> None:
      .coalesce(1).write.mode("overwrite").parquet(path))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # Plain-SQL statements of the same reads, used by the tests.
 SCAN_TRANSACTIONS_SQL = f"SELECT {', '.join(schema.STORED_COLUMNS)} FROM insider_trades"
 

@@ -102,7 +102,7 @@ def feed_completeness(pages: DataFrame) -> DataFrame:
     return counts.withColumn("complete", (F.col("buy_pages") > 0) & (F.col("sale_pages") > 0))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL
 # The same results stated in plain SQL over feed_pages, used by the tests.
 FEED_SQL = ("CASE regexp_extract(regexp_extract(url, '\\?([^#]*)', 1), '(^|&)tc=([^&]*)', 2) "
             "WHEN '1' THEN 'buy' WHEN '2' THEN 'sale' END")

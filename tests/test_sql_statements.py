@@ -1,4 +1,4 @@
-"""Every table-level job equals its reference SQL statement, run by DuckDB."""
+"""Every table-level job equals its SQL statement, run by DuckDB."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql_statement(spark, name, scale):
     job, sql = CASES[name]
     folder = data_dir(scale)
     if not os.path.isdir(folder):
