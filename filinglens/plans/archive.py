@@ -23,7 +23,7 @@ from filinglens.operators.convert import (
     in_day_window,
     violation_flag,
 )
-from filinglens.session import ensure_utc
+from filinglens.session import checkpoint_root, ensure_utc
 from filinglens.sizing import broadcast_if_small
 from filinglens.sources.history import with_ids, write_history
 
@@ -58,6 +58,7 @@ def load_scraped_archive(spark: SparkSession, raw: DataFrame, history_path: str,
     """Store every storable run date's batch (fresh ids, partitioned by filing day) and
     quarantine rejected rows and refused batches (partitioned by run date)."""
     ensure_utc(spark)
+    checkpoint_root(spark)
     classified = classify_rows(raw, keep_raw=True).checkpoint(eager=True)
     accepted = accepted_rows(classified)
     window_rows = accepted.where(in_day_window())

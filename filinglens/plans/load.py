@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from filinglens import schema
 from filinglens.operators import messages
 from filinglens.operators.convert import violation_flag
-from filinglens.operators.reports import as_date, report_day_of
+from filinglens.functions.times import as_date
+from filinglens.operators.reports import report_day_of
 from filinglens.plans.ingest import ingest
-from filinglens.session import ensure_utc
+from filinglens.session import checkpoint_root, ensure_utc
 from filinglens.sizing import broadcast_if_small
 from filinglens.sources.history import (
     NEW_INSTALL_LAG_DAYS,
@@ -113,6 +114,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, history_path: str,
                marker_path: str, as_of, replace_day: bool) -> LoadOutcome:
     """Check and store one run date's batch; advance the marker after the data commit."""
     ensure_utc(spark)
+    checkpoint_root(spark)
     as_of = as_date(as_of)
     marker = marker_day(spark, marker_path, as_of)
     batch = batch.select(*schema.TRADE_COLUMNS).checkpoint(eager=True)
@@ -224,6 +226,7 @@ def backfill(spark: SparkSession, pages: DataFrame, history_path: str, marker_pa
     marker, then the digest of every run date that was not refused.
     """
     ensure_utc(spark)
+    checkpoint_root(spark)
     marker = stored_marker(spark, marker_path)
     run_dates = pages.select(F.to_date("fetched_at").alias("as_of")).distinct()
     batch = (ingest(pages).batch.select("as_of", *schema.TRADE_COLUMNS)

@@ -24,7 +24,7 @@ from filinglens import schema
 from filinglens.operators import messages
 from filinglens.plans.ingest import ingest
 from filinglens.plans.load import write_digest
-from filinglens.session import ensure_utc, path_exists
+from filinglens.session import checkpoint_root, ensure_utc, path_exists
 
 STORE_COLUMNS = ["as_of", *schema.TRADE_COLUMNS]
 STORE_SCHEMA = T.StructType([T.StructField("as_of", T.DateType()), *schema.TRADE_FIELDS])
@@ -49,6 +49,7 @@ def process_batch(paths: StreamPaths, base: str, label: str, pages: DataFrame,
     """foreachBatch body: land the batch, recompute its run dates, replace their rows."""
     spark = pages.sparkSession
     ensure_utc(spark)
+    checkpoint_root(spark)
     landed = pages.select(*schema.FEED_PAGES.fieldNames(),
                           F.to_date("fetched_at").alias("as_of"))
     (landed.write.mode("overwrite").partitionBy("as_of")
