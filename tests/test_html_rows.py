@@ -99,3 +99,43 @@ def test_date_lacking_a_feed_is_held_back(spark):
          page_html([(GOOD_CELLS, GOOD_HREF)]), utc(2024, 6, 26, 5, 0))])
     assert ingest_last_day(pages, dt.date(2024, 6, 26)).count() == 0
     assert ingest(pages).run_dates.count() == 0
+
+
+def _numbered_trades(count):
+    rows = []
+    for n in range(count):
+        cells = list(GOOD_CELLS)
+        cells[0] = f"T{n:03d}"
+        rows.append((cells, GOOD_HREF))
+    return rows
+
+
+def test_a_full_listing_page_gives_199_trades(spark):
+    from filinglens.operators.convert import convert_rows
+    page = page_html(_numbered_trades(199))
+    pages = pages_frame(spark, [(1, "https://markets.example/insidertrading.ashx?tc=1", page,
+                                 utc(2024, 6, 26, 5, 0))])
+    assert convert_rows(extract_table_rows(pages)).count() == 199
+
+
+def test_header_in_thead_costs_the_first_trade_unless_corrected(spark):
+    page = page_html(_numbered_trades(200), header_in="thead")
+    pages = pages_frame(spark, [
+        (1, "https://markets.example/insidertrading.ashx?tc=1", page, utc(2024, 6, 26, 5, 0)),
+        (2, "https://markets.example/insidertrading.ashx?tc=2", page_html([]),
+         utc(2024, 6, 26, 5, 0))])
+    day = dt.date(2024, 6, 26)
+    assert ingest_last_day(pages, day).count() == 199
+    assert ingest_last_day(pages, day, corrected=True).count() == 200
+
+
+def test_of_two_filings_a_day_apart_only_yesterdays_is_kept(spark):
+    from filinglens.operators.convert import convert_rows, filter_last_day
+    from tests.builders import scraped_frame
+    rows = []
+    for idx, filed in enumerate(["Jun 25 09:00 AM", "Jun 26 09:00 AM"], start=1):
+        cells = list(GOOD_CELLS)
+        cells[9] = filed
+        rows.append((1, "buy", dt.date(2024, 6, 26), idx, cells, GOOD_HREF))
+    kept = filter_last_day(convert_rows(scraped_frame(spark, rows))).collect()
+    assert [r.notification_date for r in kept] == [dt.datetime(2024, 6, 25, 9, 0)]
