@@ -34,8 +34,8 @@ from filinglens.session import checkpoint_root, ensure_utc
 from filinglens.sizing import broadcast_if_small
 from filinglens.sources.history import (
     NEW_INSTALL_LAG_DAYS,
+    history_or_empty,
     marker_day,
-    scan_transactions,
     stored_marker,
     with_ids,
     write_history,
@@ -176,7 +176,7 @@ def daily_run(spark: SparkSession, pages: DataFrame, history_path: str, marker_p
                          as_of, replace_day=True)
     if outcome.refused:
         return RunResult(outcome, spark.createDataFrame([], schema.DIGEST))
-    digest = messages.daily_digest(scan_transactions(spark, history_path), as_of, base, label)
+    digest = messages.daily_digest(history_or_empty(spark, history_path), as_of, base, label)
     write_digest(digest, digest_path)
     day = report_day_of(as_of)
     return RunResult(outcome, read_digest(spark, digest_path)
@@ -242,7 +242,7 @@ def backfill(spark: SparkSession, pages: DataFrame, history_path: str, marker_pa
     days = broadcast_if_small(
         statuses.where(F.col("status").isin(STORED, EMPTY))
         .select(F.date_sub("as_of", 1).alias("report_day")))
-    trades = scan_transactions(spark, history_path).join(
+    trades = history_or_empty(spark, history_path).join(
         days.withColumnRenamed("report_day", "notification_day"), "notification_day",
         "left_semi")
     write_digest(messages.digest_for_days(trades, days, base, label), digest_path)

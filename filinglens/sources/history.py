@@ -51,6 +51,13 @@ def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.STORED_TRADES).parquet(path)
 
 
+def history_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    """The stored history, or an empty one with its schema when nothing was stored yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema.STORED_TRADES)
+    return scan_transactions(spark, path)
+
+
 def with_ids(trades: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Stored form of typed trades: a random UUID v4 id and the UTC filing day.
 
