@@ -8,7 +8,7 @@ tickers of one day, which the screener link must name in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglens.functions.links import screener_link, ticker_link
@@ -58,23 +58,43 @@ def summary_texts(type_counts: DataFrame) -> DataFrame:
                     F.concat_ws("\n", F.lit(SUMMARY_HEADING), "body").alias("text")))
 
 
-def ranking_texts(top: DataFrame, tickers: DataFrame, heading: str,
-                  base: str, label: str) -> DataFrame:
-    """report_day, text: heading, '{link}: {net}' per ranked row, then the screener link.
+def _joined_lines_where(keep: Column, order: Column, line: Column) -> Column:
+    """Aggregate: the lines of the rows where ``keep`` holds, in ``order``, newline-joined."""
+    kept = F.collect_list(F.when(keep, F.struct(order.alias("k"), line.alias("line"))))
+    return F.array_join(F.transform(F.array_sort(kept), lambda x: x["line"]), "\n")
 
-    ``top`` holds report_day, rank, ticker, total_value; ``tickers`` the
-    distinct tickers of the side (report_day, ticker), possibly none for a day.
+
+def ranking_texts(ticker_days: DataFrame, base: str, label: str,
+                  k: int = reports.TOP_K) -> DataFrame:
+    """report_day, buy_text, sell_text for every day with a buy or a sale.
+
+    ``ticker_days`` holds report_day, ticker, total_value, has_buy, has_sale.
+    Both rankings and both screener lists of a day come from one aggregation:
+    the day's tickers are shuffled by day once, ranked both ways there, and
+    gathered without a further exchange. A ranking message is its heading,
+    '{link}: {net}' per ranked ticker, then the screener link of all the
+    day's tickers of that side (an empty list gives 't=&').
     """
+    nets = ticker_days.where(F.col("has_buy") | F.col("has_sale"))
+    day = Window.partitionBy("report_day")
+    ranked = (nets
+              .withColumn("buy_rank", F.row_number().over(
+                  day.orderBy(F.desc("total_value"), F.asc("ticker"))))
+              .withColumn("sell_rank", F.row_number().over(
+                  day.orderBy(F.asc("total_value"), F.asc("ticker")))))
     line = F.concat(ticker_link(F.col("ticker"), base), F.lit(": "),
                     F.col("total_value").cast("string"))
-    bodies = top.groupBy("report_day").agg(_joined_lines(F.col("rank"), line).alias("body"))
-    links = (tickers.groupBy("report_day")
-             .agg(screener_link(F.collect_list("ticker"), base, label).alias("link")))
-    no_tickers = screener_link(F.array().cast("array<string>"), base, label)
-    return (bodies.join(links, "report_day", "left")
-            .select("report_day",
-                    F.concat_ws("\n", F.lit(heading), "body",
-                                F.coalesce("link", no_tickers)).alias("text")))
+    per_day = ranked.groupBy("report_day").agg(
+        _joined_lines_where(F.col("buy_rank") <= k, F.col("buy_rank"), line).alias("buy_body"),
+        _joined_lines_where(F.col("sell_rank") <= k, F.col("sell_rank"), line).alias("sell_body"),
+        screener_link(F.collect_list(F.when(F.col("has_buy"), F.col("ticker"))), base, label)
+        .alias("buy_link"),
+        screener_link(F.collect_list(F.when(F.col("has_sale"), F.col("ticker"))), base, label)
+        .alias("sell_link"))
+    return per_day.select(
+        "report_day",
+        F.concat_ws("\n", F.lit(TOP_BUY_HEADING), "buy_body", "buy_link").alias("buy_text"),
+        F.concat_ws("\n", F.lit(TOP_SELL_HEADING), "sell_body", "sell_link").alias("sell_text"))
 
 
 def with_error(days: DataFrame, texts: DataFrame, error: str) -> DataFrame:
@@ -90,27 +110,22 @@ def summary_messages(trades: DataFrame, days: DataFrame) -> DataFrame:
                       EMPTY_SUMMARY)
 
 
-def _ranking_messages(ticker_days: DataFrame, days: DataFrame, highest: bool, base: str,
-                      label: str) -> DataFrame:
-    side, heading, error = ((reports.BUY, TOP_BUY_HEADING, EMPTY_TOP_BUY) if highest
-                            else (reports.SALE, TOP_SELL_HEADING, EMPTY_TOP_SELL))
-    top = reports.top_net(reports.net_values_of(ticker_days), highest=highest)
-    texts = ranking_texts(top, reports.side_tickers_of(ticker_days, side), heading, base, label)
-    return with_error(days, texts, error)
-
-
 def _ticker_days(trades: DataFrame) -> DataFrame:
     return reports.ticker_days_of(reports.day_ticker_totals(trades))
 
 
 def top_buy_messages(trades: DataFrame, days: DataFrame, base: str = DEFAULT_BASE,
                      label: str = DEFAULT_LABEL) -> DataFrame:
-    return _ranking_messages(_ticker_days(trades), days, True, base, label)
+    texts = ranking_texts(_ticker_days(trades), base, label)
+    return with_error(days, texts.select("report_day", F.col("buy_text").alias("text")),
+                      EMPTY_TOP_BUY)
 
 
 def top_sell_messages(trades: DataFrame, days: DataFrame, base: str = DEFAULT_BASE,
                       label: str = DEFAULT_LABEL) -> DataFrame:
-    return _ranking_messages(_ticker_days(trades), days, False, base, label)
+    texts = ranking_texts(_ticker_days(trades), base, label)
+    return with_error(days, texts.select("report_day", F.col("sell_text").alias("text")),
+                      EMPTY_TOP_SELL)
 
 
 def digest_for_days(trades: DataFrame, days: DataFrame, base: str = DEFAULT_BASE,
@@ -120,34 +135,28 @@ def digest_for_days(trades: DataFrame, days: DataFrame, base: str = DEFAULT_BASE
     Rows: report_day, seq (1 summary, 2 top_buy, 3 top_sell), kind, text, error.
     All three messages derive from one aggregate of the trades by day, ticker
     and type. It is checkpointed (computed once, eagerly, into the shared
-    checkpoint folder), so the trades are scanned once instead of once per
-    message branch, and the lineage below the messages is cut.
+    checkpoint folder), so the trades are scanned once, and the lineage below
+    the messages is cut.
     """
     checkpoint_root(trades.sparkSession)
     totals = reports.day_ticker_totals(trades).checkpoint(eager=True)
-    ticker_days = reports.ticker_days_of(totals)
-
-    def part(df: DataFrame, tag: str) -> DataFrame:
-        return df.select("report_day", F.col("text").alias(f"{tag}_text"),
-                         F.col("error").alias(f"{tag}_error"))
-
-    summary = with_error(days, summary_texts(reports.type_counts_of(totals)), EMPTY_SUMMARY)
-    per_day = (part(summary, "s")
-               .join(part(_ranking_messages(ticker_days, days, True, base, label), "b"),
-                     "report_day")
-               .join(part(_ranking_messages(ticker_days, days, False, base, label), "t"),
-                     "report_day"))
-
-    def message(seq: int, kind: str, tag: str) -> Column:
+    summary = summary_texts(reports.type_counts_of(totals)).withColumnRenamed("text", "s_text")
+    rankings = ranking_texts(reports.ticker_days_of(totals), base, label)
+    per_day = (days.join(summary, "report_day", "left").join(rankings, "report_day", "left")
+               .select("report_day", "s_text", F.col("buy_text").alias("b_text"),
+                       F.col("sell_text").alias("t_text")))
+
+    def message(seq: int, kind: str, tag: str, error: str) -> Column:
+        text = F.col(f"{tag}_text")
         return F.struct(F.lit(seq).alias("seq"), F.lit(kind).alias("kind"),
-                        F.col(f"{tag}_text").alias("text"),
-                        F.col(f"{tag}_error").alias("error"))
-
-    summary_ok = F.col("s_error").isNull()
-    buy_ok = summary_ok & F.col("b_error").isNull()
-    rows = F.array(message(1, "summary", "s"),
-                   F.when(summary_ok, message(2, "top_buy", "b")),
-                   F.when(buy_ok, message(3, "top_sell", "t")))
+                        text.alias("text"),
+                        F.when(text.isNull(), F.lit(error)).alias("error"))
+
+    summary_ok = F.col("s_text").isNotNull()
+    buy_ok = summary_ok & F.col("b_text").isNotNull()
+    rows = F.array(message(1, "summary", "s", EMPTY_SUMMARY),
+                   F.when(summary_ok, message(2, "top_buy", "b", EMPTY_TOP_BUY)),
+                   F.when(buy_ok, message(3, "top_sell", "t", EMPTY_TOP_SELL)))
     return per_day.select("report_day", F.inline(F.filter(rows, lambda r: r.isNotNull())))
 
 
