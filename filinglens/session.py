@@ -20,6 +20,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpointed intermediates are removed once no plan refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Arrow batches to the HTML reader are capped by bytes: a batch of pages
     # is at most 64 MB however many pages that is.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
