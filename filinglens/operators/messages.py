@@ -1,9 +1,11 @@
 """Ready-to-publish report texts and the daily digest.
 
-Each message covers one report day. Per-day figures are reduced first (types,
-top-k rows, distinct tickers), so the texts are assembled from a handful of
-rows per day: the only list that grows with the data is a side's distinct
-tickers of one day, which the screener link must name in full.
+Each message covers one report day. The trades are first reduced to one row
+per day, ticker and type, so a day's texts are built from at most one row per
+ticker of that day, however many trades the day holds: the ranking keeps k
+lines, and the only list that grows is a side's distinct tickers of the day,
+which the screener link must name in full (bounded by the listed companies,
+not by the rows).
 """
 
 from __future__ import annotations
@@ -27,10 +29,10 @@ DEFAULT_BASE = "https://markets.example"
 DEFAULT_LABEL = "Open all in screener"
 
 
-def _joined_lines(order: Column, line: Column) -> Column:
-    """Aggregate: the lines of a group in ``order``, joined by newlines."""
-    ordered = F.array_sort(F.collect_list(F.struct(order.alias("k"), line.alias("line"))))
-    return F.array_join(F.transform(ordered, lambda x: x["line"]), "\n")
+def _joined_lines_where(keep: Column, order: Column, line: Column) -> Column:
+    """Aggregate: the lines of the rows where ``keep`` holds, in ``order``, newline-joined."""
+    kept = F.collect_list(F.when(keep, F.struct(order.alias("k"), line.alias("line"))))
+    return F.array_join(F.transform(F.array_sort(kept), lambda x: x["line"]), "\n")
 
 
 def days_frame(spark, days) -> DataFrame:
@@ -53,17 +55,12 @@ def summary_texts(type_counts: DataFrame) -> DataFrame:
     line = F.format_string("%s: %d (%d)", "transaction_type", "transaction_count",
                            "total_value")
     return (type_counts.groupBy("report_day")
-            .agg(_joined_lines(F.col("transaction_type"), line).alias("body"))
+            .agg(_joined_lines_where(F.lit(True), F.col("transaction_type"), line)
+                 .alias("body"))
             .select("report_day",
                     F.concat_ws("\n", F.lit(SUMMARY_HEADING), "body").alias("text")))
 
 
-def _joined_lines_where(keep: Column, order: Column, line: Column) -> Column:
-    """Aggregate: the lines of the rows where ``keep`` holds, in ``order``, newline-joined."""
-    kept = F.collect_list(F.when(keep, F.struct(order.alias("k"), line.alias("line"))))
-    return F.array_join(F.transform(F.array_sort(kept), lambda x: x["line"]), "\n")
-
-
 def ranking_texts(ticker_days: DataFrame, base: str, label: str,
                   k: int = reports.TOP_K) -> DataFrame:
     """report_day, buy_text, sell_text for every day with a buy or a sale.
