@@ -338,6 +338,10 @@ def dedupe_transactions(spark, data_dir):
     return history.scan_transactions(spark, path)
 
 
+def role_title_variants(spark, data_dir):
+    return audit.role_title_variants(trades(spark, data_dir))
+
+
 def missing_report_days(spark, data_dir):
     return audit.missing_report_days(trades(spark, data_dir))
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglens import schema
+from filinglens.functions.cells import trim_space
 from filinglens.operators.convert import (
+    WHITE_SPACE_CLASS_SQL,
     SCRAPED_TYPED_SQL,
     classify_rows,
     in_day_window,
@@ -46,6 +48,23 @@ def missing_report_days(trades: DataFrame) -> DataFrame:
             .select("report_day", F.date_format("report_day", "EEEE").alias("weekday")))
 
 
+def role_title_variants(trades: DataFrame) -> DataFrame:
+    """Per filing day, role titles written in more than one way.
+
+    The role reports group titles verbatim, so 'Director' and 'director ' are
+    separate roles. This lists, per day and title (lower-cased, edge white
+    space trimmed), the verbatim variants found and the rows they hold.
+    """
+    title = F.lower(trim_space(F.col("relationship")))
+    per_variant = (trades.groupBy(F.col("notification_day").alias("report_day"),
+                                  title.alias("title"), "relationship")
+                   .agg(F.count(F.lit(1)).alias("rows")))
+    return (per_variant.groupBy("report_day", "title")
+            .agg(F.array_sort(F.collect_list("relationship")).alias("variants"),
+                 F.sum("rows").alias("rows"))
+            .where(F.size("variants") > 1))
+
+
 def reject_summary(raw: DataFrame) -> DataFrame:
     """Rejected rows per run date, feed and reason (in place of per-row log lines)."""
     return (reject_rows(raw).groupBy("as_of", "feed", "reject_reason")
@@ -126,3 +145,15 @@ SELECT page_id, max(feed) AS feed, max(as_of) AS as_of, count(*) AS listed_rows,
        count(*) FILTER (WHERE too_long) AS too_long
 FROM w GROUP BY page_id
 """)
+
+ROLE_TITLE_VARIANTS_SQL = f"""
+WITH v AS (
+  SELECT notification_day AS report_day,
+         lower(regexp_replace(relationship,
+                              '^{WHITE_SPACE_CLASS_SQL}+|{WHITE_SPACE_CLASS_SQL}+$', '', 'g'))
+           AS title,
+         relationship, count(*) AS n
+  FROM insider_trades GROUP BY ALL)
+SELECT report_day, title, list_sort(list(relationship)) AS variants, CAST(sum(n) AS BIGINT) AS rows
+FROM v GROUP BY report_day, title HAVING count(*) > 1
+"""

@@ -165,7 +165,8 @@ def violation_flag() -> Column:
 # ---------------------------------------------------------------- the same results in SQL
 # The same conversions stated in plain SQL over scraped_rows, used by the
 # tests to check the DataFrame plans. @BODY@ is replaced by each statement.
-_WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# The White_Space characters as a regular-expression class for the SQL statements.
+WHITE_SPACE_CLASS_SQL = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _TRADE_DATE_RE = r"^([A-Za-z]{3}) +([0-9]{1,2}) +''([0-9]{2})$"
 _FILING_RE = r"^([A-Za-z]{3}) +([0-9]{1,2}) +([0-9]{1,2}):([0-9]{2}) +(AM|PM)$"
 _DECIMAL_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -174,7 +175,7 @@ _MONTHS_SQL = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov
 
 def _cell_sql(position: int) -> str:
     return (f"regexp_replace(coalesce(cells[{position}], ''), "
-            f"'^{_WS}+|{_WS}+$', '', 'g')")
+            f"'^{WHITE_SPACE_CLASS_SQL}+|{WHITE_SPACE_CLASS_SQL}+$', '', 'g')")
 
 
 def _int_sql(text: str) -> str:

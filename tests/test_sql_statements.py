@@ -59,6 +59,7 @@ CASES = {
     "project_transactions": (jobs.project_transactions, convert.PROJECT_TRANSACTIONS_SQL),
     "filter_report_day": (jobs.filter_report_day, reports.FILTER_REPORT_DAY_SQL),
     "filter_side": (jobs.filter_side, reports.FILTER_SIDE_SQL),
+    "role_title_variants": (jobs.role_title_variants, audit.ROLE_TITLE_VARIANTS_SQL),
 }
 
 
