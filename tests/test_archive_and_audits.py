@@ -95,3 +95,13 @@ def test_missing_days_are_named(spark):
                                    for d in (21, 24)])
     got = [(r.report_day, r.weekday) for r in audit.missing_report_days(trades).collect()]
     assert sorted(got) == [(dt.date(2024, 6, 22), "Saturday"), (dt.date(2024, 6, 23), "Sunday")]
+
+
+def test_role_titles_written_several_ways(spark):
+    filed = utc(2024, 6, 25, 9, 0)
+    trades = stored_trades(spark, [("AAA", "Director", "Buy", 1, filed),
+                                   ("BBB", "director ", "Buy", 1, filed),
+                                   ("CCC", "Director", "Sale", 1, filed),
+                                   ("DDD", "CEO", "Buy", 1, filed)])
+    [row] = audit.role_title_variants(trades).collect()
+    assert (row.title, row.variants, row.rows) == ("director", ["Director", "director "], 3)
