@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import html_wrappers, sentencepiece_codec
+from . import byte_shards, html_wrappers, sentencepiece_codec, url_filters
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,3 +39,29 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_wrappers.extract_main_text(pages).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+# Sites whose pages are let in or kept out whatever their words.
+SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's url."""
+    rules = [url_filters.site_rule(verdict, site) for verdict, site in SITE_RULES]
+    rules += [url_filters.host_word_rule(word) for word in url_filters.UNWANTED_HOST_WORDS]
+    return (url_filters.judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules)
+            .select("page_id", "host", "path", "rule", "verdict"))
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """Deal all documents into shards of nearly equal bytes: the UTF-8 text and 8 bytes of framing each.
+
+    Rows follow the checksum of their text, which mixes sources evenly over the
+    shards and keeps copies of a text together.
+    """
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(F.coalesce("text", F.lit(""))) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    dealt = byte_shards.byte_shards(docs, F.col("size"), F.col("text_crc32"), ["doc_id"], shards)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
