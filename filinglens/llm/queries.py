@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_shards, html_wrappers, sentencepiece_codec, url_filters
+from . import benchmark_leaks, byte_shards, html_wrappers, sentencepiece_codec, simhash_groups, url_filters
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -65,3 +65,18 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     dealt = byte_shards.byte_shards(docs, F.col("size"), F.col("text_crc32"), ["doc_id"], shards)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    grouped = simhash_groups.group_documents(read(spark, data_dir, "documents"), shingle_words=3, radius=3)
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in how many items."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = benchmark_leaks.find_leaks(docs, read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "leaks.n_words", "leaks.n_hit", F.size("leaks.items").cast("long").alias("n_items"),
+        sha256(F.array_join("leaks.items", ",")).alias("items_sha256"), (F.col("leaks.n_hit") > 0).alias("contaminated"))
