@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import benchmark_leaks, byte_shards, html_wrappers, sentencepiece_codec, simhash_groups, url_filters
+from ..session import scratch_path
+from . import (
+    benchmark_leaks,
+    byte_shards,
+    html_wrappers,
+    sentencepiece_codec,
+    simhash_groups,
+    url_filters,
+    web_archives,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -80,3 +89,11 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "leaks.n_words", "leaks.n_hit", F.size("leaks.items").cast("long").alias("n_items"),
         sha256(F.array_join("leaks.items", ",")).alias("items_sha256"), (F.col("leaks.n_hit") > 0).alias("contaminated"))
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives in the cluster's shared folder, and list the records read back from them."""
+    path = scratch_path(spark, "page-archives")
+    web_archives.write_archives(read(spark, data_dir, "pages"), path)
+    return (web_archives.read_archives(spark, path, payloads=False).filter("gap is null")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
