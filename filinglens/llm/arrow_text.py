@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,3 +35,17 @@ def ragged_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
+
+
+def word_codes(texts: pa.Array | list[str | None],
+               words_of: Callable[[str], list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words of some texts, the place of each word of the texts among them, and the words per text."""
+    words: list[str] = []
+    sizes = np.zeros(len(texts), np.int64)
+    for i, text in enumerate(texts.to_pylist() if isinstance(texts, pa.Array) else texts):
+        if text:
+            found = words_of(text)
+            sizes[i] = len(found)
+            words += found
+    codes = dict(zip(dict.fromkeys(words), count(), strict=False))
+    return list(codes), np.fromiter(map(codes.__getitem__, words), np.int64, len(words)), sizes

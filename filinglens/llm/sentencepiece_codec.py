@@ -17,14 +17,13 @@ import heapq
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .arrow_text import map_slices, ragged_positions
+from .arrow_text import map_slices, ragged_positions, word_codes
 
 SPACE = "▁"
 NO_RANK = np.int32(2**31 - 1)
@@ -208,17 +207,8 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Lists of ids of a string column; null and empty texts give empty lists."""
-        words: list[str] = []
-        per_text = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts.to_pylist()):
-            if text:
-                parts = _words(text.replace(SPACE, " "))
-                per_text[i] = len(parts)
-                words += parts
-        codes = dict(zip(dict.fromkeys(words), count(), strict=False))
-        index = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-        del words
-        ids, counts = self.encode_words([SPACE + word.replace(" ", SPACE) for word in codes])
+        words, index, per_text = word_codes(texts, _words)
+        ids, counts = self.encode_words([SPACE + word.replace(" ", SPACE) for word in words])
         starts = np.cumsum(counts) - counts
         values = ids[ragged_positions(starts[index], counts[index])] if len(index) else ids
         ends = np.append(0, np.cumsum(counts[index]))[np.append(0, np.cumsum(per_text))]
@@ -253,8 +243,9 @@ class PieceModel:
 def _words(text: str) -> list[str]:
     """The words of a text, each without the one space before it that every word has.
 
-    Further spaces stay with the word they precede, since space marks merge with each other.
+    Space marks of the text itself count as spaces. Further spaces stay with the word they precede, since space marks merge with each other.
     """
+    text = text.replace(SPACE, " ")
     if "  " in text or text[0] == " " or text[-1] == " ":
         return [word[1:] for word in SPACED_WORD.findall(" " + text)]
     return text.split(" ")
