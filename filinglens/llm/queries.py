@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from . import (
     benchmark_leaks,
     byte_shards,
     html_wrappers,
+    language_id,
     sentencepiece_codec,
     simhash_groups,
+    tokeniser_quality,
+    toxicity,
     url_filters,
     web_archives,
 )
@@ -97,3 +100,48 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     web_archives.write_archives(read(spark, data_dir, "pages"), path)
     return (web_archives.read_archives(spark, path, payloads=False).filter("gap is null")
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def checksum_part(doc_id: str, parts: int) -> Column:
+    """A fixed part of the documents, by the checksum of the id as text."""
+    return F.crc32(F.col(doc_id).cast("string")) % parts
+
+
+def fit_document_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the labels of four fifths of the documents; the rest is held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text").filter(checksum_part("doc_id", 5) != 0)
+    labels = read(spark, data_dir, "labels").filter((checksum_part("doc_id", 5) != 0) & F.col("toxic").isNotNull())
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    toxic = docs.join(labels.filter("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    return toxicity.fit_toxicity(toxic, docs, prior)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, with the fifth that the model never saw a label of marked."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, fit_document_toxicity(spark, data_dir), into="score")
+    return scored.select("doc_id", (checksum_part("doc_id", 5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of every document, and whether its text is fit for training."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    checkpoint_root(spark)
+    measured = tokeniser_quality.measure_texts_of(docs, piece_model()).drop("text").checkpoint()
+    return tokeniser_quality.judge_measured(measured).select(
+        "doc_id", *[f"measures.{name}" for name in tokeniser_quality.COUNTS], "base_failed", "kept",
+        *[f"measures.{name}" for name in tokeniser_quality.MEASURES])
+
+
+def fit_document_languages(docs: DataFrame) -> language_id.LanguageModel:
+    """Learn languages from three quarters of the documents; the rest is held out."""
+    return language_id.fit_languages(docs.filter(checksum_part("doc_id", 4) != 2))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, with the quarter that the model never saw marked."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    judged = language_id.identify_language(docs.select("doc_id", "text"), fit_document_languages(docs))
+    return judged.select("doc_id", (checksum_part("doc_id", 4) == 2).alias("held_out"),
+                         F.col("language.lang").alias("lang_pred"), "language.score")

@@ -42,6 +42,7 @@ class PieceModel:
         size = processor.get_piece_size()
         names = [processor.id_to_piece(i) for i in range(size)]
         self.byte_ids = np.zeros(256, np.int32)
+        self.is_byte = np.array([processor.is_byte(i) for i in range(size)])
         pieces: dict[str, int] = {}
         surfaces: list[bytes] = []
         for i, name in enumerate(names):
@@ -265,7 +266,8 @@ def _replace_broken(octets: bytes) -> str:
 
 
 @lru_cache(maxsize=2)
-def _model(model_proto: bytes) -> PieceModel:
+def piece_tables(model_proto: bytes) -> PieceModel:
+    """The tables of a model, built once in each Python process."""
     return PieceModel(model_proto)
 
 
@@ -279,7 +281,7 @@ def encode_column(model, text: Column | str) -> Column:
     """Array of piece ids of a text column; null and empty texts give an empty array."""
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = _model(model.value)
+        tables = piece_tables(model.value)
         for texts in batches:
             yield map_slices(texts, tables.encode, pa.list_(pa.int32()))
     return encode(text)
@@ -289,7 +291,7 @@ def decode_column(model, ids: Column | str) -> Column:
     """Text of an id array column; a null or empty array gives the empty text."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = _model(model.value)
+        tables = piece_tables(model.value)
         for lists in batches:
             parts = [tables.decode(lists.slice(i, 256)) for i in range(0, len(lists), 256)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
