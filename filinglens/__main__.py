@@ -1,11 +1,13 @@
 """Command line: the jobs a scheduler runs.
 
     python -m filinglens daily-run --pages P --history H --marker M --digest D --as-of 2025-03-06
+    python -m filinglens digest --history H --digest D --as-of 2025-03-06
     python -m filinglens backfill --pages P --history H --marker M --digest D
     python -m filinglens stream --source 'landing/*' --root R
     python -m filinglens load-archive --rows S --history H --quarantine Q
 
-Each prints one JSON line describing what it did. The Spark master and all
+Each prints one JSON line describing what it did. The exit code is 1 if the
+daily run refused its batch, else 0. The Spark master and all
 other settings come from spark-submit or the environment.
 """
 
@@ -34,6 +36,12 @@ def _parser() -> argparse.ArgumentParser:
     daily = sub.add_parser("daily-run", help="ingest, store and report one run date")
     store_args(daily)
     daily.add_argument("--as-of", required=True, help="run date, YYYY-MM-DD")
+    digest = sub.add_parser("digest", help="write a run date's messages from the stored history")
+    digest.add_argument("--history", required=True)
+    digest.add_argument("--digest", required=True)
+    digest.add_argument("--base", default=messages.DEFAULT_BASE, help="site root of links")
+    digest.add_argument("--label", default=messages.DEFAULT_LABEL, help="screener link text")
+    digest.add_argument("--as-of", required=True, help="run date, YYYY-MM-DD")
     store_args(sub.add_parser("backfill", help="the daily job for every run date"))
 
     stream = sub.add_parser("stream", help="process newly landed pages, then stop")
@@ -56,11 +64,16 @@ def main(argv: list[str] | None = None) -> int:
     from filinglens.sources.pages import read_feed_pages
     from filinglens.streaming.page_stream import StreamPaths, run_page_stream
 
+    refused = False
     if args.command == "daily-run":
         result = load.daily_run(spark, read_feed_pages(spark, args.pages), args.history,
                                 args.marker, args.digest, args.as_of, args.base, args.label)
         report = {"as_of": str(result.outcome.as_of), "status": result.outcome.status,
                   "rows": result.outcome.rows, "marker": str(result.outcome.marker)}
+        refused = result.outcome.refused
+    elif args.command == "digest":
+        load.publish_digest(spark, args.history, args.digest, args.as_of, args.base, args.label)
+        report = {"as_of": args.as_of}
     elif args.command == "backfill":
         result = load.backfill(spark, read_feed_pages(spark, args.pages), args.history,
                                args.marker, args.digest, args.base, args.label)
@@ -77,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
         counts = result.decisions.groupBy("status").count().collect()
         report = {"run_dates": {r["status"]: r["count"] for r in counts}}
     print(json.dumps({"command": args.command, **report}))
-    return 0
+    return int(refused)
 
 
 if __name__ == "__main__":

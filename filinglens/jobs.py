@@ -30,7 +30,7 @@ from filinglens.functions.parsing import (
     parse_grouped_int,
     parse_trade_date as trade_date_of,
 )
-from filinglens.operators import audit, convert, messages, reports
+from filinglens.operators import audit, convert, messages, reports, signals
 from filinglens.operators.extract import extract_table_rows as extract_rows_of
 from filinglens.plans import archive, ingest as ingest_plan, load
 from filinglens.session import ensure_utc, scratch_path
@@ -72,12 +72,8 @@ def report_as_of(spark: SparkSession, data_dir: str) -> dt.date:
 
 
 def latest_run_date(spark: SparkSession, data_dir: str) -> dt.date:
-    """The latest fetch date with a buy page and a sale page (else the latest fetch date).
-
-    Reads the url and fetched_at columns only; whether those pages landed
-    with content is the ingest's own concern.
-    """
-    pages = feed_pages(spark, data_dir).select("url", "fetched_at")
+    """The latest date on which a buy page and a sale page were fetched successfully (else the latest date)."""
+    pages = feed_pages(spark, data_dir).where(F.col("html").isNotNull()).select("url", "fetched_at")
     dated = pages.select(F.to_date("fetched_at").alias("as_of"),
                          page_source.feed_of(F.col("url")).alias("feed"))
     day = (dated.where(F.col("feed").isNotNull()).groupBy("as_of")
@@ -164,6 +160,10 @@ def load_scraped_archive(spark, data_dir):
     return result.stored
 
 
+def archive_quarantine(spark, data_dir):
+    return archive.archive_quarantine(scraped(spark, data_dir))
+
+
 # ---------------------------------------------------------------- landed pages
 def scan_feed_pages(spark, data_dir):
     return page_source.scan_feed_pages(feed_pages(spark, data_dir))
@@ -201,12 +201,6 @@ def read_load_marker(spark, data_dir):
                                     latest_run_date(spark, data_dir))
 
 
-def advance_load_marker(spark, data_dir):
-    as_of = latest_run_date(spark, data_dir)
-    marker = history.stored_marker(spark, marker_path(data_dir))
-    return load.advance_load_marker(feed_pages(spark, data_dir), marker, as_of)
-
-
 def union_feeds(spark, data_dir):
     return ingest_plan.feed_rows(feed_pages(spark, data_dir))
 
@@ -255,7 +249,7 @@ def filter_report_day(spark, data_dir):
 
 def filter_side(spark, data_dir):
     day = reports.filter_report_day(trades(spark, data_dir), report_as_of(spark, data_dir))
-    return reports.filter_side(day, reports.BUY).unionByName(reports.filter_side(day, reports.SALE))
+    return day.where(F.col("transaction_type").isin(reports.BUY, reports.SALE))
 
 
 def buy_tickers(spark, data_dir):
@@ -346,5 +340,9 @@ def missing_report_days(spark, data_dir):
     return audit.missing_report_days(trades(spark, data_dir))
 
 
+def cluster_buys(spark, data_dir):
+    return signals.cluster_buys(trades(spark, data_dir))
+
+
 def approx_daily_ticker_counts(spark, data_dir):
     return reports.approx_side_ticker_counts(trades(spark, data_dir))

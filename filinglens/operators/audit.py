@@ -77,9 +77,7 @@ def ingest_reconciliation(raw: DataFrame) -> DataFrame:
     rows = classify_rows(raw, keep_header=True)
     skipped = F.col("row_idx") == 0
     accepted = ~skipped & F.col("reject_reason").isNull()
-    return (rows.groupBy("page_id").agg(
-        F.max("feed").alias("feed"),
-        F.max("as_of").alias("as_of"),
+    return (rows.groupBy("page_id", "feed", "as_of").agg(
         F.count(F.lit(1)).alias("listed_rows"),
         F.sum(_flag(skipped)).cast("bigint").alias("skipped"),
         F.sum(_flag(accepted)).cast("bigint").alias("accepted"),

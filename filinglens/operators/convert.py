@@ -24,8 +24,6 @@ from filinglens.functions.parsing import (
 from filinglens.functions.times import utc_midnight
 
 ROW_KEYS = ["page_id", "row_idx", "feed", "as_of"]
-# Reasons of a rejected row, in the order the conversions are tried.
-REJECT_REASONS = ["date", "secDate", "cost", "shares", "value", "sharesTotal"]
 
 
 def typed_columns(corrected: bool = False) -> dict[str, Column]:

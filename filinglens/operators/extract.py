@@ -26,11 +26,11 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     """Give the parser at least one task per core.
 
     A large archive is scanned in many splits and passes through unchanged.
-    A handful of big pages (one file, one row group) would otherwise be
-    parsed by a single task, so they are dealt out round-robin first.
+    Pages of a few files would otherwise be parsed by as many tasks, so they
+    are dealt out round-robin first. Only the file names are looked at.
     """
     target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < target:
+    if len(pages.inputFiles()) < target:
         return pages.repartition(target)
     return pages
 
@@ -38,9 +38,9 @@ def spread_pages(pages: DataFrame) -> DataFrame:
 def extract_rows(pages: DataFrame) -> DataFrame:
     """Raw listing rows of pages that already carry ``feed`` and ``as_of``."""
     pages = pages.select("page_id", "feed", F.col("as_of").cast("date").alias("as_of"), "html")
-    return spread_pages(pages).mapInArrow(html_rows.rows_of_pages, RAW_ROWS_DDL)
+    return pages.mapInArrow(html_rows.rows_of_pages, RAW_ROWS_DDL)
 
 
 def extract_table_rows(pages: DataFrame) -> DataFrame:
     """Raw rows of every landed buy and sale page; a redelivered page is cut each time."""
-    return extract_rows(feed_listings(pages))
+    return extract_rows(spread_pages(feed_listings(pages)))

@@ -15,7 +15,10 @@ Matched rows are the ``<tr>`` children of a ``<tbody>`` child of a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -33,6 +36,31 @@ SECTIONS = frozenset({"thead", "tbody", "tfoot"})
 CELLS = frozenset({"td", "th"})
 # ASCII white space that separates tokens of a class attribute.
 CLASS_SEPARATORS = "\t\n\x0c\r "
+TAG_NAME = re.compile(r"<[^\s/>]*")
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>"']*))?""")
+REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+;?)=?")
+
+
+def _decode_reference(found: re.Match) -> str:
+    """One character reference of an attribute value.
+
+    A name without a semicolon stands for itself where '=' or a letter or
+    digit follows, so that query strings such as ?a=1&copy=2 stay whole.
+    """
+    text = found[0]
+    name = text.rstrip("=")
+    if name.startswith("&#") or (name[1:] in html5 and (name.endswith(";") or name == text)):
+        return unescape(name) + text[len(name):]
+    return text
+
+
+def attribute(tag_text: str, name: str) -> str:
+    """Value of a start tag's first attribute of that name, decoded; '' without one."""
+    for found in ATTRIBUTE.finditer(tag_text, TAG_NAME.match(tag_text).end()):
+        if found[1].lower() == name:
+            value = found[2] or ""
+            return REFERENCE.sub(_decode_reference, value[1:-1] if value[:1] in ("'", '"') else value)
+    return ""
 
 
 class _Cell:
@@ -46,13 +74,14 @@ class _Cell:
 
 
 class _Table:
-    __slots__ = ("listing", "section", "row", "cell")
+    __slots__ = ("listing", "section", "row", "cell", "place")
 
     def __init__(self, listing: bool):
         self.listing = listing
         self.section: str | None = None
         self.row: list[_Cell] | None = None
         self.cell: _Cell | None = None
+        self.place = 0  # of the open row among the page's matched rows
 
 
 class ListingRowParser(HTMLParser):
@@ -73,7 +102,7 @@ class ListingRowParser(HTMLParser):
         self._close_cell(table)
         if table.row is not None:
             if table.listing and table.section == "tbody":
-                self.rows.append(self._row_values(table.row))
+                self.rows[table.place] = self._row_values(table.row)
             table.row = None
 
     def _close_table(self) -> None:
@@ -85,6 +114,10 @@ class ListingRowParser(HTMLParser):
         if table.section is None:
             table.section = "tbody"
         table.row = []
+        if table.listing and table.section == "tbody":
+            # A listing inside one of this row's cells comes after the row.
+            table.place = len(self.rows)
+            self.rows.append(([], ""))
 
     @staticmethod
     def _row_values(row: list[_Cell]) -> tuple[list[str], str]:
@@ -98,7 +131,7 @@ class ListingRowParser(HTMLParser):
         link_cell = row[LINK_CELL - 1] if len(row) >= LINK_CELL else None
         href = ""
         if link_cell is not None and link_cell.tag == "td" and link_cell.href:
-            href = link_cell.href
+            href = link_cell.href.strip(WHITE_SPACE)
         return cells, href
 
     # ------------------------------------------------------------ tokens
@@ -107,7 +140,7 @@ class ListingRowParser(HTMLParser):
         if tag == "table":
             if table is not None and table.cell is None:
                 self._close_table()
-            classes = (dict(attrs).get("class") or "")
+            classes = attribute(self.get_starttag_text(), "class")
             for sep in CLASS_SEPARATORS:
                 classes = classes.replace(sep, " ")
             self.tables.append(_Table(LISTING_CLASS in classes.split(" ")))
@@ -117,7 +150,7 @@ class ListingRowParser(HTMLParser):
         if table.cell is not None and tag not in SECTIONS and tag not in CELLS and tag != "tr":
             cell = table.cell
             if tag == "a" and not cell.open_elements and cell.href is None:
-                cell.href = dict(attrs).get("href") or ""
+                cell.href = attribute(self.get_starttag_text(), "href")
             if tag not in VOID_ELEMENTS:
                 cell.open_elements.append(tag)
             return

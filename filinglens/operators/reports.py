@@ -183,18 +183,6 @@ def ticker_days_of(totals: DataFrame) -> DataFrame:
                  F.max(F.col("transaction_type") == SALE).alias("has_sale")))
 
 
-def net_values_of(ticker_days: DataFrame) -> DataFrame:
-    """net_values from per-day ticker figures."""
-    return (ticker_days.where(F.col("has_buy") | F.col("has_sale"))
-            .select("report_day", "ticker", "total_value"))
-
-
-def side_tickers_of(ticker_days: DataFrame, side: str) -> DataFrame:
-    """Distinct (report_day, ticker) of one side from per-day ticker figures."""
-    flag = "has_buy" if side == BUY else "has_sale"
-    return ticker_days.where(F.col(flag)).select("report_day", "ticker")
-
-
 # ---------------------------------------------------------------- tickers
 def side_tickers(trades: DataFrame) -> DataFrame:
     """Distinct (day, side, ticker) for buys and sales."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from filinglens import schema
 from filinglens.operators.convert import accepted_rows, classify_rows, filter_last_day
 from filinglens.operators.extract import extract_rows
-from filinglens.sizing import broadcast_if_small
+from filinglens.sizing import per_run_date
 from filinglens.sources.pages import (
     chosen_page_html,
     complete_run_dates,
@@ -64,12 +64,11 @@ class Ingested:
 def snapshot_keys(pages: DataFrame) -> DataFrame:
     """Chosen buy and sale page (page_id, as_of, feed) of every run date having both feeds.
 
-    At most two rows per run date: materialised once, size-checked and
-    marked for broadcast.
+    At most two rows per run date: materialised once and marked for broadcast.
     """
     chosen = scan_feed_pages(pages)
     complete = chosen.join(complete_run_dates(chosen), "as_of", "left_semi")
-    return broadcast_if_small(complete.select("page_id", "as_of", "feed"))
+    return per_run_date(complete.select("page_id", "as_of", "feed"))
 
 
 def ingest(pages: DataFrame, as_of=None, corrected: bool = False) -> Ingested:
@@ -100,10 +99,11 @@ def feed_rows(pages: DataFrame, as_of=None) -> DataFrame:
     if as_of is not None:
         pages = fetched_on(pages, as_of)
     keys = snapshot_keys(pages)
-    raw = extract_rows(chosen_page_html(pages, keys))
-    return union_feeds(raw.where(F.col("feed") == "buy"), raw.where(F.col("feed") == "sale"))
+    return union_feeds(*[extract_rows(chosen_page_html(pages, keys.where(F.col("feed") == feed)))
+                         for feed in ("buy", "sale")])
 
 
 def ingest_last_day(pages: DataFrame, as_of, corrected: bool = False) -> DataFrame:
-    """The eleven trade columns of the run date's batch."""
-    return ingest(pages, as_of, corrected).trades
+    """The eleven trade columns of the run date's batch, the buy page's rows first, as listed."""
+    batch = ingest(pages, as_of, corrected).batch
+    return batch.orderBy("feed", "page_id", "row_idx").select(*schema.TRADE_COLUMNS)

@@ -19,6 +19,7 @@ date stored a batch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ from filinglens.functions.times import as_date
 from filinglens.operators.reports import report_day_of
 from filinglens.plans.ingest import ingest
 from filinglens.session import checkpoint_root, ensure_utc
-from filinglens.sizing import broadcast_if_small
+from filinglens.sizing import per_run_date
 from filinglens.sources.history import (
     NEW_INSTALL_LAG_DAYS,
     history_or_empty,
@@ -99,20 +100,13 @@ def guard_already_loaded(pages: DataFrame, marker: dt.date | None) -> DataFrame:
             .withColumn("refused", F.col("matching_rows") > 0))
 
 
-def advance_load_marker(pages: DataFrame, marker: dt.date | None, as_of) -> DataFrame:
-    """The marker after a load attempt on ``as_of`` (id, updated_at), without writing it."""
-    spark = pages.sparkSession
-    as_of = as_date(as_of)
-    current = marker if marker is not None else as_of - dt.timedelta(days=NEW_INSTALL_LAG_DAYS)
-    checks = batch_checks(ingest(pages, as_of).trades, current)
-    stores = checks["rows"] > 0 and checks["matching"] == 0 and checks["violating"] == 0
-    day = report_day_of(as_of) if stores else current
-    return spark.createDataFrame([(1, day)], schema.LOAD_MARKER)
-
-
 def load_batch(spark: SparkSession, batch: DataFrame, history_path: str,
-               marker_path: str, as_of, replace_day: bool) -> LoadOutcome:
-    """Check and store one run date's batch; advance the marker after the data commit."""
+               marker_path: str, as_of, replace_day: bool,
+               publish: Callable[[], None] | None = None) -> LoadOutcome:
+    """Check and store one run date's batch, publish what follows from it, then advance the marker.
+
+    A run that stops before its last step leaves the marker, so it can be repeated whole.
+    """
     ensure_utc(spark)
     checkpoint_root(spark)
     as_of = as_date(as_of)
@@ -126,6 +120,8 @@ def load_batch(spark: SparkSession, batch: DataFrame, history_path: str,
     if checks["violating"] > 0:
         return LoadOutcome(as_of, REFUSED_CONSTRAINT, checks["rows"], marker)
     write_history(with_ids(batch), history_path, mode="overwrite" if replace_day else "append")
+    if publish:
+        publish()
     write_load_marker(spark, marker_path, report_day_of(as_of))
     return LoadOutcome(as_of, STORED, checks["rows"], report_day_of(as_of))
 
@@ -166,18 +162,28 @@ class RunResult:
     digest: DataFrame  # the run's digest rows as written (empty when refused)
 
 
+def publish_digest(spark: SparkSession, history_path: str, digest_path: str, as_of,
+                   base: str = messages.DEFAULT_BASE, label: str = messages.DEFAULT_LABEL) -> None:
+    """Write the messages of a run date from the stored history, without loading anything."""
+    write_digest(messages.daily_digest(history_or_empty(spark, history_path), as_of, base, label), digest_path)
+
+
 def daily_run(spark: SparkSession, pages: DataFrame, history_path: str, marker_path: str,
               digest_path: str, as_of, base: str = messages.DEFAULT_BASE,
               label: str = messages.DEFAULT_LABEL) -> RunResult:
-    """Ingest yesterday's filings, replace that day in the history, advance the marker,
-    and write the day's digest. A refused batch writes nothing and yields no digest."""
+    """Ingest yesterday's filings, replace that day in the history, write the day's digest,
+    and advance the marker last. A refused batch writes nothing and yields no digest."""
     as_of = as_date(as_of)
+
+    def publish() -> None:
+        publish_digest(spark, history_path, digest_path, as_of, base, label)
+
     outcome = load_batch(spark, ingest(pages, as_of).trades, history_path, marker_path,
-                         as_of, replace_day=True)
+                         as_of, replace_day=True, publish=publish)
     if outcome.refused:
         return RunResult(outcome, spark.createDataFrame([], schema.DIGEST))
-    digest = messages.daily_digest(history_or_empty(spark, history_path), as_of, base, label)
-    write_digest(digest, digest_path)
+    if outcome.status == EMPTY:
+        publish()
     day = report_day_of(as_of)
     return RunResult(outcome, read_digest(spark, digest_path)
                      .where(F.col("report_day") == F.lit(day)))
@@ -222,8 +228,8 @@ def backfill(spark: SparkSession, pages: DataFrame, history_path: str, marker_pa
              label: str = messages.DEFAULT_LABEL) -> BackfillResult:
     """The daily job for every run date of the archive, oldest first, as one backfill.
 
-    Writes the stored days (dynamic partition overwrite), then the final
-    marker, then the digest of every run date that was not refused.
+    Writes the stored days (dynamic partition overwrite), then the digest of
+    every run date that was not refused, then the final marker.
     """
     ensure_utc(spark)
     checkpoint_root(spark)
@@ -232,19 +238,19 @@ def backfill(spark: SparkSession, pages: DataFrame, history_path: str, marker_pa
     batch = (ingest(pages).batch.select("as_of", *schema.TRADE_COLUMNS)
              .checkpoint(eager=True))
     statuses = backfill_statuses(run_dates, batch, marker).checkpoint(eager=True)
-    stored_dates = broadcast_if_small(statuses.where(F.col("status") == STORED).select("as_of"))
+    stored_dates = per_run_date(statuses.where(F.col("status") == STORED).select("as_of"))
     stored = batch.join(stored_dates, "as_of", "left_semi").drop("as_of")
     write_history(with_ids(stored), history_path, mode="overwrite")
     last = statuses.where(F.col("status") == STORED).agg(F.max("as_of")).first()[0]
-    if last is not None:
-        marker = report_day_of(last)
-        write_load_marker(spark, marker_path, marker)
-    days = broadcast_if_small(
+    days = per_run_date(
         statuses.where(F.col("status").isin(STORED, EMPTY))
         .select(F.date_sub("as_of", 1).alias("report_day")))
     trades = history_or_empty(spark, history_path).join(
         days.withColumnRenamed("report_day", "notification_day"), "notification_day",
         "left_semi")
     write_digest(messages.digest_for_days(trades, days, base, label), digest_path)
+    if last is not None:
+        marker = report_day_of(last)
+        write_load_marker(spark, marker_path, marker)
     digest = read_digest(spark, digest_path).join(days, "report_day", "left_semi")
     return BackfillResult(statuses, digest, marker)

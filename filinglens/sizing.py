@@ -1,4 +1,4 @@
-"""Size checks before broadcasting a join side."""
+"""Small tables that are joined by broadcast."""
 
 from __future__ import annotations
 
@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from filinglens.session import checkpoint_root
 
-# Rows a broadcast side may hold. Sides passed here are per-day or per-page
-# key lists (a few columns), so this stays far below executor memory.
-MAX_BROADCAST_ROWS = 1_000_000
 
+def per_run_date(df: DataFrame) -> DataFrame:
+    """Compute a table of at most a few rows per calendar day once, and mark it for broadcast.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df`` once and mark it for broadcast if it has at most ``max_rows`` rows.
-
-    The side is checkpointed to the shared checkpoint folder, so it is
-    computed once for both the count and the join. A larger side is
-    returned unmarked and the join falls back to a shuffle join.
+    The calendar bounds its size whatever the history holds: a century of run
+    dates has 36,525 days.
     """
     checkpoint_root(df.sparkSession)
-    side = df.checkpoint(eager=True)
-    rows = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if rows <= max_rows else side
+    return F.broadcast(df.checkpoint(eager=True))

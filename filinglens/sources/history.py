@@ -3,8 +3,8 @@
 The history is a Parquet table partitioned by ``notification_day`` (the UTC
 filing day). Loads write whole day partitions with dynamic partition
 overwrite, so a rerun replaces a day instead of duplicating it. The marker is
-a one-row table (id 1, updated_at) naming the last loaded filing day; it is
-written only after the data it describes has been committed.
+a table of rows (id 1, updated_at), the last written of which names the last
+loaded filing day; it is written only after the data it describes has been committed.
 """
 
 from __future__ import annotations
@@ -43,17 +43,25 @@ def check_schema(found, expected) -> None:
 def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
     """The stored history with its fixed thirteen columns, after checking the files' schema.
 
-    Only the Parquet footers are read for the check; a missing or retyped
-    column fails the read before any row is returned. Extra columns are not
-    returned.
+    A missing or retyped column in any file fails the read before a row is
+    returned. No stored column is ever null, so a file that lacks one shows as
+    nulls; the search for nulls is answered from the statistics in the files'
+    footers, which Spark's tasks read. Extra columns are not returned.
     """
     check_schema(spark.read.parquet(path).schema, schema.STORED_TRADES)
-    return spark.read.schema(schema.STORED_TRADES).parquet(path)
+    trades = spark.read.schema(schema.STORED_TRADES).parquet(path)
+    if len(trades.inputFiles()) > 1:
+        lacking = trades.where(" or ".join(f"{name} is null" for name in schema.STORED_COLUMNS))
+        row = lacking.select("*", F.input_file_name().alias("file")).first()
+        if row:
+            columns = [name for name in schema.STORED_COLUMNS if row[name] is None]
+            raise SchemaMismatch(f"missing column {', '.join(columns)} in {row['file']}")
+    return trades
 
 
 def history_or_empty(spark: SparkSession, path: str) -> DataFrame:
     """The stored history, or an empty one with its schema when nothing was stored yet."""
-    if not path_exists(spark, path):
+    if not path_exists(spark, path) or not spark.read.schema(schema.STORED_TRADES).parquet(path).inputFiles():
         return spark.createDataFrame([], schema.STORED_TRADES)
     return scan_transactions(spark, path)
 
@@ -94,16 +102,21 @@ def read_load_marker(spark: SparkSession, path: str | None, as_of) -> DataFrame:
     default = F.date_sub(F.lit(as_of).cast("date"), NEW_INSTALL_LAG_DAYS)
     if path is None or not path_exists(spark, path):
         return spark.range(1).select(default.alias("updated_at"))
+    return latest_marker(spark, path).select(F.coalesce("updated_at", default).alias("updated_at"))
+
+
+def latest_marker(spark: SparkSession, path: str) -> DataFrame:
+    """One row, ``updated_at``: the day of the marker file written last; null without a row of id 1."""
     marker = spark.read.schema(schema.LOAD_MARKER).parquet(path).where(F.col("id") == 1)
-    return marker.agg(F.coalesce(F.max("updated_at"), default).alias("updated_at"))
+    return marker.agg(F.max_by("updated_at", F.struct("_metadata.file_modification_time", "updated_at"))
+                      .alias("updated_at"))
 
 
 def stored_marker(spark: SparkSession, path: str | None) -> dt.date | None:
     """The marker's day (row id 1), or None when there is no such row or table."""
     if path is None or not path_exists(spark, path):
         return None
-    marker = spark.read.schema(schema.LOAD_MARKER).parquet(path).where(F.col("id") == 1)
-    return marker.agg(F.max("updated_at")).first()[0]
+    return latest_marker(spark, path).first()[0]
 
 
 def marker_day(spark: SparkSession, path: str | None, as_of) -> dt.date:
@@ -114,11 +127,14 @@ def marker_day(spark: SparkSession, path: str | None, as_of) -> dt.date:
     return day
 
 
-
 def write_load_marker(spark: SparkSession, path: str, day: dt.date) -> None:
-    """Replace the one-row marker with (1, day)."""
+    """Make (1, day) the marker.
+
+    The row is added as a new file, and the latest file counts, so a crash at
+    any moment leaves either the old marker or the new one.
+    """
     (spark.createDataFrame([(1, day)], schema.LOAD_MARKER)
-     .coalesce(1).write.mode("overwrite").parquet(path))
+     .coalesce(1).write.mode("append").parquet(path))
 
 
 # ---------------------------------------------------------------- the same results in SQL

@@ -24,7 +24,8 @@ def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def feed_of(url: Column) -> Column:
     """'buy' for a tc=1 listing, 'sale' for tc=2, else null."""
-    tc = F.try_parse_url(url, F.lit("QUERY"), F.lit("tc"))
+    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
+    tc = F.regexp_extract(query, r"(?:^|&)tc=([^&]*)", 1)
     return F.when(tc == "1", F.lit(BUY_FEED)).when(tc == "2", F.lit(SALE_FEED))
 
 
@@ -71,7 +72,7 @@ def chosen_page_html(pages: DataFrame, keys: DataFrame) -> DataFrame:
     """The chosen pages with their html and run date, one row per chosen page.
 
     ``keys`` (page_id, as_of, feed) has at most two rows per run date and
-    comes size-checked and marked for broadcast, so the pages table is
+    comes marked for broadcast, so the pages table is
     filtered where it is scanned. Redelivered copies of a page collapse in
     each task before the shuffle (a page delivered a million times still
     crosses the network about once per task), and the distinct pages are then
@@ -130,5 +131,5 @@ FROM (SELECT {RUN_DATE_SQL} AS as_of,
 
 # The latest fetch date having a buy page and a sale page.
 LATEST_RUN_DATE_SQL = f"""(SELECT max(as_of) FROM (
-  SELECT {RUN_DATE_SQL} AS as_of FROM feed_pages WHERE {FEED_SQL} IS NOT NULL
+  SELECT {RUN_DATE_SQL} AS as_of FROM feed_pages WHERE {FEED_SQL} IS NOT NULL AND html IS NOT NULL
   GROUP BY 1 HAVING count(DISTINCT {FEED_SQL}) = 2) c)"""

@@ -3,12 +3,11 @@
 Landed pages are read with the file stream source; the stream's checkpoint
 records which files were processed, so a restart reads only new pages. A
 run date's two feeds and its later snapshots may land in different
-micro-batches, so a batch is only used to find the run dates it touches:
-each batch's pages are appended to a landing table (one folder per batch
-id, rewritten whole if a failed batch is replayed), then every touched run
-date is recomputed from all of its landed pages and its stored rows and
+micro-batches, so a batch only tells which run dates it touches: each of them
+is recomputed from all of its pages in the source, and its stored rows and
 digest are replaced. The result therefore does not depend on how pages were
-split into batches, and a replayed batch rewrites the same output.
+split into batches, and a replayed batch rewrites the same output. The source
+must keep the pages of a run date for as long as new ones may arrive for it.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from filinglens.operators import messages
 from filinglens.plans.ingest import ingest
 from filinglens.plans.load import write_digest
 from filinglens.session import checkpoint_root, ensure_utc, path_exists
+from filinglens.sources.pages import read_feed_pages
 
 STORE_COLUMNS = ["as_of", *schema.TRADE_COLUMNS]
 STORE_SCHEMA = T.StructType([T.StructField("as_of", T.DateType()), *schema.TRADE_FIELDS])
@@ -32,37 +32,28 @@ STORE_SCHEMA = T.StructType([T.StructField("as_of", T.DateType()), *schema.TRADE
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Folders of one stream: its checkpoint, landed pages, stored trades and digest."""
+    """Folders of one stream: its checkpoint, stored trades and digest."""
 
     checkpoint: str
-    landing: str
     store: str
     digest: str
 
     @classmethod
     def under(cls, root: str) -> "StreamPaths":
-        return cls(f"{root}/checkpoint", f"{root}/landing", f"{root}/store", f"{root}/digest")
+        return cls(f"{root}/checkpoint", f"{root}/store", f"{root}/digest")
 
 
-def process_batch(paths: StreamPaths, base: str, label: str, pages: DataFrame,
+def process_batch(source: str, paths: StreamPaths, base: str, label: str, pages: DataFrame,
                   batch_id: int) -> None:
-    """foreachBatch body: land the batch, recompute its run dates, replace their rows."""
+    """foreachBatch body: recompute the run dates the batch touches, and replace their rows."""
     spark = pages.sparkSession
     ensure_utc(spark)
     checkpoint_root(spark)
-    landed = pages.select(*schema.FEED_PAGES.fieldNames(),
-                          F.to_date("fetched_at").alias("as_of"))
-    (landed.write.mode("overwrite").partitionBy("as_of")
-     .parquet(f"{paths.landing}/batch_id={batch_id}"))
-    # The run dates a batch touches: a few per batch, one per landed day at most.
-    touched = [r["as_of"] for r in
-               spark.read.parquet(f"{paths.landing}/batch_id={batch_id}")
-               .select("as_of").distinct().collect()]
+    # A few run dates per batch, one per landed day at most.
+    touched = [r["as_of"] for r in pages.select(F.to_date("fetched_at").alias("as_of")).distinct().collect()]
     if not touched:
         return
-    all_landed = (spark.read.parquet(paths.landing)
-                  .where(F.col("as_of").isin(touched))
-                  .select(*schema.FEED_PAGES.fieldNames()))
+    all_landed = read_feed_pages(spark, source).where(F.to_date("fetched_at").isin(touched))
     batch = ingest(all_landed).batch.select(*STORE_COLUMNS).checkpoint(eager=True)
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").parquet(paths.store))
@@ -103,7 +94,7 @@ def run_page_stream(spark: SparkSession, source: str, paths: StreamPaths,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(source).writeStream
-             .foreachBatch(lambda df, batch_id: process_batch(paths, base, label, df, batch_id))
+             .foreachBatch(lambda df, batch_id: process_batch(source, paths, base, label, df, batch_id))
              .option("checkpointLocation", paths.checkpoint)
              .trigger(availableNow=True)
              .start())

@@ -17,6 +17,6 @@ def test_daily_run_then_a_refused_rerun(spark, capsys):
     assert main(args) == 0
     first = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert first["status"] == "stored" and first["rows"] > 0 and first["marker"] == "2025-03-05"
-    assert main(args) == 0
+    assert main(args) == 1
     second = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert second["status"] == "already_loaded"

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from filinglens import jobs
-from filinglens.operators import audit, convert, messages, reports
+from filinglens.operators import audit, convert, messages, reports, signals
 from filinglens.sources import history, pages
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -59,6 +59,7 @@ CASES = {
     "project_transactions": (jobs.project_transactions, convert.PROJECT_TRANSACTIONS_SQL),
     "filter_report_day": (jobs.filter_report_day, reports.FILTER_REPORT_DAY_SQL),
     "filter_side": (jobs.filter_side, reports.FILTER_SIDE_SQL),
+    "cluster_buys": (jobs.cluster_buys, signals.CLUSTER_BUYS_SQL),
     "role_title_variants": (jobs.role_title_variants, audit.ROLE_TITLE_VARIANTS_SQL),
 }
 
