@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,9 +40,9 @@ def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
-def word_features(word: str) -> list[str]:
-    """The word and its beginnings (marked with a hyphen)."""
-    return [word, *[word[:n] + "-" for n in BEGINNINGS if n <= len(word)]]
+def word_features(word: str, lengths: Iterable[int] = (0, *BEGINNINGS)) -> list[str]:
+    """The word (length 0) and its beginnings, which end in a hyphen."""
+    return [word[:n] + "-" if n else word for n in lengths if n <= len(word)]
 
 
 def feature_counts(texts: pa.Array | list[str | None],
@@ -60,18 +60,32 @@ def feature_counts(texts: pa.Array | list[str | None],
     return row, feature, np.log1p(100 * times / (sizes[row] + 20))
 
 
+def counts_by_portion(texts: list[str | None], features: dict[str, int], portion: int = 250) -> list[np.ndarray]:
+    """The same sparse rows for many texts, of which only a portion is split into words at a time."""
+    parts = []
+    for start in range(0, len(texts), portion):
+        row, feature, value = feature_counts(texts[start:start + portion], features)
+        parts.append((row + start, feature, value))
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+
 def pick_features(toxic: list[str | None], unlabelled: list[str | None], most: int) -> dict[str, int]:
     """Features whose share of toxic texts exceeds that of unlabelled ones most clearly."""
-    def texts_with(texts: list[str | None], among: dict[str, float] | None = None) -> Counter[str]:
+    def texts_with(words: list[set[str]], length: int) -> Counter[str]:
         seen: Counter[str] = Counter()
-        for text in texts:
-            found = {f for word in set(words_of(text or "")) for f in word_features(word)}
-            seen.update(found if among is None else found & among.keys())
+        for own in words:
+            seen.update({feature for word in own for feature in word_features(word, (length,))})
         return seen
 
     p, u = len(toxic), len(unlabelled)
-    common = {f: n / p for f, n in texts_with(toxic).items() if n >= 5}
-    usual = texts_with(unlabelled, common)
+    common: dict[str, float] = {}
+    words = [set(words_of(text or "")) for text in toxic]
+    for length in (0, *BEGINNINGS):  # one at a time: most features are rare and need not be held together
+        common |= {f: n / p for f, n in texts_with(words, length).items() if n >= 5}
+    del words
+    usual: Counter[str] = Counter()
+    for text in unlabelled:
+        usual.update({f for word in set(words_of(text or "")) for f in word_features(word)} & common.keys())
     excess = {f: (share - usual[f] / u) / (share / p + usual[f] / u / u) ** 0.5 for f, share in common.items()}
     best = sorted((f for f in excess if excess[f] > 3), key=lambda f: (-excess[f], f))[:most]
     return {f: i for i, f in enumerate(best)}
@@ -88,7 +102,7 @@ def fit_non_negative(toxic: list[str], unlabelled: list[str], prior: float, most
     if not toxic or not unlabelled:
         return ToxicityModel({}, np.array([np.log(prior / (1 - prior))]))
     features = pick_features(toxic, unlabelled, most_features)
-    sets = [(len(texts), *feature_counts(texts, features)) for texts in (toxic, unlabelled)]
+    sets = [(len(texts), *counts_by_portion(texts, features)) for texts in (toxic, unlabelled)]
     weights = np.zeros(len(features) + 1)
     weights[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
