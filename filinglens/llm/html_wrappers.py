@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import checkpoint_root
 from .columns import free_name
 from .page_tree import Node, parse_page
+from .small_tables import broadcast_if_few
 
 # Elements that hold no article text.
 ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "template", "button", "select", "dialog", "menu", "svg",
@@ -39,8 +39,6 @@ CONTENT_TAGS = {"article", "main"}
 NAME_WORD = re.compile(r"[a-z]+")
 # Pages of one host that are laid over each other at once; larger hosts are dealt into several such groups.
 GROUP_PAGES = 400
-# A broadcast of so many host names and numbers is about ten megabytes.
-BROADCAST_HOSTS = 100_000
 # A text belongs to the layout if it fills its slot on this share of the pages, and on so many pages at least.
 LAYOUT_SHARE, LAYOUT_PAGES = 0.6, 4
 
@@ -180,16 +178,13 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", in
     names = [field.name for field in kept]
     taken = [*pages.columns, into]
     host, groups, cell = (free_name(name, taken) for name in ("page_host", "page_groups", "page_cell"))
-    checkpoint_root(pages.sparkSession)
     large = (pages.groupBy(host_of(F.col(url)).alias(host)).count().filter(F.col("count") > GROUP_PAGES)
-             .select(host, F.ceil(F.col("count") / GROUP_PAGES).alias(groups)).checkpoint())
-    if large.count() <= BROADCAST_HOSTS:  # otherwise a join by host moves the pages once more
-        large = F.broadcast(large)
+             .select(host, F.ceil(F.col("count") / GROUP_PAGES).alias(groups)))
     source = pages.select(*[F.col(name) for name in names], F.coalesce(html, F.lit("")).alias(html),
                           host_of(F.col(url)).alias(host))
     # One key for host and group: a host's pages must not meet in one task because the join dealt them so.
     group = F.pmod(F.xxhash64(url, html), F.coalesce(groups, F.lit(1)))
-    dealt = source.join(large, host, "left").select(*names, html, F.concat_ws(" ", host, group).alias(cell))
+    dealt = source.join(broadcast_if_few(large), host, "left").select(*names, html, F.concat_ws(" ", host, group).alias(cell))
 
     def texts(table: pa.Table) -> pa.Table:
         order = pa.compute.sort_indices(table[html])  # the same layout whatever order the rows arrive in

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from .arrow_text import map_slices, ragged_positions, word_codes
 from .sentencepiece_codec import PieceModel, load_model, piece_tables
+from .small_tables import broadcast_if_few
 
 WORD = re.compile(r"[^ \t-\r]+")
 SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -119,7 +120,8 @@ def judge_measured(measured: DataFrame, language: str = "lang", measures: str =
         F.coalesce(F.col(language), F.lit("")).alias("language"),
     ).withColumn("failed", (m.n_words < FEWEST_WORDS) | (100 * m.n_repeat_words > MOST_REPEATED_PERCENT * m.n_words))
     passed = rows.filter(~F.col("failed"))
-    middle = passed.groupBy("language").agg(*[approximate_median(m[name]).alias(name) for name in MEASURES])
+    middle = broadcast_if_few(
+        passed.groupBy("language").agg(*[approximate_median(m[name]).alias(name) for name in MEASURES]))
     off = {name: F.abs(m[name] - F.col(name)) for name in MEASURES}
     # The median distance of a normal distribution is 1 / 1.4826 of its standard deviation.
     spread = passed.join(middle, "language").groupBy("language").agg(
@@ -127,7 +129,7 @@ def judge_measured(measured: DataFrame, language: str = "lang", measures: str =
         *[(1.4826 * approximate_median(off[name] * F.sqrt(m.n_tokens))).alias(f"{name}_noise") for name in MEASURES])
     outside = [(off[name] > WIDTH * F.col(f"{name}_spread"))
                & (off[name] * F.sqrt(m.n_tokens) > WIDTH_AT_LENGTH * F.col(f"{name}_noise")) for name in MEASURES]
-    bands = middle.join(spread, "language")
+    bands = broadcast_if_few(middle.join(spread, "language"))
     return rows.join(bands, "language", "left").select(
         "row.*", F.col("failed").alias(failed),
         (~F.col("failed") & ~F.coalesce(outside[0] | outside[1] | outside[2], F.lit(False))).alias(kept))
