@@ -171,8 +171,9 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", in
     feed in page order. A null or empty page gives an empty text, pages
     without a host are treated as those of one host, and an existing column of
     the new one's name is replaced. Hosts with more than GROUP_PAGES pages are
-    dealt into groups by a hash of the page, so no task holds a whole large
-    host; the groups do not depend on how the table is partitioned.
+    dealt into groups by a hash of the row, so no task holds a whole large
+    host or all copies of a page; the groups do not depend on how the table is
+    partitioned.
     """
     kept = [field for field in pages.schema.fields if field.name not in (html, into)]
     names = [field.name for field in kept]
@@ -183,7 +184,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", in
     source = pages.select(*[F.col(name) for name in names], F.coalesce(html, F.lit("")).alias(html),
                           host_of(F.col(url)).alias(host))
     # One key for host and group: a host's pages must not meet in one task because the join dealt them so.
-    group = F.pmod(F.xxhash64(url, html), F.coalesce(groups, F.lit(1)))
+    hashed = [field.name for field in kept if "map<" not in field.dataType.simpleString()]  # maps have no hash
+    group = F.pmod(F.xxhash64(*[F.col(f"`{name}`") for name in hashed], html), F.coalesce(groups, F.lit(1)))
     dealt = source.join(broadcast_if_few(large), host, "left").select(*names, html, F.concat_ws(" ", host, group).alias(cell))
 
     def texts(table: pa.Table) -> pa.Table:

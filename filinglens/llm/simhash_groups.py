@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from .arrow_text import map_slices
+from .columns import free_name
 from .components import smallest_reachable
 
 TILE = 512
@@ -141,6 +142,18 @@ def linked(table: pa.Table, radius: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
 
 
+def with_components(docs: DataFrame, doc_id: str, text: str, shingle_words: int, radius: int) -> DataFrame:
+    """(id, checksum of the text, fingerprint, component_id) of each document."""
+    checkpoint_root(docs.sparkSession)
+    marked = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("checksum"),
+                         fingerprint_column(text, shingle_words).alias("fingerprint")).checkpoint()
+    prints = marked.groupBy("fingerprint").agg(F.min("id").alias("node"))
+    roots = smallest_reachable(link_prints(prints.filter("node is not null"), radius))
+    component = (prints.join(roots, "node", "left")
+                 .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
+    return marked.join(component, "fingerprint")
+
+
 def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
                     radius: int = 3) -> DataFrame:
     """(id, fingerprint, component_id) of each document, keeping the id column's name.
@@ -152,18 +165,19 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     null if no document with an id belongs to it. Documents of equal
     fingerprints are compared as one.
     """
-    checkpoint_root(docs.sparkSession)
-    marked = docs.select(F.col(doc_id).cast("long").alias("id"),
-                         fingerprint_column(text, shingle_words).alias("fingerprint")).checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("id").alias("node"))
-    roots = smallest_reachable(link_prints(prints.filter("node is not null"), radius))
-    component = (prints.join(roots, "node", "left")
-                 .select("fingerprint", F.coalesce("root", "node").alias("component_id")))
-    return marked.join(component, "fingerprint").select(F.col("id").alias(doc_id), "fingerprint", "component_id")
+    grouped = with_components(docs, doc_id, text, shingle_words, radius)
+    return grouped.select(F.col("id").alias(doc_id), "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3,
                      radius: int = 3) -> DataFrame:
-    """docs with one document of each group: that with the smallest id. Documents with a null id stay."""
-    copies = group_documents(docs, doc_id, text, shingle_words, radius).filter(F.col(doc_id) != F.col("component_id"))
-    return docs.join(copies.select(doc_id), doc_id, "left_anti").select(docs.columns)
+    """docs with one document of each group: that with the smallest id. Documents with a null id stay.
+
+    If an id stands for several texts, each is judged by its own group. Rows
+    that repeat both id and text count as one document, and stay or go together.
+    """
+    checksum = free_name("checksum", docs.columns)
+    copies = (with_components(docs, doc_id, text, shingle_words, radius).filter("id != component_id")
+              .select(F.col("id").alias(doc_id), F.col("checksum").alias(checksum)))
+    return (docs.withColumn(checksum, F.xxhash64(text)).join(copies, [doc_id, checksum], "left_anti")
+            .select(docs.columns))

@@ -48,23 +48,24 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
                    html: str = "html", date: datetime | None = None) -> None:
     """Write one record for each page into archives below path, a new folder.
 
-    page_id is a whole number that no two pages share; a null one is stored
-    without a number. A null page has an empty payload, a null url no target.
-    Other columns are not stored.
+    page_id is a whole number; a null one is stored without a number, and rows
+    that share one each get their own record. A null page has an empty payload,
+    a null url no target. Other columns are not stored.
     """
     stamp = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
-    payloads = (pages.filter(F.octet_length("html") >= REVISIT_BYTES)
-                .select("page_id", F.sha2("html", 256).alias("digest")))
+    pages = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"),
+                         F.sha2(html, 256).alias("digest"))
+    payloads = pages.filter(F.octet_length("html") >= REVISIT_BYTES).select("page_id", "digest")
     repeated = payloads.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    revisits = payloads.join(repeated, "digest").filter("page_id != first").select("page_id", "first")
+    revisits = payloads.join(repeated, "digest").filter("page_id != first")
+    revisits = revisits.select("page_id", "digest", "first").distinct()
 
     @F.arrow_udf("binary")
     def record(page_ids: pa.Array, urls: pa.Array, texts: pa.Array, firsts: pa.Array) -> pa.Array:
         rows = zip(page_ids, urls, texts, firsts, strict=True)
         return pa.array((compress_member(page_record(*[v.as_py() for v in row], stamp)) for row in rows), pa.binary())
 
-    (pages.join(revisits, "page_id", "left")
+    (pages.join(revisits, ["page_id", "digest"], "left")
      .select(record("page_id", "url", "html", "first").cast("string"))
      .write.option("lineSep", compress_member(b"").decode("latin-1")).option("encoding", "ISO-8859-1")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))

@@ -60,6 +60,16 @@ def test_archives_come_back_whole(spark, pages):
         assert page_id == 2 or found[page_id].payload == payload
 
 
+def test_every_row_gets_one_record_though_pages_repeat(spark):
+    one, two = "<p>one</p>" * 20, "<p>two</p>" * 20
+    rows = [(1, None, one), (2, None, two), (5, None, one), (5, None, one), (5, None, two), (5, None, "own" * 50)]
+    path = scratch_path(spark, "test-repeated-pages")
+    web_archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    found = [(r.page_id, r.record_type, r.refers_to or 0) for r in web_archives.read_archives(spark, path).collect()]
+    assert sorted(found) == [(1, "response", 0), (2, "response", 0), (5, "response", 0), (5, "revisit", 1),
+                             (5, "revisit", 1), (5, "revisit", 2)]
+
+
 @pytest.mark.parametrize("pack", [warc_records.compress_member, bytes])
 def test_reading_goes_on_after_damage(pack):
     records = [pack(warc_records.record_bytes({"WARC-Type": "response"}, b"block %d" % n * 40)) for n in range(5)]

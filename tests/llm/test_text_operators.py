@@ -104,6 +104,13 @@ def test_crowded_blocks_lose_no_link(spark, monkeypatch):
     assert groups([(r.a, r.b) for r in links]) == groups(near)
 
 
+def test_a_text_under_a_repeated_id_is_not_lost(spark):
+    own, copied = "one two three four five", "six seven eight nine ten"
+    rows = [(1, copied, "a"), (5, own, "b"), (5, copied, "c"), (None, own, "d"), (7, own, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, checksum string")
+    assert sorted(r.checksum for r in simhash_groups.drop_near_copies(docs).collect()) == ["a", "b", "d"]
+
+
 def test_shards_are_contiguous_balanced_and_gapless(spark):
     rows = spark.range(2000).select("id", (F.col("id") % 50 + 1).alias("size"), F.lit(7).alias("key"), F.lit(0).alias("bytes"))
     found = byte_shards.byte_shards(rows, F.col("size"), F.col("key"), ["id"], 7).toPandas()
