@@ -193,8 +193,7 @@ def side_tickers(trades: DataFrame) -> DataFrame:
 
 def tickers_on_side(trades: DataFrame, as_of, side: str) -> DataFrame:
     """Distinct tickers with at least one row of exactly ``side`` on the report day."""
-    return (day_rows(trades, as_of).where(F.col("transaction_type") == side)
-            .select("ticker").distinct())
+    return filter_side(day_rows(trades, as_of), side).select("ticker").distinct()
 
 
 def buy_tickers(trades: DataFrame, as_of) -> DataFrame:

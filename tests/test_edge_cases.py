@@ -123,6 +123,14 @@ def test_guard_and_feed_order_of_one_run_date(spark):
     assert [row.feed for row in ingest.feed_rows(listing_pages(spark)).where("row_idx = 1").collect()] == ["buy", "sale"]
 
 
+def test_feed_completeness_counts_landed_other_and_failed_pages(spark):
+    landed = [(1, "http://x.example/?tc=1", "<p>", utc(2024, 6, 26, 9)), (2, "http://x.example/?tc=2", "", utc(2024, 6, 26, 9)),
+              (3, None, "<p>", utc(2024, 6, 26, 9)), (4, "http://x.example/?tc=1", "<p>", utc(2024, 6, 27, 9)),
+              (5, "http://x.example/?tc=2", None, utc(2024, 6, 27, 9))]
+    found = sorted(tuple(row) for row in pages.feed_completeness(pages_frame(spark, landed)).collect())
+    assert found == [(AS_OF, 1, 1, 1, 0, True), (dt.date(2024, 6, 27), 1, 0, 0, 1, False)]
+
+
 def test_a_new_installation_counts_as_loaded_a_hundred_days_before_the_run(spark):
     assert history.read_load_marker(spark, None, "2024-06-26").first()[0] == dt.date(2024, 3, 18)
 

@@ -41,6 +41,14 @@ def test_side_tickers(spark):
         "AAA", "BBB", "DDD"]
 
 
+def test_side_values(spark):
+    found = sorted((r.report_day.day, r.ticker, r.side, r.trades, r.total_value)
+                   for r in reports.side_values(trades(spark)).collect())
+    assert found == [(24, "HHH", "Sale", 1, 9999), (25, "AAA", "Buy", 2, 2000), (25, "AAA", "Sale", 1, 500),
+                     (25, "BBB", "Sale", 1, 700), (25, "CCC", "Buy", 1, 300), (25, "DDD", "Buy", 1, 400),
+                     (25, "DDD", "Sale", 1, 400), (25, "FFF", "Buy", 1, 300), (26, "GGG", "Buy", 1, 9999)]
+
+
 def test_history_days_equal_single_days(spark):
     t = trades(spark)
     history = {(r.report_day, r.ticker): r.total_value
