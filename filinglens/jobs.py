@@ -35,6 +35,7 @@ from filinglens.operators.extract import extract_table_rows as extract_rows_of
 from filinglens.plans import archive, ingest as ingest_plan, load
 from filinglens.session import ensure_utc, scratch_path
 from filinglens.sources import history, pages as page_source
+from filinglens.streaming.filing_stream import run_filing_stream
 from filinglens.streaming.page_stream import StreamPaths, run_page_stream
 
 
@@ -218,6 +219,12 @@ def stream_page_archive(spark, data_dir):
     return run_page_stream(spark, source, paths)
 
 
+def stream_new_filings(spark, data_dir):
+    source = table_path(data_dir, "feed_pages")[:-1] + "[t]"
+    root = scratch_path(spark, "filing-stream")
+    return run_filing_stream(spark, source, f"{root}/checkpoint", f"{root}/filings")
+
+
 # ---------------------------------------------------------------- stored history
 def scan_transactions(spark, data_dir):
     return trades(spark, data_dir)

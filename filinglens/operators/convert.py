@@ -109,6 +109,20 @@ def convert_rows(raw: DataFrame, corrected: bool = False) -> DataFrame:
     return accepted_rows(classify_rows(raw, corrected))
 
 
+def distinct_filings(raw: DataFrame) -> DataFrame:
+    """Every filing that raw rows list, once, by the corrected rules and whatever day it was filed.
+
+    A filing is the tuple of the eleven trade columns. ``raw`` carries the
+    ``fetched_at`` of its pages; ``first_seen`` is the earliest of them, and
+    ``notification_day`` the filing day. Copies collapse in each task before
+    the shuffle.
+    """
+    typed = [expr.alias(name) for name, expr in typed_columns(corrected=True).items()]
+    rows = accepted_rows(raw.select("fetched_at", *typed).withColumn("reject_reason", _reject_reason()))
+    return (rows.groupBy(*schema.TRADE_COLUMNS).agg(F.min("fetched_at").alias("first_seen"))
+            .withColumn("notification_day", F.to_date("notification_date")))
+
+
 def reject_rows(raw: DataFrame) -> DataFrame:
     """Rejected rows with the first conversion that failed."""
     return (classify_rows(raw).where(F.col("reject_reason").isNotNull())

@@ -8,10 +8,14 @@ through it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from filinglens import schema
 from filinglens.operators import html_rows
 from filinglens.sources.pages import feed_listings
 
@@ -19,8 +23,8 @@ from filinglens.sources.pages import feed_listings
 # of this package.
 cloudpickle.register_pickle_by_value(html_rows)
 
-RAW_ROWS_DDL = ("page_id bigint, feed string, as_of date, row_idx int, "
-                "cells array<string>, href string")
+ROW_FIELDS = [schema.SCRAPED_ROWS[name] for name in ("row_idx", "cells", "href")]
+
 
 def spread_pages(pages: DataFrame) -> DataFrame:
     """Give the parser at least one task per core.
@@ -35,12 +39,16 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def extract_rows(pages: DataFrame) -> DataFrame:
-    """Raw listing rows of pages that already carry ``feed`` and ``as_of``."""
-    pages = pages.select("page_id", "feed", F.col("as_of").cast("date").alias("as_of"), "html")
-    return pages.mapInArrow(html_rows.rows_of_pages, RAW_ROWS_DDL)
+def extract_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw listing rows of pages that already carry ``feed`` and ``as_of``.
+
+    ``keep`` names further columns of the page to repeat on each of its rows.
+    """
+    pages = pages.select("page_id", "feed", F.col("as_of").cast("date").alias("as_of"), *keep, "html")
+    fields = [field for field in pages.schema.fields if field.name != "html"]
+    return pages.mapInArrow(html_rows.rows_of_pages, T.StructType([*fields, *ROW_FIELDS]))
 
 
-def extract_table_rows(pages: DataFrame) -> DataFrame:
+def extract_table_rows(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw rows of every landed buy and sale page; a redelivered page is cut each time."""
-    return extract_rows(spread_pages(feed_listings(pages)))
+    return extract_rows(spread_pages(feed_listings(pages)), keep)

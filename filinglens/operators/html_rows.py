@@ -208,10 +208,7 @@ def listing_rows(html: str) -> list[tuple[list[str], str]]:
     return parser.rows
 
 
-RAW_ROWS_ARROW = pa.schema([
-    ("page_id", pa.int64()),
-    ("feed", pa.string()),
-    ("as_of", pa.date32()),
+ROW_ARROW = pa.schema([
     ("row_idx", pa.int32()),
     ("cells", pa.list_(pa.string())),
     ("href", pa.string()),
@@ -219,18 +216,15 @@ RAW_ROWS_ARROW = pa.schema([
 
 
 def rows_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of pages (page_id, feed, as_of, html) -> batches of raw rows."""
+    """Arrow batches of pages (html and any other columns) -> their raw rows, each with its page's other columns."""
     for batch in batches:
-        out = {name: [] for name in RAW_ROWS_ARROW.names}
-        columns = [batch.column(name).to_pylist() for name in ("page_id", "feed", "as_of", "html")]
-        for page_id, feed, as_of, html in zip(*columns):
-            if html is None:
-                continue
-            for row_idx, (cells, href) in enumerate(listing_rows(html)):
-                out["page_id"].append(page_id)
-                out["feed"].append(feed)
-                out["as_of"].append(as_of)
-                out["row_idx"].append(row_idx)
-                out["cells"].append(cells)
-                out["href"].append(href)
-        yield pa.RecordBatch.from_pydict(out, schema=RAW_ROWS_ARROW)
+        page, found = [], {name: [] for name in ROW_ARROW.names}
+        for number, html in enumerate(batch.column("html").to_pylist()):
+            for row_idx, (cells, href) in enumerate(listing_rows(html) if html is not None else ()):
+                page.append(number)
+                found["row_idx"].append(row_idx)
+                found["cells"].append(cells)
+                found["href"].append(href)
+        kept = batch.select([name for name in batch.schema.names if name != "html"]).take(pa.array(page, pa.int32()))
+        rows = pa.RecordBatch.from_pydict(found, schema=ROW_ARROW)
+        yield pa.RecordBatch.from_arrays([*kept.columns, *rows.columns], names=[*kept.schema.names, *ROW_ARROW.names])

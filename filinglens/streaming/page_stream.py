@@ -13,6 +13,7 @@ must keep the pages of a run date for as long as new ones may arrive for it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +82,19 @@ def read_store(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(paths.store).select(*STORE_COLUMNS)
 
 
+def process_landed(spark: SparkSession, source: str, checkpoint: str,
+                   each_batch: Callable[[DataFrame, int], None],
+                   max_files_per_trigger: int | None = None) -> None:
+    """Hand every page under ``source`` that the checkpoint does not list yet to ``each_batch``, then stop."""
+    ensure_utc(spark)
+    reader = spark.readStream.schema(schema.FEED_PAGES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (reader.parquet(source).writeStream.foreachBatch(each_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def run_page_stream(spark: SparkSession, source: str, paths: StreamPaths,
                     base: str = messages.DEFAULT_BASE, label: str = messages.DEFAULT_LABEL,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,14 +103,7 @@ def run_page_stream(spark: SparkSession, source: str, paths: StreamPaths,
     Run it again (after new pages land, or after a crash) to continue from
     the checkpoint.
     """
-    ensure_utc(spark)
-    reader = spark.readStream.schema(schema.FEED_PAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(source).writeStream
-             .foreachBatch(lambda df, batch_id: process_batch(source, paths, base, label, df, batch_id))
-             .option("checkpointLocation", paths.checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    process_landed(spark, source, paths.checkpoint,
+                   lambda pages, batch_id: process_batch(source, paths, base, label, pages, batch_id),
+                   max_files_per_trigger)
     return read_store(spark, paths)
