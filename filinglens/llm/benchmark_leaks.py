@@ -27,7 +27,9 @@ LEAK_TYPE = "n_words bigint, n_hit bigint, items array<string>, spans array<stru
 
 def plain_words(text: str) -> list[str]:
     """Normalised words; each character stands for one UTF-8 byte."""
-    return text.encode().translate(WORD_BYTES).decode("latin-1").split()
+    # As latin-1, bytes 0x85 and 0xA0 inside characters read as white space: only 0x20 parts words.
+    spaced = b" ".join(text.encode().translate(WORD_BYTES).split()).decode("latin-1")
+    return spaced.split(" ") if spaced else []
 
 
 class LeakFinder:

@@ -134,6 +134,14 @@ def test_leaks_are_found_with_their_place(spark):
     assert texts[4][found[4].spans[0].start:found[4].spans[0].end] == "short, item"
 
 
+def test_words_are_not_cut_inside_characters():
+    assert [len(benchmark_leaks.plain_words(text)) for text in ("Он хорошо ходит", "voilà, là-bas", "Åse på Åland")] == [3, 3, 3]
+    item = "он хорошо ходит à Åland и там пьёт хороший чай"
+    text = f"Хор, voilà Åse: {item}"
+    found = benchmark_leaks.leaks_of(text, [benchmark_leaks.LeakFinder([("1", item)])])
+    assert found == {"n_words": 13, "n_hit": 10, "items": ["1"], "spans": [{"start": text.index(item), "end": len(text)}]}
+
+
 def test_toxicity_of_held_out_texts():
     rng = random.Random(1)
     plain = [f"w{i}x" for i in range(300)]
