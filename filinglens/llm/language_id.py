@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow_text import map_slices, word_codes
-from .training_samples import sample_rows
+from .training_samples import sample_labelled_texts
 
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_RUN = 5
@@ -101,9 +101,8 @@ def identify(texts: pa.Array | list[str | None], model: LanguageModel) -> tuple[
 
 
 def fit_languages(docs: DataFrame, text: str = "text", language: str = "lang", most_texts: int = 6000) -> LanguageModel:
-    """Learn from about most_texts rows at most; rows without a language are passed over."""
-    rows = docs.select(F.col(text).alias("text"), F.col(language).alias("language")).filter("language is not null")
-    return fit_words([tuple(row) for row in sample_rows(rows, "text", most_texts).collect()])
+    """Learn from about most_texts different texts at most; rows without a language are passed over."""
+    return fit_words(sample_labelled_texts(docs.filter(F.col(language).isNotNull()), text, language, most_texts))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:

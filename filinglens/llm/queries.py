@@ -109,11 +109,14 @@ def checksum_part(doc_id: str, parts: int) -> Column:
 
 def fit_document_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Learn toxicity from the labels of four fifths of the documents; the rest is held out."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text").filter(checksum_part("doc_id", 5) != 0)
+    docs = (read(spark, data_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("checksum"))
+            .filter((checksum_part("doc_id", 5) != 0) & (F.length("text") > 0)))
     labels = read(spark, data_dir, "labels").filter((checksum_part("doc_id", 5) != 0) & F.col("toxic").isNotNull())
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
+    # Copies of a text count once, as in the samples that the model learns from.
+    checked = docs.drop("text").join(labels, "doc_id").groupBy("checksum").agg(F.avg("toxic").alias("toxic"))
+    prior = checked.agg(F.avg("toxic")).first()[0] or 0.0
     toxic = docs.join(labels.filter("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-    return toxicity.fit_toxicity(toxic, docs, prior)
+    return toxicity.fit_toxicity(toxic, docs, prior, checksum="checksum")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,9 +133,15 @@ def score_texts(texts: pa.Array | list[str | None], model: ToxicityModel) -> np.
 
 
 def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text",
-                 most_toxic: int = 2000, most_unlabelled: int = 8000) -> ToxicityModel:
-    """Learn from the texts of two tables, of which about so many rows are drawn at most."""
-    return fit_non_negative(sample_texts(toxic, text, most_toxic), sample_texts(unlabelled, text, most_unlabelled), prior)
+                 most_toxic: int = 2000, most_unlabelled: int = 8000, checksum: str | None = None) -> ToxicityModel:
+    """Learn from the different texts of two tables, of which about so many are drawn at most.
+
+    prior is the share of toxic texts among the different unlabelled ones;
+    checksum names a column of both tables that holds xxhash64 of the text, if
+    there is one.
+    """
+    return fit_non_negative(sample_texts(toxic, text, most_toxic, checksum),
+                            sample_texts(unlabelled, text, most_unlabelled, checksum), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:

@@ -25,6 +25,7 @@ from filinglens.llm import (
     simhash_groups,
     tokeniser_quality,
     toxicity,
+    training_samples,
 )
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "The cat  sat.", "The cat  sat.", "  two  spaces ", "中文 ｆｕｌｌ 🎉 é",
@@ -156,6 +157,16 @@ def test_toxicity_of_held_out_texts():
     assert toxicity.score_texts([None, "x"], toxicity.fit_non_negative([], [], 0.1)) == pytest.approx([0.1, 0.1])
 
 
+def test_samples_are_bounded_and_hold_no_copies(spark):
+    rows = spark.range(12000).selectExpr(
+        "case when id < 4000 then concat('text ', id) when id < 6000 then '' when id < 10000 then 'text 7' end as text",
+        "if(id = 7, 'de', 'en') as lang")
+    drawn = training_samples.sample_texts(rows, "text", 1000)
+    assert 850 < len(drawn) < 1150 and len(set(drawn)) == len(drawn) and not {None, ""} & set(drawn)
+    labelled = training_samples.sample_labelled_texts(rows, "text", "lang", 5000)
+    assert len(labelled) == 4000 and dict(labelled)["text 7"] == "en"
+
+
 def test_languages_of_unseen_words_and_of_texts_without_letters():
     model = language_id.fit_words([("der hund und die katze", "de"), ("the dog and the cat", "en")] * 3)
     languages, scores = language_id.identify(["the hundkatze und die", "the dogs and cats", None, "", "12 !"], model)
