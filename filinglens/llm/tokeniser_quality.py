@@ -3,8 +3,8 @@
 Prose of a language breaks into pieces of a typical length, hardly ever needs
 single bytes, and spreads over many pieces. Markup, keys, tables and filler
 leave that range on one side or the other. The bands are learned from all
-texts of a language: its median and spread, so that they follow the corpus
-and the vocabulary.
+different texts of a language: its median and spread, so that they follow the
+corpus and the vocabulary, however often a text is repeated.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,11 @@ MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 # A text leaves its band where it lies so many robust standard deviations from the median of its
 # language, both of all texts and of texts of its length (short texts vary more).
 WIDTH, WIDTH_AT_LENGTH = 3.0, 6.0
-MEASURED = "struct<" + ",".join([f"{c}:bigint" for c in COUNTS] + [f"{m}:double" for m in (*MEASURES, "n_tokens")]) + ">"
+# Least deviation of each measure, of all texts and times the root of a text's tokens. Few or uniform texts may
+# show none at all; plain prose of one style has about as much, and one emoji (four bytes) stays within the band.
+LEAST_SPREAD = {"chars_per_token": (0.04, 1.0), "byte_share": (0.005, 0.15), "token_entropy": (0.05, 1.5)}
+MEASURED = "struct<" + ",".join([f"{c}:bigint" for c in COUNTS] + [f"{m}:double" for m in (*MEASURES, "n_tokens")]
+                                + ["checksum:bigint"]) + ">"
 
 
 def approximate_median(value: Column) -> Column:
@@ -81,18 +86,21 @@ def measure_texts(texts: pa.Array, model: PieceModel) -> pa.Array:
     entropy = np.where(amount > 1, (np.log2(some) - surprise / some) / np.log2(np.maximum(amount, 2)), 0)
     characters = np.array([len(text or "") for text in texts.to_pylist()])
     in_bytes = np.bincount(owner, model.is_byte[ids], len(texts))
-    columns += [characters / some, in_bytes / some, entropy, amount.astype(float)]
-    return pa.StructArray.from_arrays([pa.array(column) for column in columns], [*COUNTS, *MEASURES, "n_tokens"])
+    checksums = np.array([xxhash.xxh64_intdigest((text or "").encode()) for text in texts.to_pylist()], np.uint64)
+    columns += [characters / some, in_bytes / some, entropy, amount.astype(float), checksums.view(np.int64)]
+    return pa.StructArray.from_arrays([pa.array(column) for column in columns],
+                                      [*COUNTS, *MEASURES, "n_tokens", "checksum"])
 
 
 def measure_texts_of(docs: DataFrame, model_path: str, text: str = "text", into: str = "measures") -> DataFrame:
-    """All columns of docs plus a struct of word counts and tokeniser measures of each whole text.
+    """All columns of docs plus a struct of word counts, tokeniser measures and a checksum of each whole text.
 
-    Null and empty texts have zeros throughout. An existing column of the new
-    one's name is replaced.
+    Null and empty texts have zeros throughout, and one checksum. An existing
+    column of the new one's name is replaced.
     """
     model = load_model(docs.sparkSession, model_path)
-    kind = pa.struct([(name, pa.int64()) for name in COUNTS] + [(name, pa.float64()) for name in (*MEASURES, "n_tokens")])
+    kind = pa.struct([(name, pa.int64()) for name in COUNTS] + [(name, pa.float64()) for name in (*MEASURES, "n_tokens")]
+                     + [("checksum", pa.int64())])
 
     @F.arrow_udf(MEASURED)
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -109,9 +117,10 @@ def judge_measured(measured: DataFrame, language: str = "lang", measures: str =
 
     The first tells whether a text has too few words or repeats itself too
     much, the second whether it passes that and lies in all bands of its
-    language. The bands come from all texts that pass the first test; texts
-    without a language form a group of their own. Checkpoint the table before:
-    it is read several times.
+    language. The bands come from all different texts that pass the first test,
+    and are never narrower than LEAST_SPREAD allows; texts without a language
+    form a group of their own. Checkpoint the table before: it is read several
+    times.
     """
     failed, kept = into
     m = F.col("row")[measures]
@@ -119,14 +128,19 @@ def judge_measured(measured: DataFrame, language: str = "lang", measures: str =
         F.struct(*[F.col(f"`{name}`") for name in measured.columns if name not in into]).alias("row"),
         F.coalesce(F.col(language), F.lit("")).alias("language"),
     ).withColumn("failed", (m.n_words < FEWEST_WORDS) | (100 * m.n_repeat_words > MOST_REPEATED_PERCENT * m.n_words))
-    passed = rows.filter(~F.col("failed"))
+    # Copies of a text have equal measures.
+    texts = rows.filter(~F.col("failed")).groupBy("language", m.checksum.alias("checksum")).agg(
+        *[F.max(m[name]).alias(f"own_{name}") for name in (*MEASURES, "n_tokens")])
     middle = broadcast_if_few(
-        passed.groupBy("language").agg(*[approximate_median(m[name]).alias(name) for name in MEASURES]))
-    off = {name: F.abs(m[name] - F.col(name)) for name in MEASURES}
+        texts.groupBy("language").agg(*[approximate_median(F.col(f"own_{name}")).alias(name) for name in MEASURES]))
+    distance = {name: F.abs(F.col(f"own_{name}") - F.col(name)) for name in MEASURES}
     # The median distance of a normal distribution is 1 / 1.4826 of its standard deviation.
-    spread = passed.join(middle, "language").groupBy("language").agg(
-        *[(1.4826 * approximate_median(off[name])).alias(f"{name}_spread") for name in MEASURES],
-        *[(1.4826 * approximate_median(off[name] * F.sqrt(m.n_tokens))).alias(f"{name}_noise") for name in MEASURES])
+    spread = texts.join(middle, "language").groupBy("language").agg(
+        *[F.greatest(1.4826 * approximate_median(distance[name]), F.lit(least)).alias(f"{name}_spread")
+          for name, (least, _) in LEAST_SPREAD.items()],
+        *[F.greatest(1.4826 * approximate_median(distance[name] * F.sqrt("own_n_tokens")), F.lit(least))
+          .alias(f"{name}_noise") for name, (_, least) in LEAST_SPREAD.items()])
+    off = {name: F.abs(m[name] - F.col(name)) for name in MEASURES}
     outside = [(off[name] > WIDTH * F.col(f"{name}_spread"))
                & (off[name] * F.sqrt(m.n_tokens) > WIDTH_AT_LENGTH * F.col(f"{name}_noise")) for name in MEASURES]
     bands = broadcast_if_few(middle.join(spread, "language"))

@@ -182,6 +182,18 @@ def test_quality_counts_and_bands(docs):
     assert tokeniser_quality.repeated_lines("a\nb\n\n\na\na") == 2
 
 
+def test_copies_and_an_emoji_do_not_narrow_the_bands(spark):
+    rng = random.Random(2)
+    words = "the house of a small river and many people who walk along old streets near water with their friends".split()
+    texts = [" ".join(rng.choices(words, k=rng.randint(25, 60))) for _ in range(30)]
+    rows = [*texts, *texts[:1] * 60, texts[1] + " 🎉"]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(rows)], "doc_id long, text string, lang string")
+    measured = tokeniser_quality.measure_texts_of(docs, queries.piece_model()).checkpoint()
+    judged = tokeniser_quality.judge_measured(measured).collect()
+    assert [r.doc_id for r in judged if not r.base_failed and not r.kept] == []
+    assert sum(r.kept for r in judged) > 80
+
+
 def test_jobs_cover_all_rows_of_tables_with_nulls_and_copies(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     total = queries.read(spark, folder, "documents").count()
