@@ -10,6 +10,7 @@ adverts, comments and the like are never content, though their text varies.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
@@ -147,15 +148,15 @@ def texts_of(node: Node) -> list[str]:
 def main_texts(pages: list[str]) -> list[str]:
     """Main text of each of several pages of one host."""
     trees = [parse_page(html) for html in pages]
-    layout, places, leads = Slot(Node("html")), [], Counter()
+    layout, places, seen = Slot(Node("html")), [], set()
     for tree in trees:
         drop_asides(tree)
-        # Copies of one article are one witness of the layout, however many there are.
-        lead = max(texts_of(tree), key=len, default="")
-        leads[lead] += 1
+        # Copies of one page are one witness of the layout, however many there are.
+        whole = hashlib.sha256("\n".join(texts_of(tree)).encode("utf-8", "surrogatepass")).digest()
         places.append([])
-        lay_over(layout, tree, places[-1], counted=leads[lead] == 1)
-    enough = max(LAYOUT_PAGES, LAYOUT_SHARE * len(leads))
+        lay_over(layout, tree, places[-1], counted=whole not in seen)
+        seen.add(whole)
+    enough = max(LAYOUT_PAGES, LAYOUT_SHARE * len(seen))
     return ["\n".join(node.text for slot, node in page if slot.wordings[node.text] < enough) for page in places]
 
 

@@ -31,6 +31,11 @@ def test_copies_of_an_article_do_not_make_it_layout():
     assert set(html_wrappers.main_texts([page] * 20)) == {"One title\nThe same long article on every page."}
 
 
+def test_a_notice_longer_than_the_articles_is_layout():
+    page = "<body><div>Home News</div><div><p>Story {n}</p></div><p>" + "All prices without warranty. " * 9 + "</p></body>"
+    assert html_wrappers.main_texts([page.format(n=n) for n in range(8)]) == [f"Story {n}" for n in range(8)]
+
+
 def test_main_text_of_odd_pages(pages):
     found = {r.page_id: r.text for r in html_wrappers.extract_main_text(pages).collect()}
     assert found[3] == "" and found[1] == "\n".join(["one"] * 20) and len(found) == len(PAGES)
