@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from collections.abc import Generator
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +55,14 @@ class Slot:
         self.kids: list[Slot] = []
 
 
-def match_children(slots: list[Slot], nodes: list[Node]) -> list[tuple[int, int]]:
-    """Pairs (slot, node) of the matching with most corresponding nodes, both in order."""
+Matching = Generator[tuple[Slot, Node], int, list[tuple[int, int]] | int]
+
+
+def match_children(slots: list[Slot], nodes: list[Node]) -> Matching:
+    """Pairs (slot, node) of the matching with most corresponding nodes, both in order.
+
+    Asks for the likeness of a slot and a node by yielding them.
+    """
     if not slots or not nodes:
         return []
     kinds: dict[tuple[str, str], int] = {}
@@ -75,7 +82,7 @@ def match_children(slots: list[Slot], nodes: list[Node]) -> list[tuple[int, int]
             weight[[j for j in by_wording.get(text.text, ()) if same[j]]] += 1
         if np.count_nonzero(same) > 1:
             for j in np.flatnonzero(same & ~plain if text else same):
-                weight[j] += likeness(slots[j], node)
+                weight[j] += yield slots[j], node
         paired = np.where(same, best[i, :-1] + weight, 0)
         best[i + 1, 1:] = np.maximum.accumulate(np.maximum(best[i, 1:], paired))
     pairs, i, j = [], len(nodes), len(slots)
@@ -97,54 +104,89 @@ def only_text(node: Slot | Node) -> Slot | Node | None:
     return node.kids[0] if len(node.kids) == 1 and not node.kids[0].tag else None
 
 
-def likeness(slot: Slot, node: Node) -> int:
+def likeness(slot: Slot, node: Node) -> Matching:
     """How many nodes below a slot and a node of the same kind correspond."""
-    return sum(1 + likeness(slot.kids[j], node.kids[i]) for j, i in match_children(slot.kids, node.kids))
+    total = 0
+    for j, i in (yield from match_children(slot.kids, node.kids)):
+        total += 1 + (yield slot.kids[j], node.kids[i])
+    return total
+
+
+def matched(matching: Matching, known: dict[tuple[int, int], int]) -> list[tuple[int, int]]:
+    """Result of a matching; each likeness it asks for is computed once, and pages may be nested to any depth."""
+    waiting, answer = [(None, matching)], None
+    while waiting:
+        pair, current = waiting[-1]
+        try:
+            slot, node = current.send(answer)
+        except StopIteration as end:
+            waiting.pop()
+            answer = known[pair] = end.value
+            continue
+        asked = id(slot), id(node)
+        answer = known.get(asked)
+        if answer is None:
+            waiting.append((asked, likeness(slot, node)))
+    return answer
 
 
-def lay_over(slot: Slot, node: Node, places: list[tuple[Slot, Node]], counted: bool) -> None:
+def lay_over(layout: Slot, page: Node, places: list[tuple[Slot, Node]], counted: bool) -> None:
     """Match a page to the layout, adding slots for what the layout lacks; note where each text went."""
-    partner = dict((i, j) for j, i in match_children(slot.kids, node.kids))
-    at = 0
-    kids: list[Slot] = []
-    for i, child in enumerate(node.kids):
-        if i in partner:
-            kids += slot.kids[at:partner[i] + 1]
-            at = partner[i] + 1
-        else:
-            kids.append(Slot(child))
-        if child.tag:
-            lay_over(kids[-1], child, places, counted)
-        else:
-            text = kids[-1]
-            text.wordings[child.text] += counted
-            if text.wordings[child.text] > text.wordings[text.usual]:
-                text.usual = child.text
-            places.append((text, child))
-    slot.kids = kids + slot.kids[at:]
-
-
-def drop_asides(node: Node, in_article: bool = False) -> bool:
-    """Remove regions that hold no article text; tell whether an article or main element remains."""
-    kept, found = [], node.tag in CONTENT_TAGS
-    in_article = in_article or node.tag in CONTENT_TAGS
-    for child in node.kids:
-        if child.tag in ASIDE_TAGS or child.tag == "header" and not in_article:
-            continue
-        inner = bool(child.tag) and drop_asides(child, in_article)
-        if not inner and child.names and child.tag != "body" \
-                and not ASIDE_NAMES.isdisjoint(NAME_WORD.findall(child.names)):
+    known: dict[tuple[int, int], int] = {}
+    ahead = [(layout, page)]
+    while ahead:
+        slot, node = ahead.pop()
+        if not node.tag:
+            slot.wordings[node.text] += counted
+            if slot.wordings[node.text] > slot.wordings[slot.usual]:
+                slot.usual = node.text
+            places.append((slot, node))
             continue
-        kept.append(child)
-        found = found or inner
-    node.kids = kept
+        partner = dict((i, j) for j, i in matched(match_children(slot.kids, node.kids), known))
+        at = 0
+        kids: list[Slot] = []
+        below: list[tuple[Slot, Node]] = []
+        for i, child in enumerate(node.kids):
+            if i in partner:
+                kids += slot.kids[at:partner[i] + 1]
+                at = partner[i] + 1
+            else:
+                kids.append(Slot(child))
+            below.append((kids[-1], child))
+        slot.kids = kids + slot.kids[at:]
+        ahead += reversed(below)
+
+
+def drop_asides(page: Node) -> None:
+    """Remove regions that hold no article text; those marked by name stay if an article or main element remains inside."""
+    ahead, entered = [(page, False)], []
+    while ahead:
+        node, in_article = ahead.pop()
+        in_article = in_article or node.tag in CONTENT_TAGS
+        node.kids = [child for child in node.kids
+                     if child.tag not in ASIDE_TAGS and (child.tag != "header" or in_article)]
+        entered.append(node)
+        ahead += [(child, in_article) for child in node.kids if child.tag]
+    holding: set[int] = set()
+    for node in reversed(entered):  # children before their parents
+        node.kids = [child for child in node.kids if id(child) in holding or not child.names or child.tag == "body"
+                     or ASIDE_NAMES.isdisjoint(NAME_WORD.findall(child.names))]
+        if node.tag in CONTENT_TAGS or any(id(child) in holding for child in node.kids):
+            holding.add(id(node))
+
+
+def texts_of(page: Node) -> list[str]:
+    """All texts of a page in order."""
+    found, ahead = [], [page]
+    while ahead:
+        node = ahead.pop()
+        if node.tag:
+            ahead += reversed(node.kids)
+        else:
+            found.append(node.text)
     return found
 
 
-def texts_of(node: Node) -> list[str]:
-    return [node.text] if not node.tag else [text for child in node.kids for text in texts_of(child)]
-
-
 def main_texts(pages: list[str]) -> list[str]:
     """Main text of each of several pages of one host."""
     trees = [parse_page(html) for html in pages]

@@ -36,6 +36,11 @@ def test_a_notice_longer_than_the_articles_is_layout():
     assert html_wrappers.main_texts([page.format(n=n) for n in range(8)]) == [f"Story {n}" for n in range(8)]
 
 
+def test_pages_may_be_nested_to_any_depth():
+    page = "<body>" + ("<section>" + "<div>" * 3000 + "Text {n}</section>") * 2
+    assert html_wrappers.main_texts([page.format(n=n) for n in range(3)]) == [f"Text {n}\nText {n}" for n in range(3)]
+
+
 def test_main_text_of_odd_pages(pages):
     found = {r.page_id: r.text for r in html_wrappers.extract_main_text(pages).collect()}
     assert found[3] == "" and found[1] == "\n".join(["one"] * 20) and len(found) == len(PAGES)
