@@ -5,7 +5,8 @@ by simple tree matching: children of matched elements are paired in order so
 that as many nodes as possible correspond. A slot that shows the same text on
 most pages belongs to the layout; slots whose text varies hold content. Page
 regions that HTML itself, or the class names of the page, mark as menus,
-adverts, comments and the like are never content, though their text varies.
+adverts, comments and the like are no content, though their text varies,
+unless they hold the article.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from .columns import free_name
 from .page_tree import Node, parse_page
 from .small_tables import broadcast_if_few
 
-# Elements that hold no article text.
+# Elements that seldom hold article text.
 ASIDE_TAGS = {"head", "nav", "footer", "aside", "form", "template", "button", "select", "dialog", "menu", "svg",
               "object", "canvas", "audio", "video"}
 # Words in class, id and role that mark such regions.
@@ -37,6 +38,11 @@ ASIDE_NAMES = {
     "comment", "comments", "reply", "replies", "respond", "disqus", "share", "sharing", "social", "related",
     "recommended", "newsletter", "subscribe", "signup", "login", "search", "form", "skip",
 }
+COMMENT_NAMES = {"comment", "comments", "reply", "replies", "respond", "disqus"}
+# Words that may stand beside them in one name ('ad-box'); others change its sense ('no-sidebar', 'article-header').
+FRAME_NAMES = {"box", "wrap", "wrapper", "container", "block", "area", "section", "list", "item", "items", "bar", "panel",
+               "slot", "unit", "inner", "outer", "top", "bottom", "left", "right", "site", "global", "main", "primary",
+               "secondary", "links", "link", "posts", "articles", "stories", "buttons", "button", "icons", "text"}
 CONTENT_TAGS = {"article", "main"}
 NAME_WORD = re.compile(r"[a-z]+")
 # Pages of one host that are laid over each other at once; larger hosts are dealt into several such groups.
@@ -157,33 +163,62 @@ def lay_over(layout: Slot, page: Node, places: list[tuple[Slot, Node]], counted:
         ahead += reversed(below)
 
 
-def drop_asides(page: Node) -> None:
-    """Remove regions that hold no article text; those marked by name stay if an article or main element remains inside."""
-    ahead, entered = [(page, False)], []
+def marks_aside(names: str) -> bool:
+    """Whether a class, id or role is made of words for asides, and at most words for frames and places besides."""
+    for name in names.split():
+        words = {word for word in NAME_WORD.findall(name) if len(word) > 1}
+        if words & ASIDE_NAMES and words <= ASIDE_NAMES | FRAME_NAMES:
+            return True
+    return False
+
+
+def article_texts(page: Node, sizes: dict[int, int]) -> set[int]:
+    """Ids of the text nodes outside asides; sizes has the length of each text that varies, by id.
+
+    A region that looks like an aside stays if it holds the page's article or
+    main element, or most of the varying text where no such element lies
+    elsewhere. Readers' comments never stay for their length.
+    """
+    entered, ahead = [], [(page, 0, False, False)]
+    any_article = open_article = False
     while ahead:
-        node, in_article = ahead.pop()
-        in_article = in_article or node.tag in CONTENT_TAGS
-        node.kids = [child for child in node.kids
-                     if child.tag not in ASIDE_TAGS and (child.tag != "header" or in_article)]
-        entered.append(node)
-        ahead += [(child, in_article) for child in node.kids if child.tag]
-    holding: set[int] = set()
-    for node in reversed(entered):  # children before their parents
-        node.kids = [child for child in node.kids if id(child) in holding or not child.names or child.tag == "body"
-                     or ASIDE_NAMES.isdisjoint(NAME_WORD.findall(child.names))]
-        if node.tag in CONTENT_TAGS or any(id(child) in holding for child in node.kids):
-            holding.add(id(node))
-
-
-def texts_of(page: Node) -> list[str]:
-    """All texts of a page in order."""
+        node, parent, in_article, in_aside = ahead.pop()
+        by_tag = node.tag in ASIDE_TAGS or node.tag == "header" and not in_article
+        by_name = node.tag != "body" and bool(node.names) and marks_aside(node.names)
+        place = len(entered)
+        entered.append((node, parent, by_tag, by_name, in_article))
+        in_aside = in_aside or by_tag
+        if node.tag in CONTENT_TAGS:
+            in_article = any_article = True
+            open_article = open_article or not in_aside
+        ahead += [(child, place, in_article, in_aside) for child in reversed(node.kids)]
+    total = sum(sizes.values())
+    size = [sizes.get(id(node), 0) for node, *_ in entered]
+    holds = [node.tag in CONTENT_TAGS for node, *_ in entered]
+    dropped = [False] * len(entered)
+    for i in range(len(entered) - 1, 0, -1):  # children before their parents
+        node, parent, by_tag, by_name, in_article = entered[i]
+        if by_tag or by_name:
+            most = (2 * size[i] > total and (in_article or not any_article)
+                    and COMMENT_NAMES.isdisjoint(NAME_WORD.findall(node.names)))
+            dropped[i] = not most and not (holds[i] and not (by_tag and open_article))
+        if not dropped[i]:
+            size[parent] += size[i]
+            holds[parent] = holds[parent] or holds[i]
+    for i, (_, parent, *_) in enumerate(entered):
+        dropped[i] = dropped[i] or dropped[parent]
+    return {id(node) for (node, *_), gone in zip(entered, dropped, strict=True) if not node.tag and not gone}
+
+
+def texts_of(page: Node) -> list[Node]:
+    """All text nodes of a page in order."""
     found, ahead = [], [page]
     while ahead:
         node = ahead.pop()
         if node.tag:
             ahead += reversed(node.kids)
         else:
-            found.append(node.text)
+            found.append(node)
     return found
 
 
@@ -192,14 +227,20 @@ def main_texts(pages: list[str]) -> list[str]:
     trees = [parse_page(html) for html in pages]
     layout, places, seen = Slot(Node("html")), [], set()
     for tree in trees:
-        drop_asides(tree)
-        # Copies of one page are one witness of the layout, however many there are.
-        whole = hashlib.sha256("\n".join(texts_of(tree)).encode("utf-8", "surrogatepass")).digest()
+        # Copies of one page are one witness of the layout, however many there are and whatever their asides show.
+        inside, texts = article_texts(tree, {}), texts_of(tree)
+        whole = "\n".join(node.text for node in [node for node in texts if id(node) in inside] or texts)
+        whole = hashlib.sha256(whole.encode("utf-8", "surrogatepass")).digest()
         places.append([])
         lay_over(layout, tree, places[-1], counted=whole not in seen)
         seen.add(whole)
     enough = max(LAYOUT_PAGES, LAYOUT_SHARE * len(seen))
-    return ["\n".join(node.text for slot, node in page if slot.wordings[node.text] < enough) for page in places]
+    found = []
+    for tree, page in zip(trees, places, strict=True):
+        varying = [node for slot, node in page if slot.wordings[node.text] < enough]
+        inside = article_texts(tree, {id(node): len(node.text) for node in varying})
+        found.append("\n".join(node.text for node in varying if id(node) in inside))
+    return found
 
 
 def host_of(url):

@@ -41,6 +41,15 @@ def test_pages_may_be_nested_to_any_depth():
     assert html_wrappers.main_texts([page.format(n=n) for n in range(3)]) == [f"Text {n}\nText {n}" for n in range(3)]
 
 
+@pytest.mark.parametrize("page", [
+    "<form><nav>menu {n}</nav><article><h1>Title {n}</h1><p>Story {n}</p></article></form>",
+    "<form><nav>menu {n}</nav><div><h1>Title {n}</h1><p>Story {n}</p></div></form>",
+    "<nav>menu {n}</nav><div class='content no-sidebar'><h1>Title {n}</h1><p>Story {n}</p></div>",
+    "<article><div class='article-header'><h1>Title {n}</h1></div><p>Story {n}</p></article><aside>more {n}</aside>"])
+def test_regions_that_hold_the_article_stay(page):
+    assert html_wrappers.main_texts([page.format(n=n) for n in range(8)]) == [f"Title {n}\nStory {n}" for n in range(8)]
+
+
 def test_main_text_of_odd_pages(pages):
     found = {r.page_id: r.text for r in html_wrappers.extract_main_text(pages).collect()}
     assert found[3] == "" and found[1] == "\n".join(["one"] * 20) and len(found) == len(PAGES)
