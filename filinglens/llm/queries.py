@@ -15,6 +15,7 @@ from . import (
     language_id,
     sentencepiece_codec,
     simhash_groups,
+    token_alignment,
     tokeniser_quality,
     toxicity,
     url_filters,
@@ -46,6 +47,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         sha256(F.col("text")).alias("decoded_sha256"))
 
 
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary align in every document, with a digest of the groups."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    byte_level = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = token_alignment.align_documents(docs, byte_level, piece_model())
+    return found.select(
+        "doc_id", F.col("alignment.n_first").alias("n_a"), F.col("alignment.n_second").alias("n_b"), "alignment.n_groups",
+        "alignment.n_links", "alignment.n_best", "alignment.count_sum",
+        F.when(F.col("alignment.n_groups") > 0, sha256(F.col("alignment.groups"))).otherwise("").alias("groups_sha256"))
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
