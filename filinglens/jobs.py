@@ -30,7 +30,7 @@ from filinglens.functions.parsing import (
     parse_grouped_int,
     parse_trade_date as trade_date_of,
 )
-from filinglens.operators import audit, convert, messages, reports, signals
+from filinglens.operators import audit, convert, insiders, listings, messages, reports, signals
 from filinglens.operators.extract import extract_table_rows as extract_rows_of
 from filinglens.plans import archive, ingest as ingest_plan, load
 from filinglens.session import ensure_utc, scratch_path
@@ -353,3 +353,42 @@ def cluster_buys(spark, data_dir):
 
 def approx_daily_ticker_counts(spark, data_dir):
     return reports.approx_side_ticker_counts(trades(spark, data_dir))
+
+
+# ---------------------------------------------------------------- insiders' successive reports
+def distinct_trades(spark, data_dir):
+    """The stored trades without the copies that repeated loads left."""
+    return audit.dedupe_transactions(trades(spark, data_dir))
+
+
+def holdings_breaks(spark, data_dir):
+    return insiders.holdings_breaks(distinct_trades(spark, data_dir))
+
+
+def amended_filings(spark, data_dir):
+    return insiders.amended_filings(distinct_trades(spark, data_dir))
+
+
+def late_filings(spark, data_dir):
+    return insiders.late_filings(distinct_trades(spark, data_dir))
+
+
+def buying_streaks(spark, data_dir):
+    return insiders.buying_streaks(distinct_trades(spark, data_dir))
+
+
+def owner_name_variants(spark, data_dir):
+    return insiders.owner_name_variants(distinct_trades(spark, data_dir))
+
+
+def unusual_trade_values(spark, data_dir):
+    return signals.unusual_trade_values(distinct_trades(spark, data_dir))
+
+
+# ---------------------------------------------------------------- successive listing pages
+def listing_changes(spark, data_dir):
+    return listings.listing_changes(feed_pages(spark, data_dir))
+
+
+def unseen_periods(spark, data_dir):
+    return listings.unseen_periods(feed_pages(spark, data_dir))

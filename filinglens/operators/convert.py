@@ -109,6 +109,15 @@ def convert_rows(raw: DataFrame, corrected: bool = False) -> DataFrame:
     return accepted_rows(classify_rows(raw, corrected))
 
 
+def listed_filings(raw: DataFrame, keep: list[str]) -> DataFrame:
+    """Every filing that raw rows list, by the corrected rules and whatever day it was filed.
+
+    Columns: those named in ``keep``, then the eleven trade columns.
+    """
+    typed = [expr.alias(name) for name, expr in typed_columns(corrected=True).items()]
+    return accepted_rows(raw.select(*keep, *typed).withColumn("reject_reason", _reject_reason()))
+
+
 def distinct_filings(raw: DataFrame) -> DataFrame:
     """Every filing that raw rows list, once, by the corrected rules and whatever day it was filed.
 
@@ -117,9 +126,7 @@ def distinct_filings(raw: DataFrame) -> DataFrame:
     ``notification_day`` the filing day. Copies collapse in each task before
     the shuffle.
     """
-    typed = [expr.alias(name) for name, expr in typed_columns(corrected=True).items()]
-    rows = accepted_rows(raw.select("fetched_at", *typed).withColumn("reject_reason", _reject_reason()))
-    return (rows.groupBy(*schema.TRADE_COLUMNS).agg(F.min("fetched_at").alias("first_seen"))
+    return (listed_filings(raw, ["fetched_at"]).groupBy(*schema.TRADE_COLUMNS).agg(F.min("fetched_at").alias("first_seen"))
             .withColumn("notification_day", F.to_date("notification_date")))
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinglens.operators.reports import BUY
+from filinglens.operators.reports import BUY, SALE
 
 
 def cluster_buys(trades: DataFrame, days: int = 30, min_owners: int = 3) -> DataFrame:
@@ -32,6 +32,44 @@ def cluster_buys(trades: DataFrame, days: int = 30, min_owners: int = 3) -> Data
             .where(F.col("owners") >= min_owners))
 
 
+def daily_quantiles(trades: DataFrame, keys: list[str], points: int = 100) -> DataFrame:
+    """The values of each key and filing day as about ``points`` weighted ones, or all of them on quieter days.
+
+    Ascending values fall into runs of equal length; each run leaves its middle
+    value, weighted by its length. A rank among the weighted values is wrong
+    by half a run for each day at most.
+    """
+    day = Window.partitionBy(*keys, "notification_day")
+    ranked = trades.select(*keys, "notification_day", "value", (F.row_number().over(day.orderBy("value")) - 1).alias("rank"),
+                           F.count("*").over(day).alias("rows"))
+    run = F.ceil(F.col("rows") / points)
+    place = F.col("rank") % run
+    length = F.least(run, F.col("rows") - (F.col("rank") - place))
+    return (ranked.where(place == F.floor(length / 2))
+            .select(*keys, "notification_day", "value", length.alias("weight")))
+
+
+def unusual_trade_values(trades: DataFrame, days: int = 90, factor: float = 10, min_trades: int = 20) -> DataFrame:
+    """Buys and sales worth more than ``factor`` times the median of their ticker and side over the ``days`` before.
+
+    The median comes from quantiles of single days, so old days are not sorted
+    again for every new one. Its rank is right within one per cent. Trades with
+    fewer than ``min_trades`` to compare with are left out.
+    """
+    keys = ["ticker", "transaction_type"]
+    trades = trades.where(F.col("transaction_type").isin(BUY, SALE))
+    # A day's values matter to later days in its own block of days and in the next.
+    number = F.datediff("notification_day", F.lit("1970-01-01").cast("date"))
+    report_days = trades.select(*keys, F.col("notification_day").alias("day"), F.floor(number / days).alias("block")).distinct()
+    blocks = F.array(F.floor(number / days), F.floor(number / days) + 1)
+    seen = daily_quantiles(trades, keys).withColumn("block", F.explode(blocks)).join(report_days, [*keys, "block"])
+    usual = (seen.where(F.datediff("day", "notification_day").between(1, days)).groupBy(*keys, "day")
+             .agg(F.sum("weight").alias("trades"), F.percentile("value", F.lit(0.5), F.col("weight")).alias("usual"))
+             .where(F.col("trades") >= min_trades).withColumnRenamed("day", "notification_day"))
+    return (trades.join(usual, [*keys, "notification_day"]).where(F.col("value") > factor * F.col("usual"))
+            .select("id", "ticker", "owner", "transaction_type", "value", "notification_day", "trades", "usual"))
+
+
 # The same result in plain SQL over insider_trades, used by the tests.
 CLUSTER_BUYS_SQL = """
 WITH b AS (SELECT * FROM insider_trades WHERE transaction_type = 'Buy'),

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from filinglens import jobs
-from filinglens.operators import audit, convert, messages, reports, signals
+from filinglens.operators import audit, convert, insiders, messages, reports, signals
 from filinglens.sources import history, pages
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -60,6 +60,10 @@ CASES = {
     "filter_report_day": (jobs.filter_report_day, reports.FILTER_REPORT_DAY_SQL),
     "filter_side": (jobs.filter_side, reports.FILTER_SIDE_SQL),
     "cluster_buys": (jobs.cluster_buys, signals.CLUSTER_BUYS_SQL),
+    "holdings_breaks": (jobs.holdings_breaks, insiders.HOLDINGS_BREAKS_SQL),
+    "amended_filings": (jobs.amended_filings, insiders.AMENDED_FILINGS_SQL),
+    "late_filings": (jobs.late_filings, insiders.LATE_FILINGS_SQL),
+    "buying_streaks": (jobs.buying_streaks, insiders.BUYING_STREAKS_SQL),
     "role_title_variants": (jobs.role_title_variants, audit.ROLE_TITLE_VARIANTS_SQL),
 }
 
