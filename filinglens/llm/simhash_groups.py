@@ -19,10 +19,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import smallest_reachable
 from ..session import checkpoint_root
 from .arrow_text import map_slices
 from .columns import free_name
-from .components import smallest_reachable
 
 TILE = 512
 # Fingerprints that are compared in one go; a block value with more is dealt out in pairs of portions.
