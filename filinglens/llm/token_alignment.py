@@ -18,7 +18,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ from .columns import free_name
 # A space that follows white space belongs to the same run, which tokenisers may keep together.
 SPACE_IN_RUN = re.compile(r"\s ")
 WORD_START = re.compile(r"(?<=\S)(?= )")
-# Words a worker remembers: about 200 MB. When they are full, it starts anew.
-MOST_WORDS = 250_000
+# Words a worker remembers, the first it meets: about 200 MB. Frequent words are soon among them.
+MOST_WORDS = 300_000
 # Links whose counts every worker holds: 48 MB. Rarer links are counted by a join.
 MOST_LINKS = 3_000_000
 
@@ -100,8 +100,9 @@ class WordAligner:
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         letters = bytes_of_letters()
-        self.first_bytes = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
-                            for token, i in self.first.get_vocab().items()}
+        named = {i: bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+                 for token, i in self.first.get_vocab().items()}
+        self.first_bytes = [named.get(i, b"") for i in range(max(named) + 1)]
         self.second_bytes = [bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode()
                              for i, name in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
         # The model puts a space before every text but the empty one; here, each word has one.
@@ -110,31 +111,32 @@ class WordAligner:
 
     def align_words(self, words: list[str]) -> list[tuple | None]:
         """Per word: its numbers of tokens and groups, its groups as text, and its links; None if a token's bytes differ."""
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known, new = {}, words
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
+        new = {word: None for word in words if word not in self.known}
+        listed = list(new)
+        for start in range(0, len(listed), 10_000):
+            part = listed[start:start + 10_000]
             firsts = self.first.encode_batch_fast([" " + word for word in part], add_special_tokens=False)
             seconds = self.second.encode(part, num_threads=1)
             for word, first, second in zip(part, firsts, seconds, strict=True):
-                self.known[word] = self.align_ids((" " + word).encode(), first.ids, second or self.lone_space)
-        return [self.known[word] for word in words]
+                new[word] = self.align_ids((" " + word).encode(), first.ids, second or self.lone_space)
+        found = [new[word] if word in new else self.known[word] for word in words]
+        self.known.update(islice(new.items(), max(MOST_WORDS - len(self.known), 0)))
+        return found
 
     def align_ids(self, spelled: bytes, first: list[int], second: list[int]) -> tuple | None:
-        ends = []
-        for ids, names in ((first, self.first_bytes), (second, self.second_bytes)):
-            parts = [names[i] for i in ids]
-            if b"".join(parts) != spelled:
-                return None
-            ends.append(np.cumsum([len(part) for part in parts]).tolist())
-        links, cuts = align(*ends)
+        parts = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
+        if b"".join(parts[0]) != spelled or b"".join(parts[1]) != spelled:
+            return None
+        size = len(self.second_bytes)
+        if len(first) == 1 or len(second) == 1:  # one token overlaps all of the other tokeniser's
+            groups = [",".join(map(str, first)) + "|" + ",".join(map(str, second))]
+            return len(first), len(second), 1, groups[0], tuple([a * size + b for a in first for b in second])
+        links, cuts = align(*[list(accumulate(map(len, side))) for side in parts])
         groups, a, b = [], 0, 0
         for next_a, next_b in cuts:
             groups.append(",".join(map(str, first[a:next_a])) + "|" + ",".join(map(str, second[b:next_b])))
             a, b = next_a, next_b
-        size = len(self.second_bytes)
-        return len(first), len(second), len(groups), ";".join(groups), tuple(first[i] * size + second[k] for i, k in links)
+        return len(first), len(second), len(groups), ";".join(groups), tuple([first[i] * size + second[k] for i, k in links])
 
 
 @lru_cache(maxsize=1)
