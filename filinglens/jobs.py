@@ -72,6 +72,13 @@ def report_as_of(spark: SparkSession, data_dir: str) -> dt.date:
     return day + dt.timedelta(days=1)
 
 
+def reported(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dt.date]:
+    """The trades of the last loaded filing day, and the run date that reports on it."""
+    as_of = report_as_of(spark, data_dir)
+    ensure_utc(spark)
+    return history.scan_transactions(spark, table_path(data_dir, "insider_trades"), as_of - dt.timedelta(days=1)), as_of
+
+
 def latest_run_date(spark: SparkSession, data_dir: str) -> dt.date:
     """The latest date on which a buy page and a sale page were fetched successfully (else the latest date)."""
     pages = feed_pages(spark, data_dir).where(F.col("html").isNotNull()).select("url", "fetched_at")
@@ -231,56 +238,56 @@ def scan_transactions(spark, data_dir):
 
 
 def transaction_type_count(spark, data_dir):
-    return reports.transaction_type_count(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return reports.transaction_type_count(*reported(spark, data_dir))
 
 
 def relationship_count(spark, data_dir):
-    return reports.relationship_count(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return reports.relationship_count(*reported(spark, data_dir))
 
 
 def net_value_by_ticker(spark, data_dir):
-    return reports.net_value_by_ticker(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return reports.net_value_by_ticker(*reported(spark, data_dir))
 
 
 def top_buy(spark, data_dir):
-    return reports.top_buy(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return reports.top_buy(*reported(spark, data_dir))
 
 
 def top_sell(spark, data_dir):
-    return reports.top_sell(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return reports.top_sell(*reported(spark, data_dir))
 
 
 def filter_report_day(spark, data_dir):
-    return reports.filter_report_day(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return reports.filter_report_day(*reported(spark, data_dir))
 
 
 def filter_side(spark, data_dir):
-    day = reports.filter_report_day(trades(spark, data_dir), report_as_of(spark, data_dir))
+    day = reports.filter_report_day(*reported(spark, data_dir))
     return day.where(F.col("transaction_type").isin(reports.BUY, reports.SALE))
 
 
 def buy_tickers(spark, data_dir):
-    return reports.buy_tickers(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return reports.buy_tickers(*reported(spark, data_dir))
 
 
 def sale_tickers(spark, data_dir):
-    return reports.sale_tickers(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return reports.sale_tickers(*reported(spark, data_dir))
 
 
 def summary_message(spark, data_dir):
-    return messages.summary_message(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return messages.summary_message(*reported(spark, data_dir))
 
 
 def top_buy_message(spark, data_dir):
-    return messages.top_buy_message(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return messages.top_buy_message(*reported(spark, data_dir))
 
 
 def top_sell_message(spark, data_dir):
-    return messages.top_sell_message(trades(spark, data_dir), report_as_of(spark, data_dir))
+    return messages.top_sell_message(*reported(spark, data_dir))
 
 
 def daily_digest(spark, data_dir):
-    digest = messages.daily_digest(trades(spark, data_dir), report_as_of(spark, data_dir))
+    digest = messages.daily_digest(*reported(spark, data_dir))
     path = scratch_path(spark, "digest")
     load.write_digest(digest, path)
     return load.read_digest(spark, path)

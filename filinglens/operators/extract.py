@@ -23,18 +23,20 @@ from filinglens.sources.pages import feed_listings
 # of this package.
 cloudpickle.register_pickle_by_value(html_rows)
 
+MOST_DEALT_BYTES = 1 << 30
 ROW_FIELDS = [schema.SCRAPED_ROWS[name] for name in ("row_idx", "cells", "href")]
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Give the parser at least one task per core.
+    """Give the parser at least one task per core where that costs little.
 
-    A large archive is scanned in many splits and passes through unchanged.
-    Pages of a few files would otherwise be parsed by as many tasks, so they
-    are dealt out round-robin first. Only the file names are looked at.
+    The few splits of a small archive would keep most cores idle, so its pages are
+    dealt out round-robin. An archive of more than MOST_DEALT_BYTES is parsed where it is
+    scanned, however few files it has: its html is never shuffled.
     """
     target = pages.sparkSession.sparkContext.defaultParallelism
-    if len(pages.inputFiles()) < target:
+    size = int(pages._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size <= MOST_DEALT_BYTES and len(pages.inputFiles()) < target:
         return pages.repartition(target)
     return pages
 

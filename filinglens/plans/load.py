@@ -165,7 +165,8 @@ class RunResult:
 def publish_digest(spark: SparkSession, history_path: str, digest_path: str, as_of,
                    base: str = messages.DEFAULT_BASE, label: str = messages.DEFAULT_LABEL) -> None:
     """Write the messages of a run date from the stored history, without loading anything."""
-    write_digest(messages.daily_digest(history_or_empty(spark, history_path), as_of, base, label), digest_path)
+    trades = history_or_empty(spark, history_path, report_day_of(as_date(as_of)))
+    write_digest(messages.daily_digest(trades, as_of, base, label), digest_path)
 
 
 def daily_run(spark: SparkSession, pages: DataFrame, history_path: str, marker_path: str,

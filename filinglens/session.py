@@ -85,5 +85,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def replace_data_files(spark: SparkSession, folder: str, written: str) -> None:
+    """Let the only data file of ``written``, a new folder inside ``folder``, take the place of all data files there.
+
+    Files are renamed onto each other, so at least one is there at any moment.
+    ``written`` goes afterwards.
+    """
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    files = hadoop.Path(folder).getFileSystem(conf)
+
+    def data_files(path: str) -> list:
+        found = [status for status in files.listStatus(hadoop.Path(path))
+                 if status.isFile() and status.getPath().getName()[0] not in "_."]
+        return [status.getPath() for status in sorted(found, key=lambda status: status.getModificationTime())]
+
+    old, (new,) = data_files(folder), data_files(written)
+    place = old[0] if old else hadoop.Path(f"{folder}/{new.getName()}")
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(files.getUri(), conf)
+    for path in [*old[1:], new]:
+        context.rename(path, files.makeQualified(place), overwrite)
+    files.delete(hadoop.Path(written), True)
+
+
 __all__ = ["build_session", "ensure_utc", "checkpoint_root", "scratch_path",
-           "path_exists", "SESSION_CONF"]
+           "path_exists", "replace_data_files", "SESSION_CONF"]

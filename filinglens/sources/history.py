@@ -3,20 +3,23 @@
 The history is a Parquet table partitioned by ``notification_day`` (the UTC
 filing day). Loads write whole day partitions with dynamic partition
 overwrite, so a rerun replaces a day instead of duplicating it. The marker is
-a table of rows (id 1, updated_at), the last written of which names the last
-loaded filing day; it is written only after the data it describes has been committed.
+a table of one row (id 1, updated_at) that names the last loaded filing day; it
+is written only after the data it describes has been committed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from filinglens import schema
 from filinglens.functions.times import as_date
-from filinglens.session import path_exists
+from filinglens.session import path_exists, replace_data_files
 
 # A new installation treats the day 100 days before the run date as loaded.
 NEW_INSTALL_LAG_DAYS = 100
@@ -40,30 +43,46 @@ def check_schema(found, expected) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
-def scan_transactions(spark: SparkSession, path: str) -> DataFrame:
+def stored_schema(reader: DataFrameReader, source: str):
+    """The schema that all files below source share; a column of different types in two of them is a mismatch."""
+    try:
+        return reader.option("mergeSchema", "true").parquet(source).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"files below {source} differ in the type of a column") from error
+
+
+def scan_transactions(spark: SparkSession, path: str, day: dt.date | None = None) -> DataFrame:
     """The stored history with its fixed thirteen columns, after checking the files' schema.
 
-    A missing or retyped column in any file fails the read before a row is
-    returned. No stored column is ever null, so a file that lacks one shows as
-    nulls; the search for nulls is answered from the statistics in the files'
-    footers, which Spark's tasks read. Extra columns are not returned.
+    With ``day``, only that filing day is returned, and of a partitioned history
+    only the day's files are opened. A missing or retyped column in any opened
+    file fails the read before a row is returned. No stored column is ever null,
+    so a file that lacks one shows as nulls; the search for nulls is answered
+    from the statistics in the files' footers, which Spark's tasks read. Extra
+    columns are not returned.
     """
-    check_schema(spark.read.parquet(path).schema, schema.STORED_TRADES)
-    trades = spark.read.schema(schema.STORED_TRADES).parquet(path)
+    source, folder, options = path, f"{path}/notification_day={day}", {}
+    if day and path_exists(spark, folder):
+        source, options = folder, {"basePath": path}
+    check_schema(stored_schema(spark.read.options(**options), source), schema.STORED_TRADES)
+    trades = spark.read.schema(schema.STORED_TRADES).options(**options).parquet(source)
     if len(trades.inputFiles()) > 1:
         lacking = trades.where(" or ".join(f"{name} is null" for name in schema.STORED_COLUMNS))
         row = lacking.select("*", F.input_file_name().alias("file")).first()
         if row:
             columns = [name for name in schema.STORED_COLUMNS if row[name] is None]
             raise SchemaMismatch(f"missing column {', '.join(columns)} in {row['file']}")
-    return trades
+    trades = trades.select(*schema.STORED_COLUMNS)
+    return trades.where(F.col("notification_day") == F.lit(day)) if day else trades
 
 
-def history_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    """The stored history, or an empty one with its schema when nothing was stored yet."""
+def history_or_empty(spark: SparkSession, path: str, day: dt.date | None = None) -> DataFrame:
+    """The stored history, or one day of it, or an empty one with its schema when nothing was stored yet."""
     if not path_exists(spark, path) or not spark.read.schema(schema.STORED_TRADES).parquet(path).inputFiles():
         return spark.createDataFrame([], schema.STORED_TRADES)
-    return scan_transactions(spark, path)
+    return scan_transactions(spark, path, day)
 
 
 def with_ids(trades: DataFrame, keep: list[str] = ()) -> DataFrame:
@@ -106,10 +125,9 @@ def read_load_marker(spark: SparkSession, path: str | None, as_of) -> DataFrame:
 
 
 def latest_marker(spark: SparkSession, path: str) -> DataFrame:
-    """One row, ``updated_at``: the day of the marker file written last; null without a row of id 1."""
+    """One row, ``updated_at``: the day in the row of id 1; null without such a row."""
     marker = spark.read.schema(schema.LOAD_MARKER).parquet(path).where(F.col("id") == 1)
-    return marker.agg(F.max_by("updated_at", F.struct("_metadata.file_modification_time", "updated_at"))
-                      .alias("updated_at"))
+    return marker.agg(F.max("updated_at").alias("updated_at"))
 
 
 def stored_marker(spark: SparkSession, path: str | None) -> dt.date | None:
@@ -128,13 +146,15 @@ def marker_day(spark: SparkSession, path: str | None, as_of) -> dt.date:
 
 
 def write_load_marker(spark: SparkSession, path: str, day: dt.date) -> None:
-    """Make (1, day) the marker.
+    """Make (1, day) the marker's only row.
 
-    The row is added as a new file, and the latest file counts, so a crash at
-    any moment leaves either the old marker or the new one.
+    The row is written beside the marker's file and then takes its place in one
+    step, so a crash at any moment leaves either the old marker or the new one.
     """
-    (spark.createDataFrame([(1, day)], schema.LOAD_MARKER)
-     .coalesce(1).write.mode("append").parquet(path))
+    # Readers skip names that begin with an underscore.
+    beside = f"{path}/_next-{uuid.uuid4().hex}"
+    spark.createDataFrame([(1, day)], schema.LOAD_MARKER).coalesce(1).write.parquet(beside)
+    replace_data_files(spark, path, beside)
 
 
 # ---------------------------------------------------------------- the same results in SQL

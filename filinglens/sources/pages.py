@@ -8,6 +8,9 @@ metadata only; html is read again only for the chosen pages.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +38,12 @@ def with_feed(pages: DataFrame) -> DataFrame:
         "as_of", F.to_date("fetched_at"))
 
 
-def fetched_on(pages: DataFrame, as_of) -> DataFrame:
-    """Pages fetched on one UTC date, as a range on fetched_at the scan can push down."""
-    day = F.lit(as_of).cast("date")
-    return pages.where((F.col("fetched_at") >= utc_midnight(day))
-                       & (F.col("fetched_at") < utc_midnight(F.date_add(day, 1))))
+def fetched_on(pages: DataFrame, *days) -> DataFrame:
+    """Pages fetched on some UTC dates, as ranges on fetched_at that the scan can push down."""
+    def on(day) -> Column:
+        day = F.lit(day).cast("date")
+        return (F.col("fetched_at") >= utc_midnight(day)) & (F.col("fetched_at") < utc_midnight(F.date_add(day, 1)))
+    return pages.where(reduce(or_, map(on, days)))
 
 
 def feed_listings(pages: DataFrame) -> DataFrame:

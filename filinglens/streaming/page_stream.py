@@ -25,7 +25,7 @@ from filinglens.operators import messages
 from filinglens.plans.ingest import ingest
 from filinglens.plans.load import write_digest
 from filinglens.session import checkpoint_root, ensure_utc, path_exists
-from filinglens.sources.pages import read_feed_pages
+from filinglens.sources.pages import fetched_on, read_feed_pages
 
 STORE_COLUMNS = ["as_of", *schema.TRADE_COLUMNS]
 STORE_SCHEMA = T.StructType([T.StructField("as_of", T.DateType()), *schema.TRADE_FIELDS])
@@ -54,7 +54,7 @@ def process_batch(source: str, paths: StreamPaths, base: str, label: str, pages:
     touched = [r["as_of"] for r in pages.select(F.to_date("fetched_at").alias("as_of")).distinct().collect()]
     if not touched:
         return
-    all_landed = read_feed_pages(spark, source).where(F.to_date("fetched_at").isin(touched))
+    all_landed = fetched_on(read_feed_pages(spark, source), *touched)
     batch = ingest(all_landed).batch.select(*STORE_COLUMNS).checkpoint(eager=True)
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("as_of").parquet(paths.store))

@@ -13,7 +13,7 @@ from filinglens.plans import archive, ingest, load
 from filinglens.session import scratch_path
 from filinglens.sources import history, pages
 from filinglens.streaming.page_stream import StreamPaths, run_page_stream
-from tests.builders import GOOD_CELLS, GOOD_HREF, page_html, pages_frame, stored_trades, utc
+from tests.builders import DAY_ROWS, GOOD_CELLS, GOOD_HREF, page_html, pages_frame, stored_trades, utc
 
 AS_OF = dt.date(2024, 6, 26)
 
@@ -141,3 +141,31 @@ def test_messages_are_written_without_a_load(spark):
     load.publish_digest(spark, f"{root}/history", f"{root}/second", AS_OF)
     first, second = (load.read_digest(spark, f"{root}/{name}").orderBy("seq").collect() for name in ("first", "second"))
     assert len(first) == 3 and first == second
+
+
+def test_retyped_columns_and_single_days(spark, tmp_path):
+    path = str(tmp_path / "history")
+    trades = stored_trades(spark, DAY_ROWS)
+    history.write_history(trades, path)
+    day = history.scan_transactions(spark, path, dt.date(2024, 6, 25))
+    assert {file.rsplit("/", 2)[1] for file in day.inputFiles()} == {"notification_day=2024-06-25"}
+    assert day.count() == 9 and day.columns == schema.STORED_COLUMNS
+    assert history.scan_transactions(spark, path, dt.date(2020, 1, 1)).count() == 0
+    retyped = trades.limit(1).withColumn("shares", F.col("shares").cast("int"))
+    retyped.drop("notification_day").write.parquet(f"{path}/notification_day=2024-07-01")
+    with pytest.raises(history.SchemaMismatch):
+        history.scan_transactions(spark, path)
+    with pytest.raises(history.SchemaMismatch):
+        history.scan_transactions(spark, path, dt.date(2024, 7, 1))
+    assert history.scan_transactions(spark, path, dt.date(2024, 6, 25)).count() == 9
+
+
+def test_marker_has_one_row_after_each_write(spark, tmp_path):
+    path = str(tmp_path / "marker")
+    for day in (3, 5, 4):
+        history.write_load_marker(spark, path, dt.date(2024, 6, day))
+        assert [tuple(row) for row in spark.read.parquet(path).collect()] == [(1, dt.date(2024, 6, day))]
+    # Several files, as after an appending writer.
+    spark.range(3).selectExpr("1 as id", "date'2024-01-01' as updated_at").repartition(3).write.mode("append").parquet(path)
+    history.write_load_marker(spark, path, dt.date(2024, 6, 1))
+    assert [tuple(row) for row in spark.read.parquet(path).collect()] == [(1, dt.date(2024, 6, 1))]
