@@ -154,10 +154,12 @@ class PieceModel:
             # Of merges that overlap in a row (as in aaaa), the first, third, ... take place.
             row = np.append(True, np.diff(at) != 1)[:len(at)]
             offset = at - at[np.maximum.accumulate(np.where(row, np.arange(len(at)), 0))]
-            first = np.append(True, np.diff(of) != 0)[:len(at)]
             merged = self.pair_pieces[pair[at]]
-            take = np.where(self.one_at_a_time[merged[np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))]],
-                            first, offset % 2 == 0)
+            take = offset % 2 == 0
+            # Pieces of equal rank may differ: a word's merges stop behind the first that could open an earlier pair.
+            opening = np.cumsum(np.append(0, take & self.one_at_a_time[merged]))[:len(at)]
+            first = np.append(True, np.diff(of) != 0)[:len(at)]
+            take &= opening == opening[np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))]
             at = at[take]
             symbols[at] = merged[take]
             keep = alive[word]
