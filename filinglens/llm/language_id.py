@@ -7,20 +7,20 @@ length of which any run is known speaks for it.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow_text import map_slices, word_codes
 from .training_samples import sample_labelled_texts
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 LONGEST_RUN = 5
 UNKNOWN = "und"
 
