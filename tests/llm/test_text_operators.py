@@ -60,6 +60,8 @@ def test_merge_rounds_on_random_texts(processor):
     parts = ["a", "b", " ", "    ", "\t", "the", "é", "中", "🎉", "▁", "aaa", "ing", "\x00", "==", "ب"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(2000)]
     assert model.encode(pa.array(texts)).to_pylist() == processor.encode(texts)
+    runs = [f"a{c * n}b" for c in " =-.#a" for n in range(1, 301)] + [" " * n for n in range(301)]
+    assert model.encode(pa.array(runs)).to_pylist() == processor.encode(runs)
     ids = [[rng.randrange(processor.get_piece_size()) for _ in range(5)] for _ in range(500)]
     assert model.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == [processor.decode(i) for i in ids]
 
@@ -139,10 +141,30 @@ def test_words_are_not_cut_inside_characters():
     assert [len(benchmark_leaks.plain_words(text)) for text in ("Он хорошо ходит", "voilà, là-bas", "Åse på Åland")] == [3, 3, 3]
     item = "он хорошо ходит à Åland и там пьёт хороший чай"
     text = f"Хор, voilà Åse: {item}"
-    found = benchmark_leaks.leaks_of(text, [benchmark_leaks.LeakFinder([("1", item)])])
+    found = benchmark_leaks.leaks_of(text, benchmark_leaks.LeakFinder([("1", item)]))
     assert found == {"n_words": 13, "n_hit": 10, "items": ["1"], "spans": [{"start": text.index(item), "end": len(text)}]}
 
 
+def test_leaks_equal_a_search_for_every_window(spark):
+    rng = random.Random(4)
+    words = ["a", "b", "ж"]
+    items = [(rng.choice(["x", "y", "z", None]), " ".join(rng.choices(words, k=rng.choice([0, 2, 5, 12, 14])))) for _ in range(12)]
+    texts = [" ".join(rng.choices([*words, "new"], [9, 9, 9, 1], k=rng.randint(0, 60))) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(rows, spark.createDataFrame(items, "item_id string, text string")).collect()
+    for row in found:
+        own, hit, named = row.text.split(), set(), set()
+        for item, text in items:
+            whole = text.split()
+            size = min(10, len(whole))
+            for window in [whole[i:i + size] for i in range(len(whole) - size + 1)] if size else []:
+                for i in range(len(own) - size + 1):
+                    if own[i:i + size] == window:
+                        hit |= set(range(i, i + size))
+                        named |= {item} - {None}
+        assert (row.leaks.n_words, row.leaks.n_hit, row.leaks["items"]) == (len(own), len(hit), sorted(named))
+
+
 def test_toxicity_of_held_out_texts():
     rng = random.Random(1)
     plain = [f"w{i}x" for i in range(300)]
@@ -169,8 +191,8 @@ def test_samples_are_bounded_and_hold_no_copies(spark):
 
 def test_languages_of_unseen_words_and_of_texts_without_letters():
     model = language_id.fit_words([("der hund und die katze", "de"), ("the dog and the cat", "en")] * 3)
-    languages, scores = language_id.identify(["the hundkatze und die", "the dogs and cats", None, "", "12 !"], model)
-    assert languages == ["de", "en", "und", "und", "und"]
+    languages, scores = language_id.identify(["the hundkatze und die", "the dogs and cats", None, "", "12 !", "½ ² ① Ⅷ"], model)
+    assert languages == ["de", "en", "und", "und", "und", "und"]
     assert (scores[:2] > 0.5).all() and (scores[2:] == 0).all()
 
 
