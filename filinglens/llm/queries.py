@@ -107,10 +107,15 @@ def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as WARC archives in the cluster's shared folder, and list the records read back from them."""
+    """Write all pages as WARC archives in the cluster's shared folder, and list the records read back from them.
+
+    Bytes that cannot be read back stop the job, since pages would be missing.
+    """
     path = scratch_path(spark, "page-archives")
     web_archives.write_archives(read(spark, data_dir, "pages"), path)
-    return (web_archives.read_archives(spark, path, payloads=False).filter("gap is null")
+    lost = F.raise_error(F.concat_ws(" ", F.lit("unreadable bytes in"), "file", F.lit("from"), "start", F.lit("to"), "end"))
+    return (web_archives.read_archives(spark, path, payloads=False)
+            .filter(F.when(F.col("gap").isNull(), True).otherwise(lost.cast("boolean")))
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
 
 

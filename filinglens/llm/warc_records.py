@@ -3,7 +3,8 @@
 The reader accepts plain archives and archives of gzip members. Where a record
 fails a check (broken compression, no version line, a wrong length or digest),
 it looks for the next member or version line from which a record can be read,
-goes on there, and reports the bytes in between as a gap.
+goes on there, and reports the bytes in between as a gap. A damaged member is
+unpacked as far as it goes, and its sound records are read all the same.
 """
 
 from __future__ import annotations
@@ -82,47 +83,72 @@ def read_record(data: bytes, at: int) -> Record:
     return Record(at, end + len(END), headers, block)
 
 
-def read_member(data: bytes, at: int) -> tuple[bytes, int]:
-    """Content of the gzip member that begins at a place, and where it ends."""
+def read_member(data: bytes, start: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member that begins at a place, where reading ended, and what is wrong with the member."""
     unpacker, parts, view = zlib.decompressobj(31), [], memoryview(data)
+    at, step = start, CHUNK
     while not unpacker.eof:
         if at >= len(data):
-            raise Broken("compression without an end")
+            return b"".join(parts), at, "compression without an end"
         try:
-            parts.append(unpacker.decompress(view[at:at + CHUNK]))
+            parts.append(unpacker.decompress(view[at:at + step]))
         except zlib.error:
-            raise Broken("broken compression") from None
-        at = min(at + CHUNK, len(data)) - len(unpacker.unused_data)
-    return b"".join(parts), at
+            if step == 1:
+                return b"".join(parts), at, "broken compression"
+            # Unpack the sound part again, then go on byte by byte to get all that stands before the fault.
+            unpacker, step = zlib.decompressobj(31), 1
+            parts = [unpacker.decompress(view[start:at])]
+            continue
+        at = min(at + step, len(data)) - len(unpacker.unused_data)
+    return b"".join(parts), at, None
+
+
+def read_content(content: bytes) -> tuple[list[Record], str | None]:
+    """The sound records of a member's content, and the first fault between them."""
+    found, at, fault = [], 0, None
+    while at < len(content):
+        try:
+            found.append(read_record(content, at))
+            at = found[-1].end
+        except Broken as error:
+            fault = fault or str(error)
+            line = VERSION_LINE.search(content, at + 1)
+            at = line.start() if line else len(content)
+    return found, fault
 
 
 def read_archive(data: bytes) -> Iterator[Record | Gap]:
-    """All records that can be read, and the gaps between them, in order."""
+    """All records that can be read, and the gaps between them, in order.
+
+    Records out of a damaged member come before the gap that covers the member.
+    """
     at, lost, reason = 0, None, ""
     while at < len(data):
-        try:
-            if data.startswith(MEMBER, at):
-                content, end = read_member(data, at)
-                # A member may hold several records, or none.
-                found, inner = [], 0
-                while inner < len(content):
-                    found.append(read_record(content, inner))
-                    inner = found[-1].end
-                found = [Record(at, end, record.headers, record.block) for record in found]
-            else:
-                found = [read_record(data, at)]
+        packed = data.startswith(MEMBER, at)
+        if packed:
+            # A member may hold several records, or none.
+            content, end, broken = read_member(data, at)
+            found, fault = read_content(content)
+            found = [Record(at, end, record.headers, record.block) for record in found]
+            fault = broken or fault
+        else:
+            try:
+                found, broken, fault = [read_record(data, at)], None, None
                 end = found[0].end
-        except Broken as error:
-            if lost is None:
-                lost, reason = at, str(error)
-            line = VERSION_LINE.search(data, at + 1)
-            places = [place for place in (data.find(MEMBER, at + 1), line.start() if line else -1) if place >= 0]
-            at = min(places, default=len(data))
-            continue
-        if lost is not None:
+            except Broken as error:
+                found, end, broken = [], at + 1, str(error)
+                fault = broken
+        if lost is not None and fault is None:
             yield Gap(lost, at, reason)
             lost = None
         yield from found
+        if fault is not None and lost is None:
+            lost, reason = at, fault
+        if broken is not None:
+            # Another member may begin within what was unpacked, but plain records there have been read.
+            line = VERSION_LINE.search(data, end)
+            places = [place for place in (data.find(MEMBER, at + 1), line.start() if line else -1) if place >= 0]
+            end = min(places, default=len(data))
         at = end
     if lost is not None:
         yield Gap(lost, len(data), reason)

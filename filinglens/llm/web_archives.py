@@ -23,6 +23,8 @@ from .warc_records import END, Gap, compress_member, read_archive, read_headers,
 # Shorter payloads are stored in full even if they repeat.
 REVISIT_BYTES = 100
 RECORDS_PER_FILE = 1000
+# Payload bytes of the records that leave the reader together.
+BATCH_BYTES = 16 * 1024 * 1024
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NOT_IN_HEADERS = re.compile(r"[\x00-\x20\x7f]")
 RECORD_TYPE = ("file string, start long, end long, gap string, page_id long, url string, record_type string, "
@@ -107,7 +109,14 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"], batch["content"], strict=True):
-                yield pa.RecordBatch.from_pylist(list(rows_of(file.as_py(), content.as_py())), schema=schema)
+                rows, size = [], 0
+                for row in rows_of(file.as_py(), content.as_py()):
+                    rows.append(row)
+                    size += len(row.get("payload") or b"") + 1000
+                    if size > BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                        rows, size = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([
         ("file", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("gap", pa.string()),

@@ -99,5 +99,34 @@ def test_reading_goes_on_after_damage(pack):
     assert [type(part).__name__ for part in found] == ["Record", "Gap", "Record", "Record", "Record"]
     assert (found[1].start, found[1].end) == (start, end)
     cut = list(warc_records.read_archive(b"".join(records)[:-9]))
-    assert [type(part).__name__ for part in cut] == ["Record"] * 4 + ["Gap"]
+    # The cut takes the end of a plain record, but of a member only its checksum: that record still proves sound.
+    whole = 4 if pack is bytes else 5
+    assert [type(part).__name__ for part in cut] == ["Record"] * whole + ["Gap"]
     assert list(warc_records.read_archive(b"")) == []
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_sound_records_of_a_damaged_member_come_back(level):
+    random = hashlib.shake_256(b"made up").hexdigest(20000)
+    blocks = [f"{n} {random[8000 * n:8000 * n + 8000]}".encode() for n in range(5)]
+    records = [warc_records.record_bytes({"WARC-Type": "response"}, block) for block in blocks]
+    damaged = [*records[:2], records[2].replace(blocks[2][:9], b"#########"), *records[3:]]
+    last = warc_records.compress_member(records[0])
+    # A sound member with one damaged record, and one whose checksum is wrong as well.
+    member = warc_records.compress_member(b"".join(damaged), level)
+    for packed in (member, member[:-8] + bytes(4) + member[-4:]):
+        found = list(warc_records.read_archive(packed + last))
+        assert [part.block for part in found if isinstance(part, warc_records.Record)] == [
+            blocks[0], blocks[1], blocks[3], blocks[4], blocks[0]]
+        assert [(part.start, part.end) for part in found if isinstance(part, warc_records.Gap)] == [(0, len(packed))]
+    # Where the member is cut short, all records before the cut are sound.
+    cut = warc_records.compress_member(b"".join(records), level)
+    found = list(warc_records.read_archive(cut[:len(cut) * 7 // 10] + last))
+    assert [part.block for part in found if isinstance(part, warc_records.Record)] == [*blocks[:3], blocks[0]]
+
+
+def test_large_archives_leave_the_reader_in_batches(spark, pages, monkeypatch):
+    monkeypatch.setattr(web_archives, "BATCH_BYTES", 1500)
+    path = scratch_path(spark, "test-batches")
+    web_archives.write_archives(pages.coalesce(1), path)
+    assert sorted(r.page_id for r in web_archives.read_archives(spark, path).collect()) == [page[0] for page in PAGES]
