@@ -11,3 +11,8 @@ def free_name(wanted: str, taken: Iterable[str]) -> str:
     while wanted.lower() in names:
         wanted = "_" + wanted
     return wanted
+
+
+def quoted(names: Iterable[str]) -> list[str]:
+    """The names as expressions for select(), which else takes a dot for a field of a struct."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]

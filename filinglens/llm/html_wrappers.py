@@ -3,7 +3,8 @@
 The pages of a host come from one layout. Their trees are laid over each other
 by simple tree matching: children of matched elements are paired in order so
 that as many nodes as possible correspond. A slot that shows the same text on
-most pages belongs to the layout; slots whose text varies hold content. Page
+most pages belongs to the layout, unless it stands within the region that holds
+the varying text; slots whose text varies hold content. Page
 regions that HTML itself, or the class names of the page, mark as menus,
 adverts, comments and the like are no content, though their text varies,
 unless they hold the article.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .columns import free_name
+from .columns import free_name, quoted
 from .page_tree import Node, parse_page
 from .small_tables import broadcast_if_few
 
@@ -49,6 +50,8 @@ NAME_WORD = re.compile(r"[a-z]+")
 GROUP_PAGES = 400
 # A text belongs to the layout if it fills its slot on this share of the pages, and on so many pages at least.
 LAYOUT_SHARE, LAYOUT_PAGES = 0.6, 4
+# The article's region is the innermost element with this share of the varying text.
+REGION_SHARE = 0.9
 
 
 class Slot:
@@ -222,6 +225,25 @@ def texts_of(page: Node) -> list[Node]:
     return found
 
 
+def article_region(page: Node, sizes: dict[int, int]) -> set[int]:
+    """Ids of the text nodes in the innermost element with nearly all varying text; sizes has its lengths, by id.
+
+    The body as a whole is no such region: the layout's own texts lie there too.
+    """
+    entered, ahead = [], [(page, 0)]
+    while ahead:
+        node, parent = ahead.pop()
+        ahead += [(child, len(entered)) for child in reversed(node.kids)]
+        entered.append((node, parent))
+    size = [sizes.get(id(node), 0) for node, _ in entered]
+    for i in range(len(entered) - 1, 0, -1):
+        size[entered[i][1]] += size[i]
+    # Children come after their parents, and two elements side by side cannot both hold so much.
+    region = max(i for i, (node, _) in enumerate(entered) if node.tag and size[i] >= REGION_SHARE * size[0])
+    region = entered[region][0]
+    return set() if region is page or region.tag in ("html", "body") else {id(node) for node in texts_of(region)}
+
+
 def main_texts(pages: list[str]) -> list[str]:
     """Main text of each of several pages of one host."""
     trees = [parse_page(html) for html in pages]
@@ -239,7 +261,10 @@ def main_texts(pages: list[str]) -> list[str]:
     for tree, page in zip(trees, places, strict=True):
         varying = [node for slot, node in page if slot.wordings[node.text] < enough]
         inside = article_texts(tree, {id(node): len(node.text) for node in varying})
-        found.append("\n".join(node.text for node in varying if id(node) in inside))
+        kept = {id(node): len(node.text) for node in varying if id(node) in inside}
+        if kept and len(kept) < len(inside):
+            kept = inside & (kept.keys() | article_region(tree, kept))
+        found.append("\n".join(node.text for _, node in page if id(node) in kept))
     return found
 
 
@@ -265,16 +290,22 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", in
     host, groups, cell = (free_name(name, taken) for name in ("page_host", "page_groups", "page_cell"))
     large = (pages.groupBy(host_of(F.col(url)).alias(host)).count().filter(F.col("count") > GROUP_PAGES)
              .select(host, F.ceil(F.col("count") / GROUP_PAGES).alias(groups)))
-    source = pages.select(*[F.col(name) for name in names], F.coalesce(html, F.lit("")).alias(html),
+    source = pages.select(*quoted(names), F.coalesce(html, F.lit("")).alias(html),
                           host_of(F.col(url)).alias(host))
     # One key for host and group: a host's pages must not meet in one task because the join dealt them so.
     hashed = [field.name for field in kept if "map<" not in field.dataType.simpleString()]  # maps have no hash
-    group = F.pmod(F.xxhash64(*[F.col(f"`{name}`") for name in hashed], html), F.coalesce(groups, F.lit(1)))
-    dealt = source.join(broadcast_if_few(large), host, "left").select(*names, html, F.concat_ws(" ", host, group).alias(cell))
+    group = F.pmod(F.xxhash64(*quoted(hashed), html), F.coalesce(groups, F.lit(1)))
+    dealt = source.join(broadcast_if_few(large), host, "left").select(*quoted(names), html, F.concat_ws(" ", host, group).alias(cell))
+
+    # Grouping by Arrow tables takes no column names with dots: the columns go by number until the result.
+    numbered = [f"c{i}" for i in range(len(names) + 2)]
 
     def texts(table: pa.Table) -> pa.Table:
-        order = pa.compute.sort_indices(table[html])  # the same layout whatever order the rows arrive in
+        source = numbered[-2]
+        order = pa.compute.sort_indices(table[source])  # the same layout whatever order the rows arrive in
         table = table.take(order)
-        return table.select(names).append_column(into, pa.array(main_texts(table[html].to_pylist()), pa.string()))
+        found = pa.array(main_texts(table[source].to_pylist()), pa.string())
+        return table.select(numbered[:-2]).rename_columns(names).append_column(into, found)
 
-    return dealt.groupBy(cell).applyInArrow(texts, T.StructType([*kept, T.StructField(into, T.StringType())]))
+    return (dealt.toDF(*numbered).groupBy(numbered[-1])
+            .applyInArrow(texts, T.StructType([*kept, T.StructField(into, T.StringType())])))

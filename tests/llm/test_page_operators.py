@@ -26,6 +26,13 @@ def test_varying_slots_are_content_and_constant_ones_layout():
     assert found == [f"Title {n}\nFish & chips no. {n} now\nMore {n}" for n in range(8)]
 
 
+def test_lines_that_all_articles_share_stay_in_them():
+    page = ("<body><div>Daily Planet</div><div><h1>Title {n}</h1><p>Story {n}</p><h2>Conclusion</h2><p>End {n}</p></div>"
+            "<div>All rights reserved</div></body>")
+    found = html_wrappers.main_texts([page.format(n=n) for n in range(8)])
+    assert found == [f"Title {n}\nStory {n}\nConclusion\nEnd {n}" for n in range(8)]
+
+
 def test_copies_of_an_article_do_not_make_it_layout():
     page = "<body><article><h1>One title</h1><p>The same long article on every page.</p></article></body>"
     assert set(html_wrappers.main_texts([page] * 20)) == {"One title\nThe same long article on every page."}
@@ -54,6 +61,8 @@ def test_main_text_of_odd_pages(pages):
     found = {r.page_id: r.text for r in html_wrappers.extract_main_text(pages).collect()}
     assert found[3] == "" and found[1] == "\n".join(["one"] * 20) and len(found) == len(PAGES)
     assert html_wrappers.extract_main_text(pages.limit(0)).count() == 0
+    dotted = html_wrappers.extract_main_text(pages.withColumnRenamed("page_id", "page.id"))
+    assert {r["page.id"]: r.text for r in dotted.collect()} == found
 
 
 def test_longest_site_rule_decides(pages):
