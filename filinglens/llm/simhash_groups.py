@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..operators.components import smallest_reachable
 from ..session import checkpoint_root
 from .arrow_text import map_slices
-from .columns import free_name
+from .columns import free_name, quoted
 
 TILE = 512
 # Fingerprints that are compared in one go; a block value with more is dealt out in pairs of portions.
@@ -180,4 +180,4 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     copies = (with_components(docs, doc_id, text, shingle_words, radius).filter("id != component_id")
               .select(F.col("id").alias(doc_id), F.col("checksum").alias(checksum)))
     return (docs.withColumn(checksum, F.xxhash64(text)).join(copies, [doc_id, checksum], "left_anti")
-            .select(docs.columns))
+            .select(quoted(docs.columns)))

@@ -112,6 +112,8 @@ def test_a_text_under_a_repeated_id_is_not_lost(spark):
     rows = [(1, copied, "a"), (5, own, "b"), (5, copied, "c"), (None, own, "d"), (7, own, "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, checksum string")
     assert sorted(r.checksum for r in simhash_groups.drop_near_copies(docs).collect()) == ["a", "b", "d"]
+    dotted = simhash_groups.drop_near_copies(docs.withColumnRenamed("checksum", "check.sum"))
+    assert sorted(r["check.sum"] for r in dotted.collect()) == ["a", "b", "d"]
 
 
 def test_shards_are_contiguous_balanced_and_gapless(spark):
