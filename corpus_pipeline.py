@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglens.llm import benchmark_leaks, language_id, queries, sentencepiece_codec, simhash_groups, toxicity
-from filinglens.llm.columns import free_name
+from filinglens.llm.columns import free_name, quoted
 from filinglens.session import scratch_path
 
 LEAST_TOXIC_SCORE = 0.5
@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     model = queries.fit_document_toxicity(spark, data_dir)
     score = free_name("toxicity", docs.columns)
     return (toxicity.score_toxicity(docs, model, into=score)
-            .filter(F.col(score) < LEAST_TOXIC_SCORE).select(docs.columns))
+            .filter(F.col(score) < LEAST_TOXIC_SCORE).select(quoted(docs.columns)))
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     judged = free_name("language", docs.columns)
     return (language_id.identify_language(docs, model, into=judged)
             .filter((F.col(judged).lang != language_id.UNKNOWN) & (F.col(judged).score >= LEAST_LANGUAGE_SCORE))
-            .select(docs.columns))
+            .select(quoted(docs.columns)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Documents that share no passage with the benchmark."""
     leaks = free_name("leaks", docs.columns)
     found = benchmark_leaks.find_leaks(docs, queries.read(spark, data_dir, "benchmark"), into=leaks)
-    return found.filter(F.col(leaks).n_hit == 0).select(docs.columns)
+    return found.filter(F.col(leaks).n_hit == 0).select(quoted(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
