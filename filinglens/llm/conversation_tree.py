@@ -176,11 +176,13 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None)
                           F.col("hash_b").alias("parent_b"), F.col("conv_id").alias("parent_conv_id"))
     tree = (tree.join(parents, ["depth", "parent_a", "parent_b"], "left")
             .join(digest_ends(shared.filter("last")), NODE, "left"))
+    # A parent that is not in this table belongs to one conversation only, so to the same one as its child.
+    parent = F.when(F.col("depth") > 0, F.coalesce("parent_conv_id", "conv_id")).alias("parent_conv_id")
     nobody = F.sha2(F.lit(""), 256)
     one = F.lit(1).cast("long")
     tails = screened.filter(single).select(
         "conv_id", F.col("depth").cast("long"), F.col("conv_id").alias("parent_conv_id"), one.alias("n_convs"),
         (~F.col("last")).cast("long").alias("n_children"), one.alias("n_leaves"), none.alias("saved_tokens"),
         F.when(F.col("last"), F.sha2(F.col("conv_id").cast("string"), 256)).otherwise(nobody).alias("ends_sha256"))
-    return tree.select("conv_id", F.col("depth").cast("long"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+    return tree.select("conv_id", F.col("depth").cast("long"), parent, "n_convs", "n_children", "n_leaves",
                        "saved_tokens", F.coalesce("ends_sha256", nobody).alias("ends_sha256")).unionByName(tails)

@@ -114,3 +114,16 @@ def test_conversation_tree_equals_listing_beginnings(spark):
     expected = spark.range(1).select(F.sha2(F.lit("1"), 256), F.sha2(F.lit("0,2"), 256)).first()
     assert [row[0] for row in ends] == list(expected)
     assert conversation_tree.conversation_tree(turns.limit(0)).count() == 0
+
+
+def test_conversation_tree_with_a_crowded_sketch(spark, monkeypatch):
+    # So many made-up beginnings that the sketch takes some single ones for shared.
+    monkeypatch.setattr(conversation_tree, "MOST_CELL_BITS", 15)
+    talks = {conv: [("u", str(conv % 50))] + [("a", f"{conv} {turn}") for turn in range(conv % 12)] for conv in range(2500)}
+    rows = [(conv, turn, *said) for conv, turns in talks.items() for turn, said in enumerate(turns)]
+    found = conversation_tree.conversation_tree(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    got = {tuple(row)[:4] for row in found.collect()}
+    shared = {(first, 1, 0, 50) for first in range(50)} | {(0, 0, None, 2500)}
+    own = {(conv, depth, conv if depth > 2 else conv % 50, 1) for conv, turns in talks.items()
+           for depth in range(2, len(turns) + 1)}
+    assert got == shared | own
