@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from filinglens.operators.reports import BUY, SALE
+from filinglens.session import checkpoint_root
 
 
 def cluster_buys(trades: DataFrame, days: int = 30, min_owners: int = 3) -> DataFrame:
@@ -49,6 +53,40 @@ def daily_quantiles(trades: DataFrame, keys: list[str], points: int = 100) -> Da
             .select(*keys, "notification_day", "value", length.alias("weight")))
 
 
+def usual_values(daily: DataFrame, keys: list[str], days: int, min_trades: int) -> DataFrame:
+    """For each key and filing day: the trades of the ``days`` before it, if enough, and their median value.
+
+    daily holds weighted values as from daily_quantiles. Each block of days is worked out
+    with the block before it, so a group has a few values for each of its days,
+    and only these are shuffled, not every window of days.
+    """
+    number = F.datediff("notification_day", F.lit("1970-01-01").cast("date"))
+    block = F.floor(number / days)
+    # A day's values matter to later days in its own block of days and in the next.
+    blocks = daily.select(*keys, "value", "weight", number.alias("number"), F.explode(F.array(block, block + 1)).alias("block"))
+    types = {field.name: field.dataType for field in daily.schema.fields}
+    found = T.StructType([*[T.StructField(key, types[key]) for key in keys], T.StructField("number", T.IntegerType()),
+                          T.StructField("trades", T.LongType()), T.StructField("usual", T.DoubleType())])
+
+    def medians(group: pa.Table) -> pa.Table:
+        group = group.sort_by("value")
+        number, weight = group["number"].to_numpy(), group["weight"].to_numpy()
+        value, known = group["value"].fill_null(0).to_numpy(), group["value"].is_valid().to_numpy()
+        rows = []
+        for day in np.unique(number[number // days == group["block"][0].as_py()]).tolist():
+            before = (number >= day - days) & (number < day)
+            trades, reached = int(weight[before].sum()), np.cumsum(weight[before] * known[before])
+            if trades >= min_trades and len(reached) and reached[-1]:
+                middle = np.searchsorted(reached, [(reached[-1] - 1) // 2, reached[-1] // 2], side="right")
+                rows.append((day, trades, float(value[before][middle].mean())))
+        columns = [pa.array([group[key][0].as_py()] * len(rows), pa.string()) for key in keys]
+        columns += [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int32(), pa.int64(), pa.float64()))]
+        return pa.Table.from_arrays(columns, [*keys, "number", "trades", "usual"])
+
+    return (blocks.groupBy(*keys, "block").applyInArrow(medians, found)
+            .select(*keys, F.date_from_unix_date("number").alias("notification_day"), "trades", "usual"))
+
+
 def unusual_trade_values(trades: DataFrame, days: int = 90, factor: float = 10, min_trades: int = 20) -> DataFrame:
     """Buys and sales worth more than ``factor`` times the median of their ticker and side over the ``days`` before.
 
@@ -57,15 +95,11 @@ def unusual_trade_values(trades: DataFrame, days: int = 90, factor: float = 10,
     fewer than ``min_trades`` to compare with are left out.
     """
     keys = ["ticker", "transaction_type"]
-    trades = trades.where(F.col("transaction_type").isin(BUY, SALE))
-    # A day's values matter to later days in its own block of days and in the next.
-    number = F.datediff("notification_day", F.lit("1970-01-01").cast("date"))
-    report_days = trades.select(*keys, F.col("notification_day").alias("day"), F.floor(number / days).alias("block")).distinct()
-    blocks = F.array(F.floor(number / days), F.floor(number / days) + 1)
-    seen = daily_quantiles(trades, keys).withColumn("block", F.explode(blocks)).join(report_days, [*keys, "block"])
-    usual = (seen.where(F.datediff("day", "notification_day").between(1, days)).groupBy(*keys, "day")
-             .agg(F.sum("weight").alias("trades"), F.percentile("value", F.lit(0.5), F.col("weight")).alias("usual"))
-             .where(F.col("trades") >= min_trades).withColumnRenamed("day", "notification_day"))
+    checkpoint_root(trades.sparkSession)
+    # Kept, as they are read twice and the search for copies shuffles whole rows.
+    trades = (trades.where(F.col("transaction_type").isin(BUY, SALE) & F.col("notification_day").isNotNull())
+              .select("id", "ticker", "owner", "transaction_type", "value", "notification_day").checkpoint())
+    usual = usual_values(daily_quantiles(trades, keys), keys, days, min_trades)
     return (trades.join(usual, [*keys, "notification_day"]).where(F.col("value") > factor * F.col("usual"))
             .select("id", "ticker", "owner", "transaction_type", "value", "notification_day", "trades", "usual"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -179,3 +180,17 @@ def test_unseen_periods_are_the_minutes_that_no_snapshot_spans(spark, scale):
                 expected.append((feed, reached + minute, start - minute))
             reached = max(reached, end)
     assert sorted(map(tuple, jobs.unseen_periods(spark, folder).collect())) == sorted(expected)
+
+
+def test_usual_values_of_days_in_several_blocks(spark):
+    day = [dt.date(2024, 1, 1) + dt.timedelta(days=number) for number in range(25)]
+    rows = [("AB", "Buy", day[number], value, 1 + number % 3) for number in range(0, 25, 2) for value in (number, 50 - number)]
+    daily = spark.createDataFrame(rows, "ticker string, transaction_type string, notification_day date, value long, weight long")
+    found = signals.usual_values(daily, ["ticker", "transaction_type"], 10, 5).collect()
+    expected = {}
+    for of in {row[2] for row in rows}:
+        before = [value for _, _, on, value, weight in rows if 1 <= (of - on).days <= 10 for _ in range(weight)]
+        if len(before) >= 5:
+            expected[of] = (len(before), statistics.median(before))
+    assert len(found) == len(expected)
+    assert {row.notification_day: (row.trades, row.usual) for row in found} == expected
