@@ -127,6 +127,17 @@ def spelling_keys(words: Column) -> Column:
     return F.flatten(F.array_compact(F.transform(words, keys_of)))
 
 
+def shared_keys(names: DataFrame) -> DataFrame:
+    """For distinct names (words): those of their spelling keys that another name has too, in whatever ticker.
+
+    The same names recur in many tickers, and most keys belong to one name only, so few are left to compare in each ticker.
+    """
+    keys = names.select("words", F.explode(spelling_keys(F.col("words"))).alias("key"))
+    same_key = Window.partitionBy("key.a", "key.b")
+    return (keys.withColumns({"first": F.min("words").over(same_key), "last": F.max("words").over(same_key)})
+            .where("first <> last").groupBy("words").agg(F.collect_list("key").alias("keys")))
+
+
 def owner_name_variants(trades: DataFrame) -> DataFrame:
     """Different spellings of one insider's name within a ticker, with the one that most trades have.
 
@@ -137,15 +148,17 @@ def owner_name_variants(trades: DataFrame) -> DataFrame:
     """
     checkpoint_root(trades.sparkSession)
     owners = (trades.groupBy(*INSIDER).agg(F.count("*").alias("trades"))
-              .withColumn("words", name_words(F.col("owner"))).where("size(words) > 0"))
+              .withColumn("words", name_words(F.col("owner"))).where("size(words) > 0").checkpoint())
     # Names of the same words are one node, whose number the checkpoint keeps.
     nodes = owners.select("ticker", "words").distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
-    keys = nodes.select("ticker", "node", F.inline(spelling_keys(F.col("words"))))
+    keys = nodes.join(shared_keys(nodes.select("words").distinct()), "words").select("ticker", "node", F.inline("keys"))
     role = F.col("role")
     # All names of a key are linked to one: to the whole word, or, if only one place differs, to the first of them.
-    anchors = keys.groupBy("ticker", "a", "b").agg(F.coalesce(
-        F.max(F.when(role == "whole", F.col("node"))), F.min(F.when(role == "replaced", F.col("node")))).alias("anchor"))
-    links = keys.join(anchors, ["ticker", "a", "b"]).where("node <> anchor")
+    # A key has no more names than there are characters to differ by.
+    same_key = Window.partitionBy("ticker", "a", "b")
+    anchor = F.coalesce(F.max(F.when(role == "whole", F.col("node"))).over(same_key),
+                        F.min(F.when(role == "replaced", F.col("node"))).over(same_key))
+    links = keys.withColumn("anchor", anchor).where("node <> anchor")
     linked = smallest_reachable(links.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
     return group_owners(owners, nodes, linked)
 

@@ -194,3 +194,9 @@ def test_usual_values_of_days_in_several_blocks(spark):
             expected[of] = (len(before), statistics.median(before))
     assert len(found) == len(expected)
     assert {row.notification_day: (row.trades, row.usual) for row in found} == expected
+
+
+def test_only_spelling_keys_of_several_names_are_compared(spark):
+    names = spark.createDataFrame([(["anna", "miller"],), (["anna", "muller"],), (["carpenter", "zoe"],)], "words array<string>")
+    found = {tuple(row.words): len(row["keys"]) for row in insiders.shared_keys(names).collect()}
+    assert found == {("anna", "miller"): 2, ("anna", "muller"): 2}
