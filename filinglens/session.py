@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Most html that Spark hands to a page parser at once. A worker holds a few copies of it, whatever an archive's size.
+PAGE_BATCH_BYTES = 8 * 1024 * 1024
+
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,9 +25,7 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Checkpointed intermediates are removed once no plan refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Arrow batches to the HTML reader are capped by bytes: a batch of pages
-    # is at most 64 MB however many pages that is.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(PAGE_BATCH_BYTES),
 }
 
 
@@ -44,9 +45,10 @@ def build_session(app_name: str = "filinglens", master: str | None = None,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the runtime settings every job relies on (UTC days, dynamic overwrite)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    """Pin the runtime settings every job relies on (UTC days, dynamic overwrite, small batches of pages)."""
+    for name in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
+                 "spark.sql.execution.arrow.maxBytesPerBatch"):
+        spark.conf.set(name, SESSION_CONF[name])
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from filinglens.operators.extract import extract_table_rows
 from filinglens.operators.html_rows import PAGES_AT_ONCE, listing_rows, rows_of_pages
 from filinglens.plans.ingest import ingest, ingest_last_day
+from filinglens.session import PAGE_BATCH_BYTES, ensure_utc
 from tests.builders import GOOD_CELLS, GOOD_HREF, page_html, pages_frame, utc
 
 TRIMMED = ["AAA", "Doe & Co", "CEO", "Jun 24 '24", "Buy", "12.50", "1,000", "12,500",
@@ -151,3 +153,15 @@ def test_pages_of_a_large_batch_are_cut_a_few_at_a_time():
     assert max(part.num_rows for part in found) == PAGES_AT_ONCE * per_page
     ids = [page_id for part in found for page_id in part.column("page_id").to_pylist()]
     assert ids == [page_id for page_id in range(pages - 1) for _ in range(per_page)]
+
+
+def test_many_pages_reach_the_parser_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    ensure_utc(spark)
+    pages = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("x"), 400_000).alias("html"))
+    found = [row.bytes for row in pages.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) >= 40_000_000 and max(found) < PAGE_BATCH_BYTES + 500_000
