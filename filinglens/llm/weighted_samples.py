@@ -1,93 +1,82 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words, each weighted by how often it occurs. For every
-sample, gamma-distributed draws that depend on the word alone turn its weight
-into a rank, and the word of lowest rank is the sample. Two texts then agree
-in a sample with a probability equal to their generalised Jaccard similarity:
+A text is a set of words, each weighted by how often it occurs: as many units
+as occurrences. In every round, each unit falls on one of the samples, by a hash
+of the unit and the round. A sample keeps the unit of lowest hash in the first round
+in which any falls on it, which is any of the text's units with equal chance. Two texts
+then agree in a sample with a probability equal to their generalised Jaccard similarity:
 the sum of the lesser weights of all words over the sum of the greater ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .arrow_text import map_slices, word_codes
-
 # With 64 samples, the likeness of two fingerprints strays from the true similarity by 0.06 at most on average.
 SAMPLES = 64
 # A sample takes this many hexadecimal digits of a fingerprint.
 DIGITS = 4
+# Units that fall for each sample: the few texts that leave a sample without any go through more rounds.
+# A sample stays empty with a chance of e^-10, then of e^-200.
+UNITS_A_SAMPLE, MORE_UNITS_A_SAMPLE = 10, 200
+# A throw is a long: its first bits name the sample, its last 32 are a hash, and the round stands just before these.
+HASH_BITS = 32
 
 
-def words_of(text: str) -> list[bytes]:
-    """Words between white space of ASCII in UTF-8, with A to Z in lower case."""
-    return text.encode().lower().split()
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """body of a value that is computed only once for each row, however often body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
-def hashes(seeds: np.ndarray, number: int) -> np.ndarray:
-    """The number-th hash of each unsigned 64-bit seed (a step of SplitMix64)."""
-    bits = seeds + np.uint64(number * 0x9E3779B97F4A7C15 % 2**64)
-    bits = (bits ^ (bits >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return bits ^ (bits >> np.uint64(31))
+def units_of(text: Column) -> Column:
+    """A hash for each occurrence of a word, by the word and how many of its occurrences are counted already.
 
+    Words stand between white space of ASCII, with A to Z in lower case.
+    """
+    words = F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), r"\s+"), "")
 
-def gamma_draws(bits: np.ndarray) -> np.ndarray:
-    """Draws from the gamma distribution of shape 2: sums of two exponential draws, one from each half of a hash."""
-    halves = bits.view(np.uint32).reshape(-1, 2) + 0.5
-    return -np.log(halves[:, 0] * halves[:, 1] * 2.0**-64)
+    def numbered(hashes: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(hashes) - 1),
+                          lambda i: ~F.get(hashes, i).eqNullSafe(F.get(hashes, i - 1)))
+        return with_value(starts, lambda starts: F.flatten(F.transform(starts, lambda start, i: F.transform(
+            F.sequence(F.lit(1), F.coalesce(F.get(starts, i + 1), F.size(hashes)) - start),
+            lambda copy: F.xxhash64(F.get(hashes, start), copy)))))
 
+    return with_value(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))),
+                      lambda hashes: F.when(F.size(hashes) > 0, numbered(hashes)))
 
-def ranked_samples(seeds: np.ndarray, word: np.ndarray, log_weight: np.ndarray, number: int) -> np.ndarray:
-    """For one sample, the rank of each weighted word, with the sampled value in the last 16 bits.
 
-    word is each one's place among the seeds.
-    """
-    bits = hashes(seeds, 3 * number + 3)
-    spread = gamma_draws(hashes(seeds, 3 * number + 1))[word]
-    height = np.log(gamma_draws(hashes(seeds, 3 * number + 2)))[word]
-    offset = ((bits >> np.uint64(32)) * 2.0**-32)[word]
-    # A weight counts by the step it reaches on a staircase of random width and offset, so texts in
-    # which a word has nearly the same weight mostly sample the same value.
-    step = np.floor(log_weight / spread + offset)
-    value = bits.astype(np.uint16)[word] + (step * 40503).astype(np.int64).astype(np.uint16)
-    # Ranks lie between -150 and 5.
-    rank = height - spread * (step - offset + 1)
-    return ((rank + 1024) * 2.0**32).astype(np.int64) << 16 | value
-
-
-def fingerprints(texts: pa.Array, samples: int) -> pa.Array:
-    """Hexadecimal fingerprints of a string column; texts without words get zeros."""
-    words, codes, sizes = word_codes(texts, words_of)
-    result = np.zeros((len(texts), samples), ">u2")
-    if words:
-        seeds = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        pairs, weights = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(words) + codes, return_counts=True)
-        text, word = np.divmod(pairs, len(words))
-        # Many texts hold a word equally often: each weighted word is ranked once for all of them.
-        most = int(weights.max()) + 1
-        weighted, place = np.unique(word * most + weights, return_inverse=True)
-        word, log_weight = weighted // most, np.log(weighted % most)
-        firsts = np.flatnonzero(np.append(True, np.diff(text) != 0))
-        for number in range(samples):
-            ranks = ranked_samples(seeds, word, log_weight, number)
-            result[text[firsts], number] = np.minimum.reduceat(ranks[place], firsts) & 0xFFFF
-    return pa.array([row.tobytes().hex() for row in result], pa.string())
+def sampled(units: Column, samples: int, units_a_sample: int) -> Column:
+    """The throw that each sample keeps, for those that any unit falls on. samples is a power of two."""
+    rest = 65 - samples.bit_length()
+    kept = (-1 << rest) | (1 << HASH_BITS) - 1
+    step = F.lit(1 << HASH_BITS)
+    rounds = F.sequence(step, F.ceil(F.lit(samples * units_a_sample) / F.size(units)) * step, step)
+    throws = F.flatten(F.transform(rounds, lambda number: F.transform(
+        units, lambda unit: F.xxhash64(unit, number).bitwiseAND(F.lit(kept)).bitwiseOR(number))))
+    return with_value(F.sort_array(throws), lambda found: F.filter(
+        found, lambda throw, i: ~F.shiftright(throw, rest).eqNullSafe(F.shiftright(F.get(found, i - 1), rest))))
 
 
 def fingerprint_column(text: Column | str, samples: int = SAMPLES) -> Column:
-    """Fingerprint of a text column."""
-    @F.arrow_udf("string")
-    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield map_slices(texts, lambda part: fingerprints(part, samples), pa.string())
-    return fingerprint(text)
+    """Fingerprint of a text column, of up to 4,096 samples."""
+    text = F.col(text) if isinstance(text, str) else text
+    drawn = 1 << max(1, (samples - 1).bit_length())
+
+    def digits(throw: Column) -> Column:
+        return F.lower(F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(throw), 64 - 4 * DIGITS)), DIGITS, "0"))
+
+    def fingerprint(units: Column) -> Column:
+        throws = with_value(sampled(units, drawn, UNITS_A_SAMPLE), lambda found: F.when(
+            F.size(found) == drawn, found).otherwise(sampled(units, drawn, MORE_UNITS_A_SAMPLE)))
+        return F.array_join(F.transform(F.slice(throws, 1, samples), digits), "")
+
+    return with_value(units_of(text), lambda units: F.when(units.isNotNull(), fingerprint(units))
+                      .otherwise("0" * DIGITS * samples))
 
 
 def fingerprint_texts(docs: DataFrame, text: str = "text", samples: int = SAMPLES,

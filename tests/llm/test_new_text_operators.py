@@ -38,6 +38,23 @@ def test_fingerprints_agree_as_often_as_words(spark, docs):
     assert weighted_samples.fingerprint_texts(docs.limit(0)).count() == 0
 
 
+def test_fingerprints_need_no_python_workers(docs):
+    found = weighted_samples.fingerprint_texts(docs, samples=50)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {len(row.fingerprint) for row in found.collect()} == {4 * 50}
+
+
+def test_likeness_of_long_texts_is_their_overlap(spark):
+    # Made-up words: one text has each number once or more, the other lacks some and repeats others.
+    one = Counter({str(i): 1 + i % 3 for i in range(900)})
+    other = Counter({str(i): 1 + i % 4 for i in range(300, 1200)})
+    texts = [" ".join(words.elements()) for words in (one, other)]
+    prints = spark.createDataFrame([texts], "a string, b string").select(
+        *[weighted_samples.fingerprint_column(name, 1024).alias(name) for name in "ab"])
+    near = prints.select(weighted_samples.likeness(F.col("a"), F.col("b"), 1024)).first()[0]
+    assert abs(near - (one & other).total() / (one | other).total()) < 0.06
+
+
 def plain_links(text, first, second, names):
     """Pairs of ids whose bytes overlap, by comparing every token with every byte."""
     ids = [first.encode(" " + text, add_special_tokens=False).ids, second.encode(text)]
