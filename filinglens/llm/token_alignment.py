@@ -2,39 +2,42 @@
 
 Both tokenisers cut a text's bytes into tokens. Where a token of each ends at
 the same byte, the text falls into groups, each spelled by some tokens of the
-first and some of the second. To find these places, the shorter list of ends
-gallops through the longer one: from the last match it looks ahead in
-doubling steps, then halves the last step. The rank found for a token's end,
-less that of the one before, is the range of tokens it overlaps.
+first and some of the second. To find these places, each end of the first
+gallops through the ends of the second: from its word's first token it looks
+ahead in doubling steps, then halves the last step. The rank found for a
+token's end, less that of the one before, is the range of tokens it overlaps.
 
 Neither vocabulary has a token that runs from a word into the space after it,
-so words are aligned one by one, and a worker keeps the words it has seen.
+so a worker keeps the words it has seen. The new words of many texts are read
+as one text, and all their tokens are aligned together.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate, chain, islice
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .arrow_text import ragged_positions, text_slices, word_codes
+from .arrow_text import ragged_positions, text_slices
 from .columns import free_name
 
 # A space that follows white space belongs to the same run, which tokenisers may keep together.
-SPACE_IN_RUN = re.compile(r"\s ")
+SPACE_IN_RUN = r"(?:^|[\t-\r\x1C-\x1F\x{85}\p{Z}]) "
 WORD_START = re.compile(r"(?<=\S)(?= )")
 # Words a worker remembers, the first it meets: about 200 MB. Frequent words are soon among them.
 MOST_WORDS = 300_000
+# New words that the tokenisers read as one text.
+WORDS_AT_ONCE = 10_000
 # Links whose counts every worker holds: 48 MB. Rarer links are counted by a join.
 MOST_LINKS = 3_000_000
 
@@ -42,43 +45,44 @@ ALIGNED = ("n_first long, n_second long, n_groups long, n_links long, groups str
            "n_best long, count_sum long, rare array<struct<link: long, times: long>>")
 
 
-def words_of(text: str) -> list[str]:
-    """The words of a text with the white space before each, less the one space that every word has."""
-    text = " " + text
-    if SPACE_IN_RUN.search(text):
-        return [word[1:] for word in WORD_START.split(text)]
-    return text[1:].split(" ")
+def words_of(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The different words of some texts, the place of each word of the texts among them, and the words per text.
 
-
-def gallop(needles: Sequence[int], items: Sequence[int]) -> list[int]:
-    """For each needle, the index of the first item that is not smaller; both ascend, and the last item is the largest."""
-    found, at = [], 0
-    for needle in needles:
-        step = 1
-        while at + step < len(items) and items[at + step] < needle:
-            step *= 2
-        at = bisect_left(items, needle, at + step // 2, min(at + step + 1, len(items)))
-        found.append(at)
-    return found
-
-
-def align(first: Sequence[int], second: Sequence[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Links and group ends of two lists of token ends over the same bytes.
-
-    Links are all pairs of positions whose tokens overlap. Each group ends
-    before the two positions given for it.
+    A word has the white space before it, less the one space that every word has.
+    """
+    empty = pc.fill_null(pc.equal(texts, ""), True).to_numpy(zero_copy_only=False)
+    texts = texts.filter(pa.array(~empty))
+    in_runs = pc.match_substring_regex(texts, SPACE_IN_RUN).to_numpy(zero_copy_only=False)
+    plain = pc.split_pattern(texts.filter(pa.array(~in_runs)), " ")
+    others = [[word[1:] for word in WORD_START.split(" " + text)] for text in texts.filter(pa.array(in_runs)).to_pylist()]
+    found = pa.concat_arrays([plain.flatten(), pa.array(chain.from_iterable(others), pa.string())]).dictionary_encode()
+    lengths = np.concatenate([pc.list_value_length(plain).to_numpy(), np.array([len(words) for words in others], np.int64)])
+    # Back from the order of plain and other texts to that of all texts.
+    order = np.argsort(np.argsort(in_runs, kind="stable"), kind="stable")
+    starts = np.cumsum(lengths) - lengths
+    codes = found.indices.to_numpy()[ragged_positions(starts[order], lengths[order])].astype(np.int64)
+    sizes = np.zeros(len(empty), np.int64)
+    sizes[~empty] = lengths[order]
+    return found.dictionary.to_numpy(zero_copy_only=False).tolist(), codes, sizes
+
+
+def gallop(needles: Sequence[int], items: Sequence[int], starts: Sequence[int] | int = 0) -> list[int]:
+    """For each needle, the index of the first item that is not smaller; both ascend, and the last item is the largest.
+
+    Each search begins at its own start, at or before the item it looks for. All of them advance together.
     """
-    if len(first) > len(second):
-        links, ends = align(second, first)
-        return [(b, a) for a, b in links], [(b, a) for a, b in ends]
-    links, ends, start = [], [], 0
-    for i, rank in enumerate(gallop(first, second)):
-        links += [(i, k) for k in range(start, rank + 1)]
-        start = rank
-        if second[rank] == first[i]:
-            start += 1
-            ends.append((i + 1, start))
-    return links, ends
+    needles, items = np.asarray(needles), np.asarray(items)
+    low = np.zeros(len(needles), np.int64) + starts
+    high, step = low, 1
+    while (behind := items[high] < needles).any():
+        low = np.where(behind, high + 1, low)
+        high = np.where(behind, np.minimum(high + step, len(items) - 1), high)
+        step *= 2
+    while (low < high).any():
+        middle = (low + high) // 2
+        behind = items[middle] < needles
+        low, high = np.where(behind, middle + 1, low), np.where(behind, high, middle)
+    return low.tolist()
 
 
 def bytes_of_letters() -> dict[str, int]:
@@ -88,6 +92,11 @@ def bytes_of_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
+# How a word's tokens align: each group ends in a semicolon, and there are none (null) if a token's bytes differ.
+WORDS = pa.schema([("n_first", pa.int64()), ("n_second", pa.int64()), ("n_groups", pa.int64()), ("groups", pa.string()),
+                   ("links", pa.list_(pa.int64()))])
+
+
 class WordAligner:
     """Aligns words, and remembers them."""
 
@@ -107,36 +116,74 @@ class WordAligner:
                              for i, name in enumerate(map(self.second.id_to_piece, range(self.second.get_piece_size())))]
         # The model puts a space before every text but the empty one; here, each word has one.
         self.lone_space = [self.second.piece_to_id("▁")]
-        self.known: dict[str, tuple | None] = {}
-
-    def align_words(self, words: list[str]) -> list[tuple | None]:
-        """Per word: its numbers of tokens and groups, its groups as text, and its links; None if a token's bytes differ."""
-        new = {word: None for word in words if word not in self.known}
-        listed = list(new)
-        for start in range(0, len(listed), 10_000):
-            part = listed[start:start + 10_000]
-            firsts = self.first.encode_batch_fast([" " + word for word in part], add_special_tokens=False)
-            seconds = self.second.encode(part, num_threads=1)
-            for word, first, second in zip(part, firsts, seconds, strict=True):
-                new[word] = self.align_ids((" " + word).encode(), first.ids, second or self.lone_space)
-        found = [new[word] if word in new else self.known[word] for word in words]
-        self.known.update(islice(new.items(), max(MOST_WORDS - len(self.known), 0)))
-        return found
-
-    def align_ids(self, spelled: bytes, first: list[int], second: list[int]) -> tuple | None:
-        parts = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(parts[0]) != spelled or b"".join(parts[1]) != spelled:
-            return None
-        size = len(self.second_bytes)
-        if len(first) == 1 or len(second) == 1:  # one token overlaps all of the other tokeniser's
-            groups = [",".join(map(str, first)) + "|" + ",".join(map(str, second))]
-            return len(first), len(second), 1, groups[0], tuple([a * size + b for a in first for b in second])
-        links, cuts = align(*[list(accumulate(map(len, side))) for side in parts])
-        groups, a, b = [], 0, 0
-        for next_a, next_b in cuts:
-            groups.append(",".join(map(str, first[a:next_a])) + "|" + ",".join(map(str, second[b:next_b])))
-            a, b = next_a, next_b
-        return len(first), len(second), len(groups), ";".join(groups), tuple([first[i] * size + second[k] for i, k in links])
+        self.sizes = [np.array([len(token) for token in side], np.int64) for side in (self.first_bytes, self.second_bytes)]
+        # Every id as it is written before another id, before the other side of its group, and before the next group.
+        self.most_ids = max(map(len, self.sizes))
+        self.written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.most_ids)])
+        self.known: dict[str, int] = {}
+        self.kept = pa.RecordBatch.from_pylist([], WORDS)
+
+    def align_words(self, words: list[str]) -> pa.RecordBatch:
+        """A row of WORDS for each of these different words."""
+        places = np.array([self.known.get(word, -1) for word in words], np.int64)
+        new = [words[i] for i in np.flatnonzero(places < 0)]
+        # White space at a word's end could join the space of the next one, so such words are read alone.
+        alone = np.array([not word or word[-1].isspace() for word in new], bool)
+        order = np.argsort(alone, kind="stable")
+        new, joined = [new[i] for i in order], len(new) - int(alone.sum())
+        parts = [new[start:min(start + WORDS_AT_ONCE, joined)] for start in range(0, joined, WORDS_AT_ONCE)]
+        parts += [[word] for word in new[joined:]]
+        added = pa.concat_batches([self.kept.slice(0, 0), *chain.from_iterable(map(self.align_part, parts))])
+        old = places >= 0
+        found = pa.concat_batches([self.kept.take(pa.array(places[old])), added])
+        places[old] = np.arange(old.sum())
+        places[np.flatnonzero(~old)[order]] = np.arange(old.sum(), len(words))
+        if room := min(MOST_WORDS - len(self.known), len(new)):
+            self.known.update(zip(new[:room], count(len(self.known)), strict=False))
+            self.kept = pa.concat_batches([self.kept, added.slice(0, room)])
+        return found.take(pa.array(places))
+
+    def align_part(self, words: list[str]) -> list[pa.RecordBatch]:
+        """Rows of WORDS for words that are read as one text."""
+        text = " ".join(words)
+        first = self.first.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        second = self.second.encode(text, num_threads=1) or self.lone_space
+        spelled = (" " + text).encode()
+        word_ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy() + 1)
+        ends = [np.cumsum(sizes[ids]) for sizes, ids in zip(self.sizes, (first, second), strict=True)]
+        same = (b"".join([self.first_bytes[i] for i in first]) == spelled
+                and b"".join([self.second_bytes[i] for i in second]) == spelled
+                and all(np.isin(word_ends, side).all() for side in ends))
+        if same:
+            return [self.align_ids(np.array(first), np.array(second), ends, word_ends)]
+        if len(words) == 1:
+            odd = {"n_first": 0, "n_second": 0, "n_groups": 0, "groups": None, "links": []}
+            return [pa.RecordBatch.from_pylist([odd], WORDS)]
+        half = len(words) // 2
+        return self.align_part(words[:half]) + self.align_part(words[half:])
+
+    def align_ids(self, first: np.ndarray, second: np.ndarray, ends: list[np.ndarray], word_ends: np.ndarray) -> pa.RecordBatch:
+        """Rows of WORDS from the ids of successive words, and the bytes at which tokens and words end."""
+        after = [np.searchsorted(side, word_ends) + 1 for side in ends]  # the token after each word
+        n_first, n_second = [np.diff(side, prepend=0) for side in after]
+        rank = np.array(gallop(*ends, np.repeat(after[1] - n_second, n_first)))
+        cut = ends[1][rank] == ends[0]
+        start = np.append(0, (rank + cut)[:-1])
+        overlaps = rank - start + 1
+        links = np.repeat(first * len(self.second_bytes), overlaps) + second[ragged_positions(start, overlaps)]
+        link_ends = np.cumsum(overlaps)[after[0] - 1]
+        # The tokens in the order in which groups list them, each with the mark that follows it.
+        cuts = np.zeros(len(second), bool)
+        cuts[rank[cut]] = True
+        group = np.concatenate([2 * (np.cumsum(cut) - cut), 2 * (np.cumsum(cuts) - cuts) + 1])
+        written = np.concatenate([first + cut * self.most_ids, second + cuts * 2 * self.most_ids])
+        tokens = self.written.take(pa.array(written[np.argsort(group, kind="stable")]))
+        _, offsets, letters = tokens.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[np.append(0, after[0] + after[1])]
+        return pa.RecordBatch.from_arrays([
+            pa.array(n_first), pa.array(n_second), pa.array(np.diff(np.cumsum(cut)[after[0] - 1], prepend=0)),
+            pa.StringArray.from_buffers(len(word_ends), pa.py_buffer(offsets), letters),
+            pa.ListArray.from_arrays(pa.array(np.append(0, link_ends), pa.int32()), pa.array(links))], schema=WORDS)
 
 
 @lru_cache(maxsize=1)
@@ -146,43 +193,52 @@ def word_aligner(byte_level: str, pieces: bytes) -> WordAligner:
 
 
 class AlignedTexts:
-    """The aligned words of some texts, and the different links of each text."""
+    """The aligned words of some texts."""
 
     def __init__(self, aligner: WordAligner, texts: pa.Array):
-        words, self.codes, self.sizes = word_codes(texts, words_of)
-        entries = aligner.align_words(words)
-        odd = np.array([entry is None for entry in entries], bool)
-        owner = np.repeat(np.arange(len(texts)), self.sizes)
+        words, self.codes, self.sizes = words_of(texts)
+        self.words = aligner.align_words(words)
+        self.owner = np.repeat(np.arange(len(texts)), self.sizes)
+        odd = self.words["groups"].is_null().to_numpy(zero_copy_only=False)
         if odd.any():  # a text with such a word has no tokens
-            spoilt = np.unique(owner[odd[self.codes]])
-            self.codes = self.codes[~np.isin(owner, spoilt)]
+            spoilt = np.unique(self.owner[odd[self.codes]])
+            self.codes = self.codes[~np.isin(self.owner, spoilt)]
             self.sizes[spoilt] = 0
-            owner = np.repeat(np.arange(len(texts)), self.sizes)
-        entries = [entry or (0, 0, 0, "", ()) for entry in entries]
-        self.owner, self.groups = owner, [entry[3] for entry in entries]
-        self.counts = np.array([[*entry[:3], len(entry[4])] for entry in entries], np.int64).reshape(-1, 4)
-        links = np.fromiter(chain.from_iterable(entry[4] for entry in entries), np.int64)
+            self.owner = np.repeat(np.arange(len(texts)), self.sizes)
+        self.lengths = pc.list_value_length(self.words["links"]).to_numpy().astype(np.int64)
+        self.names, self.places = np.unique(self.words["links"].flatten().to_numpy(), return_inverse=True)
+
+    def links_of_texts(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's different links among the wanted ones of names: the text, the link's place in names, its occurrences."""
+        kept = wanted[self.places]
+        lengths = self.sums_of_words(kept)
+        places, starts = self.places[kept], np.cumsum(lengths) - lengths
         # Each different word of a text once, with its occurrences.
-        pair, times = np.unique(owner * max(len(words), 1) + self.codes, return_counts=True)
-        text, word = np.divmod(pair, max(len(words), 1))
-        lengths = self.counts[:, 3]
-        starts = np.cumsum(lengths) - lengths
-        found = links[ragged_positions(starts[word], lengths[word])] if len(word) else links[:0]
+        pair, times = np.unique(self.owner * max(len(lengths), 1) + self.codes, return_counts=True)
+        text, word = np.divmod(pair, max(len(lengths), 1))
+        link = places[ragged_positions(starts[word], lengths[word])]
         text, times = np.repeat(text, lengths[word]), np.repeat(times, lengths[word])
-        self.names, place = np.unique(found, return_inverse=True)
-        link_pair, place = np.unique(text * max(len(self.names), 1) + place, return_inverse=True)
-        self.text, self.link = np.divmod(link_pair, max(len(self.names), 1))
-        self.times = np.bincount(place, weights=times, minlength=len(link_pair)).astype(np.int64)
+        pair, place = np.unique(text * max(len(self.names), 1) + link, return_inverse=True)
+        text, link = np.divmod(pair, max(len(self.names), 1))
+        return text, link, np.bincount(place, weights=times, minlength=len(pair)).astype(np.int64)
+
+    def sums_of_words(self, values: np.ndarray) -> np.ndarray:
+        """Sums per word of a value of each of its links."""
+        ends = np.cumsum(self.lengths)
+        sums = np.append(0, np.cumsum(values, dtype=np.int64))
+        return sums[ends] - sums[ends - self.lengths]
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Sums per text of a value of each word."""
-        return np.bincount(self.owner, weights=values[self.codes], minlength=len(self.sizes)).astype(np.int64)
-
-    def joined_groups(self) -> list[str]:
+        sums = np.append(0, np.cumsum(values[self.codes], dtype=np.int64))
         ends = np.cumsum(self.sizes)
-        codes = self.codes.tolist()
-        return [";".join([self.groups[code] for code in codes[end - size:end]])
-                for end, size in zip(ends.tolist(), self.sizes.tolist(), strict=True)]
+        return sums[ends] - sums[ends - self.sizes]
+
+    def joined_groups(self) -> pa.Array:
+        """The groups of each text."""
+        ends = pa.array(np.append(0, np.cumsum(self.sizes)), pa.int32())
+        groups = pa.ListArray.from_arrays(ends, self.words["groups"].take(pa.array(self.codes)))
+        return pc.ascii_rtrim(pc.binary_join(groups, ""), ";")
 
 
 SLICE_BYTES = 1 << 20
@@ -211,8 +267,10 @@ def count_links(docs: DataFrame, vocabularies: Vocabularies, text: str = "text")
         for batch in batches:
             for texts in text_slices(batch.column(0), SLICE_BYTES):
                 found = AlignedTexts(vocabularies.aligner(), texts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.names), pa.array(np.bincount(found.link, minlength=len(found.names)))], ["link", "count"])
+                _, link, _ = found.links_of_texts(np.ones(len(found.names), bool))
+                counts = np.bincount(link, minlength=len(found.names))
+                held = counts > 0
+                yield pa.RecordBatch.from_arrays([pa.array(found.names[held]), pa.array(counts[held])], ["link", "count"])
 
     checkpoint_root(docs.sparkSession)
     counts = (docs.select(F.col(f"`{text}`").cast("string").alias("text")).mapInArrow(links, "link long, count long")
@@ -244,21 +302,17 @@ def aligned_slice(found: AlignedTexts, names: np.ndarray, counts: np.ndarray, be
     """The ALIGNED structs of some texts."""
     place = np.minimum(np.searchsorted(names, found.names), max(len(names) - 1, 0))
     known = names[place] == found.names if len(names) else np.zeros(len(found.names), bool)
-    count = np.where(known, counts[place], 0) if len(names) else known.astype(np.int64)
+    times_held = np.where(known, counts[place], 0) if len(names) else known.astype(np.int64)
     good = known & best[place] if len(names) else known
 
-    def per_text(values: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(found.sizes), np.int64)
-        np.add.at(sums, found.text, values[found.link] * found.times)
-        return sums
-
-    rare = ~known[found.link]
-    offsets = np.append(0, np.cumsum(np.bincount(found.text[rare], minlength=len(found.sizes))))
-    listed = pa.StructArray.from_arrays([pa.array(found.names[found.link[rare]]), pa.array(found.times[rare])],
-                                        ["link", "times"])
-    columns = [pa.array(found.totals(found.counts[:, i])) for i in range(4)]
-    columns += [pa.array(found.joined_groups(), pa.string()), pa.array(per_text(good.astype(np.int64))),
-                pa.array(per_text(count)), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), listed)]
+    text, link, times = found.links_of_texts(~known) if not known.all() else [np.zeros(0, np.int64)] * 3
+    offsets = np.append(0, np.cumsum(np.bincount(text, minlength=len(found.sizes))))
+    listed = pa.StructArray.from_arrays([pa.array(found.names[link]), pa.array(times)], ["link", "times"])
+    columns = [pa.array(found.totals(values)) for values in (
+        *[found.words[name].to_numpy() for name in ("n_first", "n_second", "n_groups")], found.lengths)]
+    columns.append(found.joined_groups())
+    columns += [pa.array(found.totals(found.sums_of_words(values[found.places]))) for values in (good, times_held)]
+    columns += [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), listed)]
     return pa.StructArray.from_arrays(columns, fields=list(STRUCT))
 
 

@@ -94,6 +94,24 @@ def test_alignment_equals_comparing_bytes(docs, most_links):
             assert b"".join(names[0][int(i)] for i in a.split(",")) == b"".join(names[1][int(i)] for i in b.split(","))
 
 
+def test_words_align_together_as_alone():
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    with open(paths[0], encoding="utf-8") as a, open(paths[1], "rb") as b:
+        aligner = token_alignment.WordAligner(a.read(), b.read())
+
+    def alone(word):
+        return [row for part in aligner.align_part([word]) for row in part.to_pylist()]
+
+    words = ["it's", "schön", "under▁score", " \n spaced", "你好\U0001f600", "<|endoftext|>", "zzyzx,\nqwrt"]
+    together = [row for part in aligner.align_part(words) for row in part.to_pylist()]
+    assert together == [row for word in words for row in alone(word)]
+    assert [row["groups"] is None for row in together] == [word == "under▁score" for word in words]
+    # Remembered and new words, and those that end in white space, come in the order asked for.
+    more = ["", *words[:3], "end \n", *words[3:]]
+    aligner.align_words(words[::2])
+    assert aligner.align_words(more).to_pylist() == [row for word in more for row in alone(word)]
+
+
 def test_gallop_finds_first_not_smaller():
     items = [1, 4, 5, 9, 12, 13, 20, 33]
     needles = [1, 2, 9, 10, 33]
